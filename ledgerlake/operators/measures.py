@@ -119,7 +119,7 @@ def rollup_country_type(detail: DataFrame) -> DataFrame:
                  (F.grouping("name_country") + F.grouping("name_oper")).cast("int").alias("level")))
 
 
-def label_totals(rolled: DataFrame) -> DataFrame:
+def label_totals(rolled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Name subtotal rows ``Total for country X:`` and the grand total ``Total for all countries:``.
 
     A NULL country name stays NULL inside its label.
@@ -130,7 +130,7 @@ def label_totals(rolled: DataFrame) -> DataFrame:
                .otherwise(F.lit("Total for all countries:")))
     return rolled.select(country.alias("country"),
                          F.when(lvl == 0, F.col("name_oper")).alias("operation_type"),
-                         *MEASURES, "level")
+                         *MEASURES, "level", *keep)
 
 
 def truncate_measures(df: DataFrame, names: Sequence[str]) -> DataFrame:
