@@ -157,16 +157,6 @@ def country_daily_turnover_job(spark: SparkSession, tables_dir: str) -> DataFram
     return country_daily_turnover(load_tables(spark, tables_dir))
 
 
-def user_turnover(ledger: Ledger, start, end) -> DataFrame:
-    """Exact base-currency turnover and joined row count per user for a period."""
-    ops = filter_period(ledger.operations, start, end)
-    valued = value_partials(ledger_partials(ops), ledger, country=False)
-    # only users, currencies and types are needed; types must not drop rows here
-    return valued.groupBy("id_user").agg(
-        F.sum(F.col("gross").cast(MEASURE_TYPE)).cast(MEASURE_TYPE).alias("turnover"),
-        F.sum("rows").cast("bigint").alias("operations"))
-
-
 def top_users_by_turnover(ledger: Ledger, start, end, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` users with the largest base-currency turnover (NULL last, then id)."""
     from ledgerlake.functions.money import to_base
@@ -211,12 +201,15 @@ def currency_turnover_job(spark: SparkSession, tables_dir: str, start=DEFAULT_ST
 
 # --------------------------------------------------------------------------- approximations
 
-def active_users_approx(ledger: Ledger, start, end, rsd: float = 0.01) -> DataFrame:
+def active_users_approx(ledger: Ledger, start, end, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct active users per (id_country, id_type_oper).
 
-    HyperLogLog++ sketches merge map-side, so a group holding a third of all
-    rows costs one sketch per task, not a shuffle of its rows.  The default
-    relative standard deviation of 1% keeps estimates well inside 5%.
+    Each group keeps a mergeable HLL sketch (``hll_sketch_agg``): small groups
+    are counted exactly in the sketch's list mode, large ones with a relative
+    standard error of about ``1.04 / sqrt(2**lg_config_k)`` (0.8% by default).
+    Sketches combine map-side, so a group holding a third of all rows costs
+    one sketch per task rather than a shuffle of its rows, and daily sketches
+    could be unioned into any period.
     """
     t = ledger.dimensions()
     ops = filter_period(t.operations, start, end)
@@ -225,8 +218,9 @@ def active_users_approx(ledger: Ledger, start, end, rsd: float = 0.01) -> DataFr
               .join(t.currencies.select("id_currency"), "id_currency")
               .join(t.countries.select("id_country"), "id_country")
               .join(t.type_opers.select("id_type_oper"), "id_type_oper"))
+    sketch = F.hll_sketch_agg("id_user", lg_config_k)
     return (joined.groupBy("id_country", "id_type_oper")
-            .agg(F.approx_count_distinct("id_user", rsd).cast("double").alias("users_estimate"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("users_estimate"))
             .withColumn("users_estimate", F.greatest(F.col("users_estimate"), F.lit(1.0))))
 
 

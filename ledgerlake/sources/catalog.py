@@ -37,19 +37,19 @@ def partition_days(spark: SparkSession, table: str, column: str) -> list[_dt.dat
     return days
 
 
-def _spec(column: str, days: Iterable[_dt.date]) -> str:
-    return ", ".join(f"PARTITION ({column} = DATE'{d.isoformat()}')" for d in days)
+def _spec(column: str, days: Iterable[_dt.date], sep: str) -> str:
+    return sep.join(f"PARTITION ({column} = DATE'{d.isoformat()}')" for d in days)
 
 
 def add_partitions(spark: SparkSession, table: str, column: str, days: Iterable[_dt.date]) -> None:
     """Create empty partitions (no-op for those that exist)."""
     days = sorted(set(days))
     if days:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {_spec(column, days)}")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {_spec(column, days, " ")}")
 
 
 def drop_partitions(spark: SparkSession, table: str, column: str, days: Iterable[_dt.date]) -> None:
     """Delete whole partitions with their files; absent ones are ignored, others are not rewritten."""
     days = sorted(set(days))
     if days:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_spec(column, days)}")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_spec(column, days, ", ")}")
