@@ -64,13 +64,10 @@ def consolidate_daily(ledger: Ledger, summary: DailySummary, today=DEFAULT_TODAY
         return spark.createDataFrame([], DAILY_SUMMARY)
     pending = filter_pending_days(ledger.operations, mark, today)
     summary.write_days(daily_totals(ledger, pending))
-    written = summary.read().where(F.col("report_date") < F.lit(today))
-    if mark is not None:
-        written = written.where(F.col("report_date") > F.lit(mark))
-    last = written.agg(F.max("report_date")).first()[0]
-    if last is not None:
-        summary.record_progress(last)
-    return written
+    written_days = [d for d in summary.stored_days() if d < today and (mark is None or d > mark)]
+    if written_days:
+        summary.record_progress(written_days[-1])
+    return summary.read().where(F.col("report_date").isin(written_days))
 
 
 def consolidate_daily_job(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:

@@ -1,9 +1,11 @@
 """The daily summary: exact totals per (report_date, id_country, id_type_oper).
 
-It is a managed table stored by ``report_date`` plus a small append-only
-progress table.  A consolidation run records the last day it summarised only
-after its write has committed, so a run that fails half-way leaves the
-progress mark where it was and the next run rewrites the same days.
+It is a managed table stored by ``report_date``.  A consolidation run records
+the last day it summarised as a table property, and only after its write has
+committed, so a run that fails half-way leaves the progress mark where it was
+and the next run rewrites the same days.  Rows are shuffled by
+``report_date`` before writing so each day lands in one file: a day holds at
+most one row per (country, type), whatever the ledger's volume.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from ledgerlake.sources.catalog import (drop_partitions, dynamic_partition_overw
 from ledgerlake.sources.schemas import DAILY_SUMMARY, MEASURES
 
 KEY = ["report_date", "id_country", "id_type_oper"]
+PROGRESS_PROPERTY = "ledgerlake.summarised_through"
 COLUMNS = [f.name for f in DAILY_SUMMARY.fields]
 # Stored column order: the partition column goes last.
 STORED_COLUMNS = COLUMNS[1:] + ["report_date"]
@@ -32,7 +35,6 @@ class DailySummary:
     def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
         self.table = table
-        self.progress_table = f"{table}_progress"
 
     # ------------------------------------------------------------------ lifecycle
     @classmethod
@@ -41,9 +43,8 @@ class DailySummary:
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                          for f in DAILY_SUMMARY.fields if f.name != "report_date")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, report_date date) "
-                  f"USING parquet PARTITIONED BY (report_date)")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_progress "
-                  f"(summarised_through date, written_at timestamp_ntz) USING parquet")
+                  f"USING parquet PARTITIONED BY (report_date) "
+                  f"TBLPROPERTIES ('{PROGRESS_PROPERTY}' = '')")
         return cls(spark, table)
 
     # ------------------------------------------------------------------ reads
@@ -61,26 +62,26 @@ class DailySummary:
     def summarised_through(self) -> _dt.date | None:
         """The last day a committed consolidation run covered, or None before the first run.
 
-        A summary without a progress table (adopted from elsewhere) falls back
+        A summary created elsewhere (without the progress property) falls back
         to its latest stored day.
         """
-        if table_exists(self.spark, self.progress_table):
-            row = self.spark.table(self.progress_table).agg(F.max("summarised_through")).first()
-            return row[0]
+        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()}
+        if PROGRESS_PROPERTY in props:
+            value = props[PROGRESS_PROPERTY]
+            return _dt.date.fromisoformat(value) if value else None
         days = self.stored_days()
         return days[-1] if days else None
 
     def record_progress(self, day: _dt.date) -> None:
-        self.spark.createDataFrame(
-            [(day, _dt.datetime.now().replace(microsecond=0))],
-            "summarised_through date, written_at timestamp_ntz",
-        ).write.insertInto(self.progress_table)
+        self.spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES "
+                       f"('{PROGRESS_PROPERTY}' = '{day.isoformat()}')")
 
     # ------------------------------------------------------------------ writes
     def write_days(self, rows: DataFrame) -> None:
         """Replace every day present in ``rows`` with ``rows``; other days stay untouched."""
         with dynamic_partition_overwrite(self.spark):
-            rows.select(*STORED_COLUMNS).write.insertInto(self.table, overwrite=True)
+            (rows.select(*STORED_COLUMNS).repartition("report_date")
+             .write.insertInto(self.table, overwrite=True))
 
     def _stage(self, rows: DataFrame, label: str) -> DataFrame:
         """Write ``rows`` to a fresh folder under the checkpoint root and read them back.
@@ -89,7 +90,7 @@ class DailySummary:
         replaces, and the staged days can be listed cheaply.
         """
         path = new_run_dir(self.spark, label) + "/rows"
-        rows.select(*COLUMNS).write.partitionBy("report_date").parquet(path)
+        rows.select(*COLUMNS).repartition("report_date").write.partitionBy("report_date").parquet(path)
         return self.spark.read.schema(DAILY_SUMMARY).parquet(path).select(*COLUMNS)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -23,15 +23,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def checked_broadcast(*dfs: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> list[DataFrame]:
+    """Mark each table for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger table is left to
-    the planner (and adaptive execution) to join by shuffle.
+    One job counts at most ``max_rows + 1`` rows of every table.  A larger
+    table is left to the planner (and adaptive execution) to join by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if not dfs:
+        return []
+    probes = [df.select(F.lit(i).alias("table")).limit(max_rows + 1) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionAll(probe)
+    counts = {r["table"]: r["n"] for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
 
 
 @dataclass
@@ -52,9 +57,8 @@ class Ledger:
 
     def dimensions(self) -> "Ledger":
         if not self._checked:
-            self.currencies = checked_broadcast(self.currencies)
-            self.countries = checked_broadcast(self.countries)
-            self.type_opers = checked_broadcast(self.type_opers)
+            self.currencies, self.countries, self.type_opers = checked_broadcast(
+                self.currencies, self.countries, self.type_opers)
             self._checked = True
         return self
 
