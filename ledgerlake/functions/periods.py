@@ -69,3 +69,10 @@ def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a naive timestamp read as UTC, zone-independent."""
     return (epoch_seconds_of_midnight(F.to_date(ts))
             + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
+def day_offset(c="dt", today=None) -> Column:
+    """Whole days from ``today`` (default: the current date) to the day of ``c``;
+    negative in the past."""
+    base = F.current_date() if today is None else date_lit(today)
+    return F.datediff(to_day(c), base)

@@ -28,6 +28,19 @@ def enrich_operations(ledger: Ledger, ops: DataFrame | None = None) -> DataFrame
                     "comission"))
 
 
+def enrich_user_operations(ledger: Ledger, user_id: int, ops: DataFrame | None = None) -> DataFrame:
+    """One user's operations with the account's currency and rate and the type with fee
+    (no country).  ``users`` is filtered to the one account before the join."""
+    from pyspark.sql import functions as F
+    t = ledger.dimensions()
+    ops = t.operations if ops is None else ops
+    user = F.lit(int(user_id)).cast("bigint")
+    account = t.users.where(F.col("id_user") == user)
+    return (ops.where(F.col("id_user") == user).join(account, "id_user")
+            .join(t.currencies.select("id_currency", "base_rate"), "id_currency")
+            .join(t.type_opers, "id_type_oper"))
+
+
 def attach_accounts(df: DataFrame, ledger: Ledger, *, country: bool = True,
                     type_: bool = True, currency_name: bool = False) -> DataFrame:
     """Join rows carrying ``id_user`` (and ``id_type_oper``) to the user's currency, country and type."""

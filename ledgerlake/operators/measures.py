@@ -119,6 +119,18 @@ def rollup_country_type(detail: DataFrame) -> DataFrame:
                  (F.grouping("name_country") + F.grouping("name_oper")).cast("int").alias("level")))
 
 
+def order_rollup(rolled: DataFrame) -> DataFrame:
+    """Display order of a country/type rollup (before labelling): countries by name
+    (NULL first), each country's detail rows by type name and then its subtotal, and
+    the grand total last."""
+    return rolled.orderBy(*rollup_display_order())
+
+
+def rollup_display_order() -> list[Column]:
+    return [(F.col("level") == 2).asc(), F.col("name_country").asc_nulls_first(),
+            F.col("level").asc(), F.col("name_oper").asc_nulls_first()]
+
+
 def label_totals(rolled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Name subtotal rows ``Total for country X:`` and the grand total ``Total for all countries:``.
 

@@ -77,10 +77,11 @@ def validate_dimensions(ledger: Ledger) -> DataFrame:
     return out
 
 
-def audit_foreign_keys(ledger: Ledger) -> DataFrame:
+def audit_foreign_keys(ledger: Ledger, summary: DataFrame | None = None) -> DataFrame:
     """References to missing rows: one row per (relation, missing_id) with the number of
     referencing rows.  Referencing rows are counted per id before the anti-join, so a
-    heavily used id costs one row in the shuffle."""
+    heavily used id costs one row in the shuffle.  With a stored daily ``summary`` its
+    country and type references are audited too."""
     t = ledger
     specs = [
         ("operations.id_user", t.operations, "id_user", t.users, "id_user"),
@@ -88,6 +89,10 @@ def audit_foreign_keys(ledger: Ledger) -> DataFrame:
         ("users.id_country", t.users, "id_country", t.countries, "id_country"),
         ("users.id_currency", t.users, "id_currency", t.currencies, "id_currency"),
     ]
+    if summary is not None:
+        specs += [("daily_summary.id_country", summary, "id_country", t.countries, "id_country"),
+                  ("daily_summary.id_type_oper", summary, "id_type_oper", t.type_opers,
+                   "id_type_oper")]
     out = None
     for relation, child, fk, parent, pk in specs:
         used = (child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).cast("bigint").alias("missing_id"))

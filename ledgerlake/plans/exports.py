@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.export import as_text, number_rows, with_header_row, write_text_table
 from ledgerlake.operators.filters import filter_period
-from ledgerlake.operators.measures import (label_totals, measure_names, rollup_country_type,
+from ledgerlake.operators.measures import (label_totals, measure_names, rollup_country_type, rollup_display_order,
                                            totals_by, truncate_measures)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_USER
 from ledgerlake.plans.reports import popular_operations, user_report
@@ -32,9 +32,7 @@ def report_text(ledger: Ledger, start, end) -> DataFrame:
     detail = totals_by(ledger, filter_period(ledger.operations, start, end),
                        ["name_country", "name_oper"])
     rolled = rollup_country_type(detail)
-    order = [(F.col("level") == 2).asc(), F.col("name_country").asc_nulls_first(),
-             F.col("level").asc(), F.col("name_oper").asc_nulls_first()]
-    numbered = number_rows(rolled, order)
+    numbered = number_rows(rolled, rollup_display_order())
     labelled = truncate_measures(label_totals(numbered, keep=["position"]), MEASURES)
     return as_text(labelled, ["country", "operation_type", *MEASURES], MEASURES)
 

@@ -67,6 +67,24 @@ class Ledger:
                       self.type_opers, self._checked)
 
 
+def apply_defaults(df: DataFrame, schema, now=None, time_column: str = "dt") -> DataFrame:
+    """Conform incoming rows to a table's schema on ingest.
+
+    Columns the sender omitted are added as typed NULLs, a NULL ``time_column``
+    takes ``now`` (default: the current timestamp), and every column is cast
+    to its declared type, in declared order.
+    """
+    from ledgerlake.functions.periods import ts_lit
+    cols = []
+    for field in schema.fields:
+        value = F.col(field.name) if field.name in df.columns else F.lit(None)
+        if field.name == time_column:
+            value = F.coalesce(value.cast(field.dataType),
+                               F.localtimestamp() if now is None else ts_lit(now))
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> Ledger:
     """Typed scan of the ledger and its four dimensions."""
     return Ledger(*(read_table(spark, tables_dir, n)
