@@ -66,6 +66,17 @@ def ingest_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                              f"{root}/ledger", f"{root}/quarantine")
 
 
+def inbox_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the inbox into a day-stored copy of the ledger and read back the quarantine:
+    every rejected row as received with the names of its failed fields."""
+    ledger = load_tables(spark, tables_dir)
+    root = new_run_dir(spark, "ingest")
+    write_ledger_by_day(ledger.operations, f"{root}/ledger")
+    ingest_operations(read_table(spark, tables_dir, "operation_inbox"), ledger,
+                      f"{root}/ledger", f"{root}/quarantine").count()
+    return spark.read.parquet(f"{root}/quarantine")
+
+
 def fill_inbox_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_inbox_defaults(read_table(spark, tables_dir, "operation_inbox"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import REPORT_TYPE, truncate_report
+from ledgerlake.functions.money import measure_columns
 from ledgerlake.operators.filters import filter_period, filter_user_period
 from ledgerlake.operators.measures import (ledger_partials, measure_names, merge_partials,
                                            label_totals, rollup_country_type, sum_measures,
@@ -64,18 +64,22 @@ USER_COLUMNS = ["user_id", "id_type_oper", "operation_type", "level", *measure_n
 def user_statements_from(ledger: Ledger, ops: DataFrame) -> DataFrame:
     """Per user: one row per type id (``level`` 0) and a total row (``level`` 1), each with
     the seven measures in the account's own currency and, prefixed ``base_``, in the base
-    currency.  Types sharing a name stay apart."""
+    currency.  Types sharing a name stay apart.
+
+    Both levels come from one grouping-sets aggregation over the valued partial sums, so
+    the ledger is scanned once.
+    """
     valued = value_partials(ledger_partials(ops), ledger, country=False, own=True)
-    detail = sum_measures(valued, ["id_user", "id_type_oper", "name_oper"], own=True)
     names = measure_names(own=True)
-    totals = (merge_partials(detail, ["id_user"], names)
-              .withColumns({"id_type_oper": F.lit(None).cast("int"),
-                            "name_oper": F.lit(None).cast("string"),
-                            "level": F.lit(1)}))
-    both = detail.withColumn("level", F.lit(0)).unionByName(totals)
+    own_cols = measure_columns("own_gross", "own_commission", "own_net")
+    base_cols = measure_columns("gross", "commission", "net", prefix="base_")
+    aggs = [F.sum(v).cast(MEASURE_TYPE).alias(k) for k, v in {**own_cols, **base_cols}.items()]
+    keys = ["id_user", "id_type_oper", "name_oper"]
+    both = valued.groupingSets([keys, ["id_user"]], *keys).agg(
+        *aggs, F.grouping("id_type_oper").cast("int").alias("level"))
     return truncate_measures(both, names).select(
         F.col("id_user").alias("user_id"), "id_type_oper",
-        F.col("name_oper").alias("operation_type"), F.col("level").cast("int"), *names)
+        F.col("name_oper").alias("operation_type"), "level", *names)
 
 
 def user_statements(ledger: Ledger, start, end) -> DataFrame:

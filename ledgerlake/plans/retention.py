@@ -106,5 +106,12 @@ def rotate_log_daily_replay_job(spark: SparkSession, tables_dir: str, todays: It
     return log_inventory(spark, table)
 
 
+def log_rotation_summary_job(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY,
+                             keep_days: int = KEEP_DAYS, spare_days: int = SPARE_DAYS) -> DataFrame:
+    """Store the log by day, rotate it once, and list each action with its days in order."""
+    table = _stored_log(spark, tables_dir)
+    return rotation_summary(rotate_log(spark, table, today, keep_days, spare_days))
+
+
 def bucket_log_rows_job(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:
     return bucket_log_rows(read_table(spark, tables_dir, LOG_TABLE), today)

@@ -47,6 +47,7 @@ JOBS = {
     "rotate_log": retention.rotate_log_job,
     "rotate_log_daily_replay": retention.rotate_log_daily_replay_job,
     "bucket_log_rows": retention.bucket_log_rows_job,
+    "log_rotation_summary": retention.log_rotation_summary_job,
     "validate_operations": quality.validate_operations_job,
     "validate_dimensions": quality.validate_dimensions_job,
     "audit_foreign_keys": quality.audit_foreign_keys_job,
@@ -57,6 +58,7 @@ JOBS = {
     "fill_inbox_defaults": ingest.fill_inbox_defaults_job,
     "assign_operation_ids": ingest.assign_operation_ids_job,
     "ingest_operations": ingest.ingest_operations_job,
+    "inbox_quarantine": ingest.inbox_quarantine_job,
     "export_report_with_captions": exports.export_report_with_captions_job,
     "export_user_report_with_captions": exports.export_user_report_with_captions_job,
     "export_popular_operations_with_captions": exports.export_popular_operations_with_captions_job,
