@@ -1,10 +1,11 @@
 """Consecutive ids above a high-water mark without a global window.
 
-Rows are numbered within buckets of a monotone function of the leading sort
-key (for example the arrival minute), and each bucket is offset by the row
-count of all earlier buckets.  Only the per-bucket counts (one row per
-bucket) pass through a single task; the rows themselves are numbered in
-parallel.
+Rows are range-partitioned on the full sort order plus a per-row tiebreak,
+so even a burst of identical rows is spread over several tasks.  The range
+assignment is pinned with a reliable checkpoint (range bounds come from a
+sample, and counting and numbering must see the same bounds).  Each range is
+numbered in parallel and offset by the row counts of the ranges before it;
+only those counts, one row per range, pass through a single task.
 """
 
 from __future__ import annotations
@@ -15,23 +16,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def assign_ids(df: DataFrame, order: Sequence[Column], bucket: Column, after: int,
-               alias: str = "id_operation") -> DataFrame:
+def assign_ids(df: DataFrame, order: Sequence[Column], after: int, alias: str = "id_operation",
+               ranges: int | None = None) -> DataFrame:
     """Number rows ``after + 1, after + 2, ...`` in ``order``.
 
-    ``bucket`` must be non-decreasing along ``order`` (a truncation of its
-    first key).  Rows that tie on every key take consecutive numbers in
-    either order.
+    Rows that tie on every key take consecutive numbers in either order.
+    ``ranges`` defaults to the session's shuffle partition count.
     """
-    tagged = df.withColumn("__bucket", bucket)
-    counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy(F.col("__bucket").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(earlier), F.lit(0))
+    spark = df.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*order, F.col("__tie").asc()]
+    pinned = (df.withColumn("__tie", F.monotonically_increasing_id())
+              .repartitionByRange(ranges, *keys)
+              .withColumn("__range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    counts = pinned.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0))
                             .alias("__offset"))
-    within = Window.partitionBy("__bucket").orderBy(*order)
-    numbered = tagged.withColumn("__rn", F.row_number().over(within))
-    return (numbered.join(offsets, numbered["__bucket"].eqNullSafe(offsets["__bucket"]))
-            .drop(offsets["__bucket"])
+    numbered = pinned.withColumn(
+        "__rn", F.row_number().over(Window.partitionBy("__range").orderBy(*keys)))
+    # one offset row per range: a bounded broadcast
+    return (numbered.join(F.broadcast(offsets), "__range")
             .withColumn(alias, (F.lit(int(after)) + F.col("__offset") + F.col("__rn")).cast("bigint"))
-            .drop("__bucket", "__offset", "__rn"))
+            .drop("__range", "__offset", "__rn", "__tie"))

@@ -20,11 +20,6 @@ from ledgerlake.sources.schemas import OPERATION_COLUMNS
 from ledgerlake.sources.tables import Ledger, load_tables, read_table
 
 
-def arrival_bucket() -> F.Column:
-    """Arrival minute: a monotone bucket of the leading order key ``received_at``."""
-    return F.date_trunc("minute", F.col("received_at"))
-
-
 def max_operation_id(operations: DataFrame) -> int:
     """The ledger's largest id (0 for an empty ledger)."""
     return operations.agg(F.max("id_operation")).first()[0] or 0
@@ -35,7 +30,7 @@ def assign_operation_ids(inbox: DataFrame, after: int) -> DataFrame:
     ``received_at`` then the text fields (binary, NULL first)."""
     order = [F.col("received_at").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in ("dt", "id_user", "id_type_oper", "move", "amount_oper")]
-    return assign_ids(inbox, order, arrival_bucket(), after).select(
+    return assign_ids(inbox, order, after).select(
         "id_operation", "received_at", "dt", "id_user", "id_type_oper", "move", "amount_oper")
 
 
@@ -51,7 +46,7 @@ def ingest_operations(inbox: DataFrame, ledger: Ledger, ledger_path: str,
     rejected_rows(parsed).write.mode("append").parquet(quarantine_path)
     order = [F.col(c).asc_nulls_first() for c in ("received_at", "dt", "id_user",
                                                   "id_type_oper", "move", "amount_oper")]
-    accepted = assign_ids(accepted_rows(parsed), order, arrival_bucket(), after)
+    accepted = assign_ids(accepted_rows(parsed), order, after)
     append_to_ledger(accepted.select(*OPERATION_COLUMNS), ledger_path)
     stored = read_ledger_by_day(spark, ledger_path)
     return stored.where(F.col("id_operation") > F.lit(after)).select(*OPERATION_COLUMNS)

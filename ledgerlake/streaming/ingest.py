@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.operators.ids import assign_ids
 from ledgerlake.operators.inbox import accepted_rows, parse_inbox, rejected_rows
-from ledgerlake.plans.ingest import arrival_bucket, max_operation_id
+from ledgerlake.plans.ingest import max_operation_id
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.ledger_store import (append_to_ledger, read_ledger_by_day,
                                              write_ledger_by_day)
@@ -61,7 +61,7 @@ class IngestBatches:
         rejected_rows(parsed).write.mode("overwrite").parquet(
             f"{self.work_path}/quarantine/batch={batch_id}")
         accepted = assign_ids(accepted_rows(parsed), [F.col(c).asc_nulls_first() for c in ORDER],
-                              arrival_bucket(), after)
+                              after)
         count = parsed.where(F.size("failed") == 0).count()
         ids_present = (read_ledger_by_day(spark, self.ledger_path)
                        .where(F.col("id_operation").between(after + 1, after + max(count, 1)))

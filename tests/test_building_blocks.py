@@ -52,12 +52,30 @@ def test_exact_products_and_truncation(spark):
 def test_assign_ids_consecutive_in_order(spark):
     rows = [(dt.datetime(2026, 1, 1, 0, m, s), f"r{m}{s}") for m in range(5) for s in (30, 0, 59)]
     df = spark.createDataFrame(rows, "received_at timestamp_ntz, v string").repartition(4)
-    out = assign_ids(df, [F.col("received_at")], F.date_trunc("minute", "received_at"), 1000).collect()
+    out = assign_ids(df, [F.col("received_at")], 1000).collect()
     got = sorted((r.id_operation, r.received_at) for r in out)
     assert [i for i, _ in got] == list(range(1001, 1016))
     assert [t for _, t in got] == sorted(t for t, _ in rows)
 
 
+def test_assign_ids_splits_identical_rows(spark):
+    """A burst of identical rows (a third of the input) is spread over several ranges and
+    still gets consecutive ids after the rows ordered before it."""
+    burst = [(dt.datetime(2026, 1, 1, 0, 0, 5), "same")] * 300
+    rest = [(dt.datetime(2026, 1, 1, 0, 0, s % 10), f"r{s}") for s in range(600)]
+    df = spark.createDataFrame(burst + rest, "received_at timestamp_ntz, v string").repartition(8)
+    out = assign_ids(df, [F.col("received_at"), F.col("v")], 0, ranges=8)
+    ids = sorted(r.id_operation for r in out.collect())
+    assert ids == list(range(1, 901))
+    ordered = sorted(burst + rest)
+    got = [(r.received_at, r.v) for r in out.orderBy("id_operation").collect()]
+    assert got == ordered
+    parts = (df.withColumn("__tie", F.monotonically_increasing_id())
+             .repartitionByRange(8, "received_at", "v", "__tie")
+             .where(F.col("v") == "same").select(F.spark_partition_id()).distinct().count())
+    assert parts > 1
+
+
 def test_enrich_user_operations(spark):
     rows = enrich_user_operations(golden_ledger(spark), 1).collect()
     assert sorted(r.id_operation for r in rows) == [1, 2, 6, 8]
