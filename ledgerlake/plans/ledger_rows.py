@@ -13,7 +13,7 @@ from ledgerlake.operators.filters import (filter_edges, filter_pending_days, fil
                                           filter_user_period)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY, DEFAULT_USER
 from ledgerlake.sources.schemas import MEASURE_TYPE, OPERATION_COLUMNS
-from ledgerlake.sources.tables import Ledger, load_ledger, load_tables, read_table
+from ledgerlake.sources.tables import Ledger, load_ledger, load_tables, read_table, spread
 import datetime as _dt
 
 
@@ -47,12 +47,13 @@ def pending_operations_job(spark: SparkSession, tables_dir: str,
 
 
 def enrich_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_operations(load_tables(spark, tables_dir))
+    ledger = load_tables(spark, tables_dir)
+    return enrich_operations(ledger, spread(ledger.operations))
 
 
 def operations_in_base_currency(ledger: Ledger) -> DataFrame:
     """Each operation valued at its user's currency rate: ``base_amount`` decimal(35,10)."""
-    df = attach_accounts(ledger.operations, ledger, country=False, type_=False)
+    df = attach_accounts(spread(ledger.operations), ledger, country=False, type_=False)
     return df.select("id_operation", "id_currency", "amount_oper", "base_rate",
                      base_amount("amount_oper", "base_rate").alias("base_amount"))
 
@@ -63,7 +64,7 @@ def operations_in_base_currency_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def commission_split(ledger: Ledger) -> DataFrame:
     """Each operation split into commission and net, in own and base currency, exactly."""
-    df = attach_accounts(ledger.operations, ledger, country=False)
+    df = attach_accounts(spread(ledger.operations), ledger, country=False)
     fee, keep = fee_rate(), keep_rate()
     base = base_amount("amount_oper", "base_rate")
     return df.select(
@@ -81,7 +82,7 @@ def commission_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def debit_credit_split(ledger: Ledger) -> DataFrame:
     """Each operation's base value routed to ``debit`` (move -1) or ``credit`` (move 1)."""
-    df = attach_accounts(ledger.operations, ledger, country=False, type_=False)
+    df = attach_accounts(spread(ledger.operations), ledger, country=False, type_=False)
     gross = base_amount("amount_oper", "base_rate").cast(MEASURE_TYPE)
     debit, credit = split_by_move(gross)
     return df.select("id_operation", "move", gross.alias("base_gross"),

@@ -13,7 +13,7 @@ from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START
 from ledgerlake.plans.reports import turnover_report
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.ledger_store import read_ledger_by_day, write_ledger_by_day
-from ledgerlake.sources.tables import load_tables, read_table
+from ledgerlake.sources.tables import load_tables, read_table, spread
 
 
 def validate_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def audit_duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_log_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_log_json(read_table(spark, tables_dir, "log_check_user"))
+    return validate_log_json(spread(read_table(spark, tables_dir, "log_check_user")))
 
 
 def dimension_name_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerlake.operators.measures import (ledger_partials, measure_names, merge
 from ledgerlake.operators.ranking import popularity_order, rank_by_count, top_k
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TOP_K, DEFAULT_USER
 from ledgerlake.sources.schemas import MEASURE_TYPE, MEASURES
-from ledgerlake.sources.tables import Ledger, load_tables
+from ledgerlake.sources.tables import Ledger, load_tables, spread
 
 REPORT_COLUMNS = ["country", "operation_type", *MEASURES, "level"]
 
@@ -242,7 +242,7 @@ def amount_quantiles_approx(ledger: Ledger, start, end, accuracy: int = 10000) -
     """
     from ledgerlake.functions.money import base_amount
     t = ledger.dimensions()
-    ops = filter_period(t.operations, start, end)
+    ops = spread(filter_period(t.operations, start, end))
     rows = (ops.select("id_user", "id_type_oper", "amount_oper")
             .join(t.users.select("id_user", "id_currency"), "id_user")
             .join(t.currencies.select("id_currency", "base_rate"), "id_currency")

@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the available cores when a scan yields fewer partitions than that.
+
+    A table stored as a few large row groups scans in a few tasks, and every
+    row-level step after the scan (decimal valuation, Python checks) would run
+    in those tasks too.  A large table already scans in many partitions and is
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def checked_broadcast(*dfs: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> list[DataFrame]:
     """Mark each table for broadcast only after checking it holds at most ``max_rows`` rows.
 
