@@ -32,8 +32,12 @@ def as_date(value) -> _dt.date:
 
 
 def ts_lit(value) -> Column:
-    """A naive timestamp literal."""
-    return F.lit(as_datetime(value)).cast("timestamp_ntz")
+    """A naive timestamp literal.
+
+    Built from text: a Python datetime literal would be read in the process's
+    zone and shifted by the session zone on its way to TIMESTAMP_NTZ.
+    """
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_lit(value) -> Column:

@@ -13,7 +13,7 @@ from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START
 from ledgerlake.plans.reports import turnover_report
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.ledger_store import read_ledger_by_day, write_ledger_by_day
-from ledgerlake.sources.tables import load_tables, read_table, spread
+from ledgerlake.sources.tables import Ledger, load_tables, read_table, spread
 
 
 def validate_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,15 +47,19 @@ def deduplicate_operations_job(spark: SparkSession, tables_dir: str) -> DataFram
     return clean
 
 
-def turnover_report_deduplicated(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
-                                 end=DEFAULT_END) -> DataFrame:
+def turnover_report_deduplicated(ledger: Ledger, start, end) -> DataFrame:
     """The turnover report over the ledger after exact replays are removed and
-    conflicting ids are set aside."""
-    ledger = load_tables(spark, tables_dir)
+    conflicting ids are set aside.  Deduplication runs over the whole ledger, because a
+    copy outside the period can conflict with one inside it."""
     clean, _ = deduplicate_operations(ledger.operations)
     return turnover_report(ledger.with_operations(clean), start, end)
 
 
+def turnover_report_deduplicated_job(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
+                                     end=DEFAULT_END) -> DataFrame:
+    return turnover_report_deduplicated(load_tables(spark, tables_dir), start, end)
+
+
 def write_ledger_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ledger stored by day, ordered by user and time, and read it back."""
     path = new_run_dir(spark, "ledger") + "/operations"

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.periods import as_date, whole_day_bounds
+from ledgerlake.functions.periods import as_date, midnight, ts_lit, whole_day_bounds
 from ledgerlake.operators.enrich import attach_accounts, enrich_summary
 from ledgerlake.operators.filters import (filter_days, filter_edges, filter_pending_days,
                                           filter_period)
@@ -218,7 +218,7 @@ def summary_gap_days(ledger: Ledger, stored: DataFrame) -> DataFrame:
     if last is None:
         return ledger.operations.sparkSession.createDataFrame(
             [], "report_date date, joinable_operations bigint")
-    per_day = (ledger.operations.where(F.col("dt").isNotNull() & (F.col("dt") < F.lit(last)))
+    per_day = (ledger.operations.where(F.col("dt").isNotNull() & (F.col("dt") < ts_lit(midnight(last))))
                .groupBy(F.to_date("dt").alias("report_date"), "id_user", "id_type_oper")
                .agg(F.count(F.lit(1)).alias("n")))
     joinable = (attach_accounts(per_day, ledger)

@@ -53,7 +53,7 @@ JOBS = {
     "audit_foreign_keys": quality.audit_foreign_keys_job,
     "audit_duplicate_keys": quality.audit_duplicate_keys_job,
     "deduplicate_operations": quality.deduplicate_operations_job,
-    "turnover_report_deduplicated": quality.turnover_report_deduplicated,
+    "turnover_report_deduplicated": quality.turnover_report_deduplicated_job,
     "write_ledger_by_day": quality.write_ledger_by_day_job,
     "fill_inbox_defaults": ingest.fill_inbox_defaults_job,
     "assign_operation_ids": ingest.assign_operation_ids_job,
@@ -84,3 +84,18 @@ def test_job_matches_reference_sql(spark, folder, name):
     expected = duck(tables).execute(oracle_queries()[name]).fetchall()
     got = [tuple(r) for r in JOBS[name](spark, str(tables)).collect()]
     assert normalise(got) == normalise(expected)
+
+
+@pytest.mark.parametrize("name", ["turnover_report", "operations_in_period", "bucket_log_rows",
+                                  "missing_log_days", "raw_edge_operations", "fill_inbox_defaults"])
+def test_results_do_not_depend_on_session_zone(spark, name):
+    """Naive timestamps and their literals never shift with the session time zone."""
+    tables = data_root() / "sf0.001"
+    expected = duck(tables).execute(oracle_queries()[name]).fetchall()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r) for r in JOBS[name](spark, str(tables)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert normalise(got) == normalise(expected)
