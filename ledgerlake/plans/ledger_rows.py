@@ -12,7 +12,7 @@ from ledgerlake.operators.enrich import attach_accounts, enrich_operations
 from ledgerlake.operators.filters import (filter_edges, filter_pending_days, filter_period,
                                           filter_user_period)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY, DEFAULT_USER
-from ledgerlake.sources.schemas import MEASURE_TYPE, OPERATION_COLUMNS
+from ledgerlake.sources.schemas import MEASURE_TYPE
 from ledgerlake.sources.tables import Ledger, load_ledger, load_tables, read_table, spread
 import datetime as _dt
 
@@ -92,5 +92,3 @@ def debit_credit_split(ledger: Ledger) -> DataFrame:
 def debit_credit_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return debit_credit_split(load_tables(spark, tables_dir))
 
-
-__all__ = [n for n in dir() if n.endswith("_job")] + ["OPERATION_COLUMNS"]

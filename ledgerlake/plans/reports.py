@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import measure_columns
 from ledgerlake.operators.filters import filter_period, filter_user_period
-from ledgerlake.operators.measures import (ledger_partials, measure_names, merge_partials,
-                                           label_totals, rollup_country_type, sum_measures,
-                                           totals_by, truncate_measures, value_partials)
-from ledgerlake.operators.ranking import popularity_order, rank_by_count, top_k
+from ledgerlake.operators.measures import (label_totals, ledger_partials, measure_names,
+                                           rollup_country_type, totals_by, truncate_measures,
+                                           value_partials)
+from ledgerlake.operators.ranking import rank_by_count, top_k
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TOP_K, DEFAULT_USER
 from ledgerlake.sources.schemas import MEASURE_TYPE, MEASURES
 from ledgerlake.sources.tables import Ledger, load_tables, spread

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import as_date, midnight, ts_lit, whole_day_bounds
 from ledgerlake.operators.enrich import attach_accounts, enrich_summary
-from ledgerlake.operators.filters import (filter_days, filter_edges, filter_pending_days,
-                                          filter_period)
+from ledgerlake.operators.filters import filter_days, filter_edges, filter_pending_days
 from ledgerlake.operators.measures import daily_totals, merge_partials, totals_by
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY
 from ledgerlake.plans.reports import report_from_detail

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.periods import as_date
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.catalog import (drop_partitions, dynamic_partition_overwrite,
-                                        partition_days, table_exists)
-from ledgerlake.sources.schemas import DAILY_SUMMARY, MEASURES
+                                        partition_days)
+from ledgerlake.sources.schemas import DAILY_SUMMARY
 
 KEY = ["report_date", "id_country", "id_type_oper"]
 PROGRESS_PROPERTY = "ledgerlake.summarised_through"

@@ -5,7 +5,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlake.functions.money import (apply_fraction, fee_rate, keep_rate, to_base,
                                         truncate_decimal)

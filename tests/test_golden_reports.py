@@ -122,6 +122,5 @@ def test_hybrid_reads_unsummarised_days_raw(spark):
     ledger = golden_ledger(spark)
     summary = new_summary(spark)
     consolidate_daily(ledger, summary, dt.date(2019, 6, 3))
-    from ledgerlake.operators.filters import filter_period
     stale = turnover_report_hybrid(ledger, summary, START, END, today=dt.date(2019, 6, 3))
     assert as_map(stale.collect()) == REPORT

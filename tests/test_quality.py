@@ -1,7 +1,6 @@
 """Audits against brute-force Python versions on made-up rows, including odd ones."""
 
 import datetime as dt
-import json
 import unicodedata
 from decimal import Decimal as Dec
 
