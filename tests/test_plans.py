@@ -39,3 +39,20 @@ def test_daily_totals_has_no_python(spark):
     df = daily_totals_job(spark, str(data_root() / "sf0.01"))
     df.collect()
     assert "Python" not in plan_text(df)
+
+
+def test_day_stored_ledger_prunes_days_and_gives_the_same_report(spark):
+    from ledgerlake.session import new_run_dir
+    from ledgerlake.sources.ledger_store import write_ledger_by_day
+    from ledgerlake.sources.tables import read_table
+    source = str(data_root() / "sf0.01")
+    ledger = load_tables(spark, source)
+    folder = new_run_dir(spark, "test-ledger")
+    write_ledger_by_day(ledger.operations, f"{folder}/operations.parquet")
+    stored = ledger.with_operations(read_table(spark, folder, "operations"))
+    assert "day" in stored.operations.columns
+    by_day = turnover_report(stored, START, END)
+    by_day.collect()
+    assert "PartitionFilters: [isnotnull(day" in plan_text(by_day)
+    assert sorted(map(tuple, by_day.collect()), key=repr) == \
+        sorted(map(tuple, turnover_report(ledger, START, END).collect()), key=repr)
