@@ -99,10 +99,28 @@ def apply_defaults(df: DataFrame, schema, now=None, time_column: str = "dt") ->
     return df.select(*cols)
 
 
-def load_tables(spark: SparkSession, tables_dir: str) -> Ledger:
-    """Typed scan of the ledger and its four dimensions."""
-    return Ledger(*(read_table(spark, tables_dir, n)
-                    for n in ("operations", "users", "currencies", "countries", "type_opers")))
+def load_tables(spark: SparkSession, tables_dir: str, users_table: str | None = None) -> Ledger:
+    """Typed scan of the ledger and its four dimensions.
+
+    ``users_table`` names a catalogue table written by :func:`write_users_bucketed` to use
+    instead of the ``users`` file.
+    """
+    ledger = Ledger(*(read_table(spark, tables_dir, n)
+                      for n in ("operations", "users", "currencies", "countries", "type_opers")))
+    if users_table:
+        ledger.users = spark.table(users_table).select(*SCHEMAS["users"].fieldNames())
+    return ledger
+
+
+def write_users_bucketed(users: DataFrame, table: str, buckets: int) -> None:
+    """Store accounts bucketed and sorted by ``id_user``.
+
+    ``users`` grows with the data and is too large to broadcast at scale.  Stored in
+    buckets, its join needs no shuffle of its own: the planner shuffles only the other
+    side (the per-account partial sums, already aggregated) into the same buckets.
+    """
+    (users.select(*SCHEMAS["users"].fieldNames())
+     .write.bucketBy(int(buckets), "id_user").sortBy("id_user").saveAsTable(table))
 
 
 def with_day(operations: DataFrame) -> DataFrame:

@@ -16,6 +16,23 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def node_column(line: str) -> int:
+    """Column where a plan line's operator name starts."""
+    return len(line) - len(line.lstrip(" :+-*()0123456789"))
+
+
+def ancestors_up_to(lines, index, stop):
+    """Operator lines above ``lines[index]`` in the tree, up to the first containing ``stop``."""
+    found, column = [], node_column(lines[index])
+    for line in reversed(lines[:index]):
+        if node_column(line) < column:
+            column = node_column(line)
+            if stop in line:
+                return found
+            found.append(line.strip())
+    raise AssertionError(f"no {stop} above the scan")
+
+
 def test_turnover_report_plan(spark):
     df = turnover_report(load_tables(spark, str(data_root() / "sf0.01")), START, END)
     df.collect()
@@ -56,3 +73,28 @@ def test_day_stored_ledger_prunes_days_and_gives_the_same_report(spark):
     assert "PartitionFilters: [isnotnull(day" in plan_text(by_day)
     assert sorted(map(tuple, by_day.collect()), key=repr) == \
         sorted(map(tuple, turnover_report(ledger, START, END).collect()), key=repr)
+
+
+def test_bucketed_users_are_not_shuffled(spark):
+    """With accounts stored in buckets and broadcasts off (as for a table too large to
+    broadcast), only the partial sums are shuffled for the join with users."""
+    from ledgerlake.session import new_run_database
+    from ledgerlake.sources.tables import write_users_bucketed
+    source = str(data_root() / "sf0.01")
+    table = f"{new_run_database(spark, 'test_users')}.users"
+    write_users_bucketed(load_tables(spark, source).users, table, 16)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        df = turnover_report(load_tables(spark, source, users_table=table), START, END)
+        rows = df.collect()
+        lines = plan_text(df).split("\n")
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    scan = next(i for i, l in enumerate(lines) if "FileScan" in l and ".users[" in l)
+    assert [n for n in ancestors_up_to(lines, scan, "SortMergeJoin") if "Exchange" in n] == []
+    assert sorted(map(tuple, rows), key=repr) == sorted(
+        map(tuple, turnover_report(load_tables(spark, source), START, END).collect()), key=repr)
