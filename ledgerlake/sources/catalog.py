@@ -2,25 +2,12 @@
 
 from __future__ import annotations
 
-import contextlib
 import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
-@contextlib.contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwriting insert replaces only the partitions it writes."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
-
-
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import as_date
 from ledgerlake.session import new_run_dir
-from ledgerlake.sources.catalog import (drop_partitions, dynamic_partition_overwrite,
-                                        partition_days)
+from ledgerlake.sources.catalog import drop_partitions, partition_days
 from ledgerlake.sources.schemas import DAILY_SUMMARY
 
 KEY = ["report_date", "id_country", "id_type_oper"]
@@ -43,7 +42,8 @@ class DailySummary:
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                          for f in DAILY_SUMMARY.fields if f.name != "report_date")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, report_date date) "
-                  f"USING parquet PARTITIONED BY (report_date) "
+                  f"USING parquet OPTIONS ('partitionOverwriteMode' 'dynamic') "
+                  f"PARTITIONED BY (report_date) "
                   f"TBLPROPERTIES ('{PROGRESS_PROPERTY}' = '')")
         return cls(spark, table)
 
@@ -77,11 +77,23 @@ class DailySummary:
                        f"('{PROGRESS_PROPERTY}' = '{day.isoformat()}')")
 
     # ------------------------------------------------------------------ writes
+    def _overwrites_by_day(self) -> bool:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").collect()
+        storage = " ".join(str(r[1]) for r in details if r[0] == "Storage Properties")
+        return "partitionoverwritemode=dynamic" in storage.lower()
+
     def write_days(self, rows: DataFrame) -> None:
-        """Replace every day present in ``rows`` with ``rows``; other days stay untouched."""
-        with dynamic_partition_overwrite(self.spark):
-            (rows.select(*STORED_COLUMNS).repartition("report_date")
-             .write.insertInto(self.table, overwrite=True))
+        """Replace every day present in ``rows`` with ``rows``; other days stay untouched.
+
+        The table is created with ``partitionOverwriteMode=dynamic`` among its options, so
+        an overwriting insert replaces only the days it writes, whatever the session's
+        setting.  A table without that option is refused rather than overwritten whole.
+        """
+        if not self._overwrites_by_day():
+            raise RuntimeError(f"{self.table} lacks the partitionOverwriteMode=dynamic option; "
+                               "create it with DailySummary.create")
+        (rows.select(*STORED_COLUMNS).repartition("report_date")
+         .write.insertInto(self.table, overwrite=True))
 
     def _stage(self, rows: DataFrame, label: str) -> DataFrame:
         """Write ``rows`` to a fresh folder under the checkpoint root and read them back.
