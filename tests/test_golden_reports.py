@@ -124,3 +124,26 @@ def test_hybrid_reads_unsummarised_days_raw(spark):
     consolidate_daily(ledger, summary, dt.date(2019, 6, 3))
     stale = turnover_report_hybrid(ledger, summary, START, END, today=dt.date(2019, 6, 3))
     assert as_map(stale.collect()) == REPORT
+
+
+def test_export_file_has_captions_first_and_keeps_values(spark):
+    import glob
+    import os
+
+    from ledgerlake.operators.export import with_header_row, write_text_table
+    from ledgerlake.plans.exports import REPORT_CAPTIONS, report_text
+    from ledgerlake.session import new_run_dir
+    from .golden import TYPES
+    types = [(i, " deposit " if i == 1 else n, c) for i, n, c in TYPES]
+    ledger = golden_ledger(spark)
+    ledger.type_opers = spark.createDataFrame(types, ledger.type_opers.schema)
+    table = with_header_row(report_text(ledger, START, END), REPORT_CAPTIONS)
+    path = new_run_dir(spark, "test-export") + "/table"
+    write_text_table(table, path)
+    files = glob.glob(os.path.join(path.removeprefix("file:"), "*.csv"))
+    assert len(files) == 1
+    lines = open(files[0]).read().splitlines()
+    assert lines[0].split(",") == REPORT_CAPTIONS
+    assert lines[1].startswith("Alpha, deposit ,415.61735,")
+    assert lines[-1].startswith("Total for all countries:,,78585.49381,")
+    assert len(lines) == 1 + len(REPORT)

@@ -58,3 +58,23 @@ def test_stream_ingest_equals_batch_ingest(spark):
     assert len(ids) == len(set(ids)) and min(ids) > after
     cols = ["dt", "id_user", "id_type_oper", "move", "amount_oper"]
     assert normalise(streamed.select(*cols).collect()) == normalise(batch.select(*cols).collect())
+
+
+def test_ingest_batch_replay_appends_once(spark):
+    """Replaying a micro-batch, even after losing its batch-log entry, adds nothing twice."""
+    from ledgerlake.plans.ingest import max_operation_id
+    from ledgerlake.sources.ledger_store import read_ledger_by_day, write_ledger_by_day
+    from ledgerlake.streaming.ingest import IngestBatches
+    tables = str(data_root() / "sf0.001")
+    ledger = load_tables(spark, tables)
+    root = new_run_dir(spark, "test-ingest-replay")
+    write_ledger_by_day(ledger.operations, f"{root}/ledger")
+    after = max_operation_id(ledger.operations)
+    inbox = read_table(spark, tables, "operation_inbox")
+    IngestBatches(ledger, f"{root}/ledger", f"{root}/work", after)(inbox, 0)
+    first = read_ledger_by_day(spark, f"{root}/ledger").where(F.col("id_operation") > after).count()
+    IngestBatches(ledger, f"{root}/ledger", f"{root}/work", after)(inbox, 0)
+    IngestBatches(ledger, f"{root}/ledger", f"{root}/other-work", after)(inbox, 0)
+    again = read_ledger_by_day(spark, f"{root}/ledger").where(F.col("id_operation") > after)
+    assert first > 0 and again.count() == first
+    assert again.select("id_operation").distinct().count() == first
