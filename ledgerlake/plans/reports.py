@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import measure_columns
 from ledgerlake.operators.filters import filter_period, filter_user_period
 from ledgerlake.operators.measures import (label_totals, ledger_partials, measure_names,
-                                           rollup_country_type, totals_by, truncate_measures,
-                                           value_partials)
+                                           rollup_country_type, sum_measures, totals_by,
+                                           truncate_measures, value_partials, valued_operations)
 from ledgerlake.operators.ranking import rank_by_count, top_k
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TOP_K, DEFAULT_USER
 from ledgerlake.sources.schemas import MEASURE_TYPE, MEASURES
@@ -32,12 +32,23 @@ def report_from_detail(detail: DataFrame) -> DataFrame:
     return truncate_measures(label_totals(rolled), MEASURES).select(*REPORT_COLUMNS)
 
 
-def turnover_report(ledger: Ledger, start, end) -> DataFrame:
+def turnover_report(ledger: Ledger, start, end, name_collation: str | None = None) -> DataFrame:
     """Seven base-currency measures by country and operation type for ``start <= dt <= end``,
-    with a subtotal per country (``level`` 1) and a grand total (``level`` 2)."""
+    with a subtotal per country (``level`` 1) and a grand total (``level`` 2).
+
+    Names are compared exactly (binary) unless ``name_collation`` names a Spark collation
+    such as ``UNICODE_CI_AI``, under which names differing only in case or accents merge.
+    """
     ops = filter_period(ledger.operations, start, end)
-    detail = totals_by(ledger, ops, ["name_country", "name_oper"])
-    return report_from_detail(detail)
+    names = ["name_country", "name_oper"]
+    valued = valued_operations(ledger, ops)
+    if name_collation:
+        valued = valued.withColumns({c: F.collate(c, name_collation) for c in names})
+    report = report_from_detail(sum_measures(valued, names))
+    if name_collation:
+        report = report.withColumns({c: F.col(c).cast("string")
+                                     for c in ("country", "operation_type")})
+    return report
 
 
 def turnover_report_job(spark: SparkSession, tables_dir: str, start=DEFAULT_START,

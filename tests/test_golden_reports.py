@@ -147,3 +147,23 @@ def test_export_file_has_captions_first_and_keeps_values(spark):
     assert lines[1].startswith("Alpha, deposit ,415.61735,")
     assert lines[-1].startswith("Total for all countries:,,78585.49381,")
     assert len(lines) == 1 + len(REPORT)
+
+
+def test_case_and_accent_insensitive_names_merge_on_request(spark):
+    from .golden import TYPES
+    types = [(i, "Transfer" if i == 2 else ("wîthdrawal" if i == 3 else n), c) for i, n, c in TYPES]
+    types.append((5, "TRANSFER", None))
+    ops = [(11, __import__("datetime").datetime(2019, 6, 2, 10), 3, 5, 1, D("60"))]
+    from .golden import OPERATIONS
+    ledger = golden_ledger(spark, OPERATIONS + ops)
+    ledger.type_opers = spark.createDataFrame(types, ledger.type_opers.schema)
+    binary = as_map(turnover_report(ledger, START, END).collect())
+    assert ("Beta", "Transfer", 0) in binary and ("Beta", "TRANSFER", 0) in binary
+    merged = turnover_report(ledger, START, END, name_collation="UNICODE_CI_AI")
+    assert merged.schema["operation_type"].dataType.simpleString() == "string"
+    rows = as_map(merged.collect())
+    beta = [k for k in rows if k[0] == "Beta" and k[2] == 0]
+    assert len(beta) == 2
+    transfer = next(k for k in beta if k[1].lower() == "transfer")
+    assert rows[transfer][0] == "100.00000"
+    assert rows[("Total for all countries:", None, 2)][0] == "78645.49381"
