@@ -88,6 +88,16 @@ def merge_partials(df: DataFrame, keys: Sequence[str], names: Sequence[str] = ME
     return df.groupBy(*keys).agg(*sum_columns(names))
 
 
+def union_raw_and_summary(raw: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bag union of fresh totals and stored totals on ``keys``.
+
+    Every measure is cast to decimal(38,14) on both sides first: a union of
+    different decimal scales would silently drop digits.
+    """
+    cols = lambda df: df.select(*keys, *[F.col(m).cast(MEASURE_TYPE).alias(m) for m in MEASURES])
+    return cols(raw).unionByName(cols(stored))
+
+
 def valued_operations(ledger: Ledger, ops: DataFrame, by: Sequence[str | Column] = (), *,
                       country: bool = True, own: bool = False) -> DataFrame:
     """Pre-aggregate ``ops`` and value the partial sums (see module docstring)."""

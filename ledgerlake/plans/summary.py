@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.periods import as_date, midnight, ts_lit, whole_day_bounds
 from ledgerlake.operators.enrich import attach_accounts, enrich_summary
 from ledgerlake.operators.filters import filter_days, filter_edges, filter_pending_days
-from ledgerlake.operators.measures import daily_totals, merge_partials, totals_by
+from ledgerlake.operators.measures import (daily_totals, merge_partials, totals_by,
+                                           union_raw_and_summary)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY
 from ledgerlake.plans.reports import report_from_detail
 from ledgerlake.session import new_run_database
@@ -151,7 +152,7 @@ def turnover_report_hybrid(ledger: Ledger, summary: DailySummary, start, end,
     detail = totals_by(ledger, raw, names)
     if lo < hi:
         stored = named_daily_summary(summary.scan(lo, hi - _dt.timedelta(days=1)), ledger)
-        detail = merge_partials(detail.unionByName(stored.select(*names, *MEASURES)), names)
+        detail = merge_partials(union_raw_and_summary(detail, stored, names), names)
     return report_from_detail(detail)
 
 
