@@ -31,13 +31,17 @@ def copy_profile(ops: DataFrame) -> DataFrame:
     return profile.withColumn("identical", same)
 
 
-def deduplicate_operations(ops: DataFrame) -> tuple[DataFrame, DataFrame]:
+def deduplicate_operations(ops: DataFrame, pin: bool = False) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows).
 
     An id whose copies are all identical (NULL equal to NULL) is kept once; every row of an
-    id whose copies differ goes to quarantine.  Nothing else is changed.
+    id whose copies differ goes to quarantine.  Nothing else is changed.  With ``pin`` the
+    per-id profile is written once to the checkpoint folder, so using both outputs does
+    not aggregate the ledger twice.
     """
     profile = copy_profile(ops)
+    if pin:
+        profile = profile.checkpoint(eager=True)
     clean = profile.where("identical").select(
         KEY, *[F.col(f"{c}__min").alias(c) for c in OPERATION_COLUMNS[1:]])
     conflicting = profile.where(~F.col("identical")).select(KEY)

@@ -42,7 +42,7 @@ def dimension_name_collisions_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def deduplicate_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per id with identical copies; rows of conflicting ids go to quarantine."""
-    clean, quarantined = deduplicate_operations(read_table(spark, tables_dir, "operations"))
+    clean, quarantined = deduplicate_operations(read_table(spark, tables_dir, "operations"), pin=True)
     quarantined.write.parquet(new_run_dir(spark, "dedup-quarantine") + "/rows")
     return clean
 
