@@ -107,8 +107,9 @@ def audit_foreign_keys(ledger: Ledger, summary: DataFrame | None = None) -> Data
 def audit_unique_key(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values occurring in two or more rows, with copies and distinct whole rows
     (NULL equal to NULL).  Only the key column is shuffled to find repeats."""
+    # the repeated keys are few; pinning them keeps the key shuffle from running twice
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1))
+                .where(F.col("copies") > 1)).checkpoint(eager=True)
     distinct_rows = (df.join(repeated.select(key), key, "left_semi").distinct()
                      .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")))
     return (repeated.join(distinct_rows, key)

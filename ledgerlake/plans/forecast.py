@@ -49,11 +49,13 @@ def forecast_turnover(ledger: Ledger, today=DEFAULT_TODAY, weeks: int = HISTORY_
     per_weekday = history.groupBy("id_country", "name_country", "weekday").agg(
         F.median("turnover").cast("double").alias("turnover_forecast"),
         F.count(F.lit(1)).alias("history_days"))
-    future = (history.select("id_country").distinct()
-              .withColumn("forecast_date", F.explode(F.sequence(
-                  date_lit(today), date_lit(today + _dt.timedelta(days=horizon - 1)))))
-              .withColumn("weekday", F.dayofweek("forecast_date")))
-    return (future.join(per_weekday, ["id_country", "weekday"])
+    # the forecast days: ``horizon`` rows, joined to the medians by weekday
+    days = (ledger.operations.sparkSession.range(1)
+            .select(F.explode(F.sequence(date_lit(today),
+                                         date_lit(today + _dt.timedelta(days=horizon - 1))))
+                    .alias("forecast_date"))
+            .withColumn("weekday", F.dayofweek("forecast_date")))
+    return (per_weekday.join(F.broadcast(days), "weekday")
             .select("id_country", "name_country", "forecast_date",
                     (F.datediff("forecast_date", date_lit(today)) + 1).cast("int").alias("horizon"),
                     "turnover_forecast", F.col("history_days").cast("int")))
