@@ -52,8 +52,11 @@ def popular_operations_text(ledger: Ledger, start, end) -> DataFrame:
 
 
 def _export(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
-    write_text_table(table, new_run_dir(spark, label) + "/table")
-    return table
+    """Write the text table and return it; the table (one row per report line) is pinned
+    first so writing and returning it compute the report once."""
+    pinned = table.checkpoint(eager=True)
+    write_text_table(pinned, new_run_dir(spark, label) + "/table")
+    return pinned
 
 
 def export_report_with_captions_job(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
