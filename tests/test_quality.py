@@ -126,3 +126,16 @@ def test_inbox_rules(spark):
     assert failed == sorted([["dt"], ["id_user"], ["id_user"], ["id_type_oper"], ["move"],
                              ["amount_oper"], ["amount_oper"], ["amount_oper"],
                              ["id_user", "id_type_oper", "move", "amount_oper"]])
+
+
+def test_name_limits_count_code_points(spark):
+    """Made-up names: 50 emoji fit a 50-character limit, 51 do not; NULL is allowed."""
+    from ledgerlake.operators.quality import validate_dimensions
+    countries = [(1, "\U0001F600" * 50), (2, "\U0001F600" * 51), (3, None), (70000, "x")]
+    ledger = Ledger(None, spark.createDataFrame([(1, 1, 1), (2, 70000, None)], "id_user bigint, id_currency int, id_country int"),
+                    spark.createDataFrame([], schemas.CURRENCIES),
+                    spark.createDataFrame(countries, schemas.COUNTRIES),
+                    spark.createDataFrame([], schemas.TYPE_OPERS))
+    got = sorted(tuple(r) for r in validate_dimensions(ledger).collect())
+    assert got == [("countries", 2, "name_country"), ("countries", 70000, "id_country"),
+                   ("users", 2, "id_country"), ("users", 2, "id_currency")]

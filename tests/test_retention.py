@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.retention import bucket_log_rows, retention_calendar
@@ -85,3 +87,25 @@ def test_append_keeps_stored_days_files(spark, stored_log):
     assert before < after
     counts = {r.day: r.rows for r in log_inventory(spark, stored_log).collect()}
     assert counts[D(2024, 1, 5)] == 2 and counts[D(2024, 3, 1)] == 1
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(steps=st.lists(st.integers(min_value=0, max_value=25), min_size=1, max_size=4))
+def test_any_run_sequence_equals_one_run_on_the_last_date(spark, steps):
+    """Daily runs with arbitrary gaps end where a single run on the last date ends."""
+    todays, day = [], D(2024, 1, 5)
+    for gap in steps:
+        day = day + dt.timedelta(days=gap)
+        todays.append(day)
+    log = log_rows(spark, january(1, 30) + [D(2024, 3, 1)])
+    replayed = f"{new_run_database(spark, 'test_logs')}.log_check_user"
+    once = f"{new_run_database(spark, 'test_logs')}.log_check_user"
+    store_log_by_day(log, replayed)
+    store_log_by_day(log, once)
+    for today in todays:
+        rotate_log(spark, replayed, today)
+    rotate_log(spark, once, todays[-1])
+    inventory = lambda t: sorted(tuple(r) for r in log_inventory(spark, t).collect())
+    assert inventory(replayed) == inventory(once)
+    kept = D(2024, 3, 1) >= todays[-1] - dt.timedelta(days=15)
+    assert (D(2024, 3, 1) in stored_days(spark, replayed)) == kept
