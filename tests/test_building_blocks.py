@@ -19,6 +19,7 @@ from .golden import END, START, golden_ledger
 
 
 def test_apply_defaults(spark):
+    # made-up log rows, one without a time
     df = spark.createDataFrame([(None, 5), (dt.datetime(2026, 1, 1, 1), 6)], "dt timestamp_ntz, id_user bigint")
     out = apply_defaults(df, schemas.LOG_CHECK_USER, now=dt.datetime(2026, 2, 2, 2)).collect()
     assert [f.name for f in schemas.LOG_CHECK_USER.fields] == list(out[0].asDict())
@@ -49,6 +50,7 @@ def test_exact_products_and_truncation(spark):
 
 
 def test_assign_ids_consecutive_in_order(spark):
+    # made-up arrivals over five minutes
     rows = [(dt.datetime(2026, 1, 1, 0, m, s), f"r{m}{s}") for m in range(5) for s in (30, 0, 59)]
     df = spark.createDataFrame(rows, "received_at timestamp_ntz, v string").repartition(4)
     out = assign_ids(df, [F.col("received_at")], 1000).collect()

@@ -70,6 +70,7 @@ def test_name_collisions_match_python(spark):
 
 
 def test_name_collisions_made_up_names(spark):
+    # made-up country names: full-width, padded, upper-case, NULL and sharp-s variants
     names = [(1, "Ａｌｐｈａ"), (2, " alpha "), (3, "ALPHA"), (4, None), (5, None), (6, "Straße"),
              (7, "STRASSE"), (8, "beta")]
     ledger = Ledger(None, None, None, spark.createDataFrame(names, schemas.COUNTRIES),
@@ -93,6 +94,7 @@ def test_deduplicate_matches_brute_force(spark):
 
 
 def test_validate_operations_names_each_column_once(spark):
+    # made-up ledger rows breaking several rules at once
     rows = [(1, None, None, 70000, 0, None), (-5, dt.datetime(2026, 1, 1), 5000000000, 3, 2, Dec("-1")),
             (7, dt.datetime(2026, 1, 1), 1, 1, 1, Dec("1"))]
     got = {r.id_operation: r.violations for r in

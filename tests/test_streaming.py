@@ -32,7 +32,8 @@ def test_stream_equals_batch_on_closed_days(spark):
 
 
 def test_stream_restart_takes_only_new_files(spark):
-    """A landing folder gets a second file after the first run; the restart adds only it."""
+    """A landing folder gets a second file after the first run; the restart adds only it.
+    The landing folder is filled from the stored log, split by time for the test."""
     tables = str(data_root() / "sf0.001")
     log = read_table(spark, tables, "log_check_user")
     root = new_run_dir(spark, "test-log-stream")
