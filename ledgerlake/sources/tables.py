@@ -16,6 +16,8 @@ from ledgerlake.sources.schemas import SCHEMAS
 # Dimensions keyed by 16-bit ids hold at most this many rows when their keys
 # are unique; a size check against it decides whether they are broadcast.
 SMALL_DIMENSION_ROWS = 65536
+# ... and at most this many bytes of row data, names included.
+SMALL_DIMENSION_BYTES = 64 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,20 +39,27 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def checked_broadcast(*dfs: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> list[DataFrame]:
-    """Mark each table for broadcast only after checking it holds at most ``max_rows`` rows.
+def checked_broadcast(*dfs: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS,
+                      max_bytes: int = SMALL_DIMENSION_BYTES) -> list[DataFrame]:
+    """Mark each table for broadcast only after checking its size.
 
-    One job counts at most ``max_rows + 1`` rows of every table.  A larger
-    table is left to the planner (and adaptive execution) to join by shuffle.
+    One job reads at most ``max_rows + 1`` rows of every table and sums their
+    size as JSON text; a table is broadcast only when it has at most
+    ``max_rows`` rows and ``max_bytes`` bytes.  A larger table is left to the
+    planner (and adaptive execution) to join by shuffle.
     """
     if not dfs:
         return []
-    probes = [df.select(F.lit(i).alias("table")).limit(max_rows + 1) for i, df in enumerate(dfs)]
+    probes = [df.limit(max_rows + 1).select(
+        F.lit(i).alias("table"),
+        F.octet_length(F.to_json(F.struct(*df.columns))).alias("bytes")) for i, df in enumerate(dfs)]
     union = probes[0]
     for probe in probes[1:]:
         union = union.unionAll(probe)
-    counts = {r["table"]: r["n"] for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+    sizes = {r["table"]: (r["n"], r["b"] or 0) for r in
+             union.groupBy("table").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b")).collect()}
+    small = lambda i: sizes.get(i, (0, 0))[0] <= max_rows and sizes.get(i, (0, 0))[1] <= max_bytes
+    return [F.broadcast(df) if small(i) else df for i, df in enumerate(dfs)]
 
 
 @dataclass

@@ -98,3 +98,19 @@ def test_bucketed_users_are_not_shuffled(spark):
     assert [n for n in ancestors_up_to(lines, scan, "SortMergeJoin") if "Exchange" in n] == []
     assert sorted(map(tuple, rows), key=repr) == sorted(
         map(tuple, turnover_report(load_tables(spark, source), START, END).collect()), key=repr)
+
+
+def test_broadcast_needs_both_size_bounds(spark):
+    from ledgerlake.sources.tables import checked_broadcast
+    # made-up dimension rows: one table small, one with long names, one with too many rows
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    wide = spark.createDataFrame([(1, "x" * 5000), (2, "y" * 5000)], "id int, name string")
+    many = spark.range(100).selectExpr("cast(id as int) as id", "'n' as name")
+    hinted = checked_broadcast(small, wide, many, max_rows=50, max_bytes=4096)
+    fact = spark.range(10).selectExpr("cast(id as int) as id")
+    plans = []
+    for dim in hinted:
+        joined = fact.join(dim, "id")
+        joined.collect()
+        plans.append(joined._jdf.queryExecution().optimizedPlan().toString())
+    assert ["broadcast" in p.lower() for p in plans] == [True, False, False]
