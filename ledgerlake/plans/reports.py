@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import measure_columns
+from ledgerlake.functions.periods import date_lit, to_day
 from ledgerlake.operators.filters import filter_period, filter_user_period
 from ledgerlake.operators.measures import (label_totals, ledger_partials, measure_names,
                                            rollup_country_type, sum_measures, totals_by,
@@ -244,6 +245,49 @@ def active_users_approx_job(spark: SparkSession, tables_dir: str, start=DEFAULT_
     return active_users_approx(load_tables(spark, tables_dir), start, end)
 
 
+def active_user_sketches_by_day(ledger: Ledger, start=None, end=None,
+                                lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of active users per (report_date, id_country, id_type_oper).
+
+    Users count under the same joins as ``active_users_approx``.  The sketches
+    are stored once per day; ``active_users_from_sketches`` unions them into
+    distinct-user estimates for any run of days without rescanning the ledger.
+    Rows are first reduced to distinct (day, user, type) triples, combined
+    map-side, so a busy user adds at most one row per day and type to the
+    shuffle and to the users join.  Rows without a time belong to no day.
+    """
+    t = ledger.dimensions()
+    ops = t.operations if start is None else filter_period(t.operations, start, end)
+    triples = (ops.where(F.col("dt").isNotNull())
+               .select(to_day("dt").alias("report_date"), "id_user", "id_type_oper").distinct())
+    joined = (triples.join(t.users.select("id_user", "id_country", "id_currency"), "id_user")
+              .join(t.currencies.select("id_currency"), "id_currency")
+              .join(t.countries.select("id_country"), "id_country")
+              .join(t.type_opers.select("id_type_oper"), "id_type_oper"))
+    sketch = F.hll_sketch_agg("id_user", lg_config_k)
+    return (joined.groupBy("report_date", "id_country", "id_type_oper")
+            .agg(sketch.alias("users_sketch"))
+            .withColumn("users_estimate",
+                        F.greatest(F.hll_sketch_estimate("users_sketch").cast("double"),
+                                   F.lit(1.0)))
+            .select("report_date", "id_country", "id_type_oper", "users_estimate",
+                    "users_sketch"))
+
+
+def active_users_from_sketches(sketches: DataFrame, first_day, last_day) -> DataFrame:
+    """Distinct-user estimates per (id_country, id_type_oper) over ``first_day..last_day``,
+    from daily sketches: a user active on several days counts once."""
+    days = sketches.where(F.col("report_date").between(date_lit(first_day), date_lit(last_day)))
+    merged = F.hll_union_agg("users_sketch")
+    return (days.groupBy("id_country", "id_type_oper")
+            .agg(F.greatest(F.hll_sketch_estimate(merged).cast("double"), F.lit(1.0))
+                 .alias("users_estimate")))
+
+
+def active_users_by_day_sketch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return active_user_sketches_by_day(load_tables(spark, tables_dir))
+
+
 def amount_quantiles_approx(ledger: Ledger, start, end, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of per-operation base values per type id.
 

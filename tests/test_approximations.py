@@ -3,7 +3,8 @@
 import bisect
 import datetime as dt
 
-from ledgerlake.plans.reports import active_users_approx, amount_quantiles_approx
+from ledgerlake.plans.reports import (active_user_sketches_by_day, active_users_approx,
+                                      active_users_from_sketches, amount_quantiles_approx)
 from ledgerlake.sources.tables import load_tables
 
 from .conftest import data_root, duck
@@ -47,3 +48,33 @@ def test_quantiles_within_rank_error(spark):
             at_most = bisect.bisect_right(vs, v * (1 + 1e-12) if v >= 0 else v * (1 - 1e-12))
             below = bisect.bisect_left(vs, v * (1 - 1e-12) if v >= 0 else v * (1 + 1e-12))
             assert at_most >= (q - 0.01) * n and below <= (q + 0.01) * n
+
+
+def test_daily_sketches_union_into_periods(spark):
+    tables = data_root() / "sf0.01"
+    sketches = active_user_sketches_by_day(load_tables(spark, str(tables))).cache()
+    base = """FROM operations o JOIN users u ON o.id_user = u.id_user
+        JOIN currencies cu ON u.id_currency = cu.id_currency
+        JOIN countries c ON u.id_country = c.id_country
+        JOIN type_opers t ON o.id_type_oper = t.id_type_oper WHERE o.dt IS NOT NULL"""
+    con = duck(tables)
+    daily = {(r.report_date, r.id_country, r.id_type_oper): r.users_estimate
+             for r in sketches.select("report_date", "id_country", "id_type_oper",
+                                      "users_estimate").collect()}
+    exact_daily = {(d, a, b): n for d, a, b, n in con.execute(
+        "SELECT CAST(o.dt AS DATE), u.id_country, o.id_type_oper, count(DISTINCT o.id_user) "
+        + base + " GROUP BY 1, 2, 3").fetchall()}
+    assert set(daily) == set(exact_daily)
+    assert all(abs(daily[k] - n) <= 0.05 * n for k, n in exact_daily.items())
+    first, last = dt.date(2026, 10, 6), dt.date(2026, 10, 19)
+    got = {(r.id_country, r.id_type_oper): r.users_estimate
+           for r in active_users_from_sketches(sketches, first, last).collect()}
+    exact = {(a, b): n for a, b, n in con.execute(
+        "SELECT u.id_country, o.id_type_oper, count(DISTINCT o.id_user) " + base
+        + " AND CAST(o.dt AS DATE) BETWEEN DATE '2026-10-06' AND DATE '2026-10-19' GROUP BY 1, 2"
+    ).fetchall()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+    # A user active on many days counts once in the period.
+    assert sum(got.values()) < sum(v for (d, *_), v in daily.items() if first <= d <= last)
+    sketches.unpersist()
