@@ -3,7 +3,8 @@ runs in the money path, and operations are pre-aggregated before the user join."
 
 import datetime as dt
 
-from ledgerlake.plans.reports import turnover_report, user_statements
+from ledgerlake.plans.reports import (active_user_sketches_by_day, turnover_report,
+                                      user_statements)
 from ledgerlake.plans.summary import daily_totals_job
 from ledgerlake.sources.tables import load_tables
 
@@ -114,3 +115,16 @@ def test_broadcast_needs_both_size_bounds(spark):
         joined.collect()
         plans.append(joined._jdf.queryExecution().optimizedPlan().toString())
     assert ["broadcast" in p.lower() for p in plans] == [True, False, False]
+
+
+def test_daily_user_sketches_combine_before_shuffles(spark):
+    df = active_user_sketches_by_day(load_tables(spark, str(data_root() / "sf0.01")))
+    df.collect()
+    plan = plan_text(df)
+    assert "ReadSchema: struct<dt:timestamp_ntz,id_user:bigint,id_type_oper:int>" in plan
+    # distinct triples and partial sketches are both built before their shuffles
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert any("partial_hll_sketch_agg" in lines[i + 1] for i in exchanges)
+    assert any("HashAggregate(keys=[report_date" in lines[i + 1] and "functions=[]" in lines[i + 1]
+               for i in exchanges)
