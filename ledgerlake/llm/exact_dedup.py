@@ -29,7 +29,8 @@ def frequent_digests(keyed: DataFrame, top: int = FREQUENT_DIGESTS,
     """
     partial = (keyed.select("digest", (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
                .groupBy("part").agg(F.expr(f"approx_top_k_accumulate(digest, {tracked})").alias("sketch")))
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouped, since a combined sketch of an empty shuffle partition fails.
+    merged = partial.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     return (merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {top})")).alias("found"))
             .select("found.item").where("item IS NOT NULL").distinct().withColumnRenamed("item", "digest"))
 
