@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes that are hashed together; bounds the working memory.
-SLICE_BYTES = 1 << 20
+from ledgerlake.llm.learning import text_slices
+
 MAX_POWER = 1 << 12
 
 _rng = np.random.default_rng(20)
@@ -63,12 +63,6 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, list[np.nda
     words than ``width`` has its whole word sequence as its one shingle; without words its set is
     empty, as for null.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    at = 0
     with np.errstate(over="ignore"):
-        while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-            yield at, _hashed(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], width)
-            at = end
+        for at, data, offsets in text_slices(texts):
+            yield at, _hashed(data, offsets, width)
