@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import new_run_dir
+from ledgerlake.sources.tables import checked_broadcast
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Up to this many document ids are broadcast to pick their rows; more are shuffled.
+BROADCAST_IDS = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -48,3 +51,16 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, label)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(docs: DataFrame, doc_ids: DataFrame, id_col: str) -> DataFrame:
+    """The documents whose id is not among ``doc_ids`` (one column, stored rows)."""
+    [ids] = checked_broadcast(doc_ids.toDF("_id").distinct(), max_rows=BROADCAST_IDS)
+    return docs.join(ids, docs[id_col] == ids["_id"], "left_anti")
+
+
+def one_row_each(docs: DataFrame, id_col: str) -> DataFrame:
+    """One row of every id.  Whole rows are shuffled only if some id repeats at all."""
+    if docs.groupBy(id_col).count().where("count > 1").isEmpty():
+        return docs
+    return docs.dropDuplicates([id_col])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import read_documents, uniform
+from ledgerlake.llm.common import read_documents, staged, uniform, without
 from ledgerlake.llm.learning import Adam, byte_windows, held_out, joined, text_slices
 
 #: Labelled passages per language that the network is trained on, and their length in characters.
@@ -188,11 +188,15 @@ def identify_languages(docs: DataFrame, net: LanguageNet | None = None, id_col:
                         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.4, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose language is recognised with at least ``least_score``, with their own columns."""
-    known = (identify_languages(docs, id_col=id_col).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-             .select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(known, id_col, "left_semi").select(*docs.columns)
+def keep_identified(docs: DataFrame, least_score: float = 0.0, id_col: str = "doc_id") -> DataFrame:
+    """The documents in a recognised language, with their own columns.
+
+    Texts without a letter go, and with ``least_score`` also those whose language is less sure.
+    """
+    found = identify_languages(docs, id_col=id_col)
+    rejected = staged(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select("doc_id"),
+                      "language-rejects")
+    return without(docs, rejected, id_col)
 
 
 def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ Texts with equal shingle sets form one class, and one text of each class goes on
 min-hash key per tree.  Each tree is the list of all keys in sorted order,
 where texts with a long common prefix are neighbours: in a crowded region neighbours share a
 deep prefix, elsewhere a short one, so the depth adapts by itself and no bucket can grow hot.
-Neighbours are candidates; a link is confirmed on the full shingle sets.
+Neighbours are candidates; a link is confirmed on the full shingle sets.  A first pass looks at
+the next neighbour only, which joins most copies; later ones look further in other trees, but only
+at pairs that are still apart, so a group of any size costs a few comparisons for each of its texts.
 """
 
 from __future__ import annotations
@@ -17,15 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import read_documents, staged
+from ledgerlake.llm.common import BROADCAST_IDS, one_row_each, read_documents, staged, without
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.shingles import mixed, shingle_sets
+from ledgerlake.sources.tables import checked_broadcast
 
 TREES = 28
 DEPTH = 5
-#: Neighbours share at least this many min-hashes; each text looks this many places ahead.
+#: Neighbours share at least this many min-hashes.
 LEAST_DEPTH = 3
-REACH = 4
+#: For each pass, how many places ahead each text looks, and the step between the min-hashes that
+#: form a key: other steps make other trees from the same signature.
+PASSES = ((1, 1), (4, 11), (4, 31))
 
 
 def _signatures(width: int, trees: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -41,7 +46,7 @@ def _signatures(width: int, trees: int, seed: int) -> Callable[[Iterator[pa.Reco
                     members, starts = np.concatenate(sets), np.append(0, np.cumsum(sizes[full]))[:-1]
                     with np.errstate(over="ignore"):
                         lows = np.stack([np.minimum.reduceat((members * a + b) >> np.uint64(32), starts)
-                                         for a, b in factors], axis=1).astype(">u4")
+                                         for a, b in factors], axis=1).astype(np.uint16)
                         spread = mixed(members + np.uint64(seed))
                         code = np.stack([np.add.reduceat(spread, starts), np.bitwise_xor.reduceat(spread, starts)], 1)
                     for n, i in enumerate(full):
@@ -64,26 +69,30 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of near neighbours in rows sorted by tree and key, then the rows at both ends of the partition."""
-    first = last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        first = batch.head(REACH) if first is None else pd.concat([first, batch]).head(REACH)
-        rows, old = (batch, 0) if last is None else (pd.concat([last, batch]), len(last))
-        tree, ids = rows["tree"].to_numpy(), rows["doc_id"].to_numpy()
-        keys = np.frombuffer(b"".join(rows["key"]), np.uint32).reshape(len(rows), -1)[:, :LEAST_DEPTH]
-        for step in range(1, REACH + 1):
-            begin = max(0, old - step)  # pairs within the carried rows are known
-            if len(rows) - step > begin:
-                a, b = slice(begin, len(rows) - step), slice(begin + step, len(rows))
-                near = (keys[a] == keys[b]).all(axis=1) & (tree[a] == tree[b])
-                yield pd.DataFrame({"a": ids[a][near], "b": ids[b][near], "tree": None, "key": None})
-        last = rows.tail(REACH)
-    if first is not None:
-        for end in (first, last):
-            yield pd.DataFrame({"a": end["doc_id"], "b": None, "tree": end["tree"], "key": end["key"]})
+def _neighbours(reach: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs of near neighbours of different groups in rows sorted by tree and key, then the rows at both ends."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = last = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            first = batch.head(reach) if first is None else pd.concat([first, batch]).head(reach)
+            rows, old = (batch, 0) if last is None else (pd.concat([last, batch]), len(last))
+            tree, ids, group = (rows[name].to_numpy() for name in ("tree", "doc_id", "group"))
+            keys = np.frombuffer(b"".join(rows["key"]), np.uint16).reshape(len(rows), -1)[:, :LEAST_DEPTH]
+            for step in range(1, reach + 1):
+                begin = max(0, old - step)  # pairs within the carried rows are known
+                if len(rows) - step > begin:
+                    a, b = slice(begin, len(rows) - step), slice(begin + step, len(rows))
+                    near = (keys[a] == keys[b]).all(axis=1) & (tree[a] == tree[b]) & (group[a] != group[b])
+                    yield pd.DataFrame({"a": ids[a][near], "b": ids[b][near], "tree": None, "key": None, "group": None})
+            last = rows.tail(reach)
+        if first is not None:
+            for end in (first, last):
+                yield pd.DataFrame({"a": end["doc_id"], "b": None, "tree": end["tree"], "key": end["key"],
+                                    "group": end["group"]})
+
+    return run
 
 
 def _alike(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -91,24 +100,27 @@ def _alike(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                a, b = (np.frombuffer(b"".join(batch[side]), np.uint32).reshape(len(batch), -1)
+                a, b = (np.frombuffer(b"".join(batch[side]), np.uint16).reshape(len(batch), -1)
                         for side in ("signature_a", "signature_b"))
                 yield batch.loc[(a == b).mean(axis=1) >= least, ["a", "b"]]
 
     return run
 
 
-def forest_candidates(signed: DataFrame, trees: int = TREES) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of documents that are near neighbours in some tree."""
-    schema, order = "a long, b long, tree int, key binary", ["tree", "key", "shuffled", "doc_id"]
-    shuffled = F.xxhash64("tree", "doc_id")  # equal keys meet other neighbours in every tree
-    keys = F.array(*[F.substring("signature", 4 * DEPTH * t + 1, 4 * DEPTH) for t in range(trees)])
-    rows = signed.select("doc_id", F.posexplode(keys).alias("tree", "key")).withColumn("shuffled", shuffled)
-    found = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, schema),
-                   "near-forest")
+def forest_candidates(signed: DataFrame, reach: int, step: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of documents of different groups that are near neighbours in some tree."""
+    schema = "a long, b long, tree int, key binary, group long"
+    order = ["tree", "key", "shuffled", "doc_id"]
+    shuffled = F.hash("tree", "doc_id")  # equal keys meet other neighbours in every tree
+    min_hash = lambda i: F.substring("signature", 2 * (i % (TREES * DEPTH)) + 1, 2)
+    keys = F.array(*[F.concat(*[min_hash(t * DEPTH + i * step) for i in range(DEPTH)]) for t in range(TREES)])
+    rows = signed.select("doc_id", "group", F.posexplode(keys).alias("tree", "key")).withColumn("shuffled", shuffled)
+    found = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInPandas(_neighbours(reach), schema), "near-forest")
     # Neighbours on both sides of a partition's end meet in one more pass over those few rows.
-    ends = (found.where("b IS NULL").select(F.col("a").alias("doc_id"), "tree", "key").distinct()
-            .withColumn("shuffled", shuffled).coalesce(1).sortWithinPartitions(*order).mapInPandas(_neighbours, schema))
+    ends = (found.where("b IS NULL").select(F.col("a").alias("doc_id"), "tree", "key", "group").distinct()
+            .withColumn("shuffled", shuffled).coalesce(1).sortWithinPartitions(*order)
+            .mapInPandas(_neighbours(reach), schema))
     return (found.unionAll(ends).where("a <> b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -124,7 +136,8 @@ def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame,
     side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"))
     pairs = staged(candidates.join(side("a"), "a").join(side("b"), "b").mapInPandas(_alike(least), "a long, b long"),
                    "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    [wanted] = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
+                                 max_rows=BROADCAST_IDS)
     sets = staged(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles array<long>"),
                   "near-sets").dropDuplicates(["doc_id"])
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -134,6 +147,20 @@ def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame,
     return both.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
 
 
+def linked_components(texts: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` for every document of ``signed`` that is linked with another."""
+    found = None
+    for reach, step in PASSES:
+        grouped = signed.withColumn("group", F.col("doc_id")) if found is None else (
+            signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "signature", F.coalesce("component", "doc_id").alias("group")))
+        links = confirmed_links(texts, signed, forest_candidates(grouped, reach, step), width, percent)
+        if found is not None:
+            links = links.unionAll(found.select("node", "component"))
+        found = connected_components(links)
+    return found
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                           percent: int = 80, seed: int = 1) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -151,8 +178,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = staged(signed.where("n_shingles > 0").groupBy("n_shingles", "code").agg(
         F.min("doc_id").alias("class_id"), F.min_by("signature", "doc_id").alias("signature")), "near-classes")
     signed_classes = classes.select(F.col("class_id").alias("doc_id"), "signature")
-    links = confirmed_links(texts, signed_classes, forest_candidates(signed_classes), width, percent)
-    components = connected_components(links).withColumnRenamed("node", "class_id")
+    components = linked_components(texts, signed_classes, width, percent).withColumnRenamed("node", "class_id")
     placed = classes.join(components, "class_id", "left").select(
         "n_shingles", "code", F.coalesce("component", "class_id").alias("component_id"))
     return (signed.drop("signature").join(placed, ["n_shingles", "code"], "left")
@@ -162,8 +188,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """One document of each group of near-duplicates, with its own columns."""
-    kept = near_duplicate_groups(docs, id_col, **options).where("kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    groups = staged(near_duplicate_groups(docs, id_col, **options), "near-groups")
+    return one_row_each(without(docs, groups.where("NOT kept").select("doc_id"), id_col), id_col)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
