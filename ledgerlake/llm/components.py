@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import staged
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """Links (``a`` > ``b``) of the same components, closer to stars around the smallest nodes.
+
+    Large star: every node links its larger neighbours to its smallest one.  Small star: it links
+    itself and its smaller neighbours to the smallest of them.
+    """
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+    small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(lowest)
+    return staged(small.where("a <> b").distinct(), "components")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node it reaches) for every node of ``links`` (``a``, ``b``).
 
-    Alternates large-star and small-star steps: every node hands its neighbours its smallest
-    neighbour until each component is a star around its smallest node.  Links never leave the
-    cluster, and the number of steps grows with the logarithm of the longest chain.
+    Links are contracted until each component is a star.  They never leave the cluster, and the
+    number of steps grows with the logarithm of the longest chain.
     """
-    spark = links.sparkSession
-    links = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "components")
-    before = None
+    links, before = links.toDF("a", "b").where("a <> b"), None
     while True:
-        # Large star: larger neighbours of a node link to the smallest of the node's neighbourhood.
-        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        # Small star: a node and its smaller neighbours link to the smallest of them.
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .unionAll(lowest.select("a", F.col("low").alias("b"))).where("a <> b").distinct())
-        links = staged(small, "components")
+        links = contracted(links)
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

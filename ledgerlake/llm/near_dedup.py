@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import BROADCAST_IDS, one_row_each, read_documents, staged, without
-from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.components import connected_components, contracted
 from ledgerlake.llm.shingles import mixed, shingle_sets
 from ledgerlake.sources.tables import checked_broadcast
 
 TREES = 28
 DEPTH = 5
 #: Neighbours share at least this many min-hashes.
-LEAST_DEPTH = 3
+LEAST_DEPTH = 4
 #: For each pass, how many places ahead each text looks, and the step between the min-hashes that
 #: form a key: other steps make other trees from the same signature.
 PASSES = ((1, 1), (4, 11), (4, 31))
@@ -69,28 +69,32 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def _neighbours(reach: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pairs of near neighbours of different groups in rows sorted by tree and key, then the rows at both ends."""
+def _neighbours(reach: int, percent: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Pairs of near neighbours in rows sorted by tree and key, then the rows at both ends.
+
+    Left out are pairs of one group, and pairs whose sets differ too much in size to be linked.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = last = None
+        columns = ["a", "b", "tree", "key", "group", "size"]
         for batch in batches:
             if not len(batch):
                 continue
             first = batch.head(reach) if first is None else pd.concat([first, batch]).head(reach)
             rows, old = (batch, 0) if last is None else (pd.concat([last, batch]), len(last))
-            tree, ids, group = (rows[name].to_numpy() for name in ("tree", "doc_id", "group"))
+            tree, ids, group, size = (rows[name].to_numpy() for name in ("tree", "doc_id", "group", "size"))
             keys = np.frombuffer(b"".join(rows["key"]), np.uint16).reshape(len(rows), -1)[:, :LEAST_DEPTH]
             for step in range(1, reach + 1):
                 begin = max(0, old - step)  # pairs within the carried rows are known
                 if len(rows) - step > begin:
                     a, b = slice(begin, len(rows) - step), slice(begin + step, len(rows))
                     near = (keys[a] == keys[b]).all(axis=1) & (tree[a] == tree[b]) & (group[a] != group[b])
-                    yield pd.DataFrame({"a": ids[a][near], "b": ids[b][near], "tree": None, "key": None, "group": None})
+                    near &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+                    yield pd.DataFrame({"a": ids[a][near], "b": ids[b][near]}).reindex(columns=columns)
             last = rows.tail(reach)
         if first is not None:
             for end in (first, last):
-                yield pd.DataFrame({"a": end["doc_id"], "b": None, "tree": end["tree"], "key": end["key"],
-                                    "group": end["group"]})
+                yield end.rename(columns={"doc_id": "a"}).reindex(columns=columns)
 
     return run
 
@@ -107,20 +111,20 @@ def _alike(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
     return run
 
 
-def forest_candidates(signed: DataFrame, reach: int, step: int) -> DataFrame:
+def forest_candidates(signed: DataFrame, reach: int, step: int, percent: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of documents of different groups that are near neighbours in some tree."""
-    schema = "a long, b long, tree int, key binary, group long"
+    schema = "a long, b long, tree int, key binary, group long, size long"
     order = ["tree", "key", "shuffled", "doc_id"]
     shuffled = F.hash("tree", "doc_id")  # equal keys meet other neighbours in every tree
     min_hash = lambda i: F.substring("signature", 2 * (i % (TREES * DEPTH)) + 1, 2)
     keys = F.array(*[F.concat(*[min_hash(t * DEPTH + i * step) for i in range(DEPTH)]) for t in range(TREES)])
-    rows = signed.select("doc_id", "group", F.posexplode(keys).alias("tree", "key")).withColumn("shuffled", shuffled)
+    rows = signed.select("doc_id", "group", F.col("n_shingles").alias("size"), F.posexplode(keys).alias("tree", "key")).withColumn("shuffled", shuffled)
     found = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInPandas(_neighbours(reach), schema), "near-forest")
+                   .mapInPandas(_neighbours(reach, percent), schema), "near-forest")
     # Neighbours on both sides of a partition's end meet in one more pass over those few rows.
-    ends = (found.where("b IS NULL").select(F.col("a").alias("doc_id"), "tree", "key", "group").distinct()
+    ends = (found.where("b IS NULL").select(F.col("a").alias("doc_id"), "tree", "key", "group", "size").distinct()
             .withColumn("shuffled", shuffled).coalesce(1).sortWithinPartitions(*order)
-            .mapInPandas(_neighbours(reach), schema))
+            .mapInPandas(_neighbours(reach, percent), schema))
     return (found.unionAll(ends).where("a <> b")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -149,16 +153,16 @@ def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame,
 
 def linked_components(texts: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every document of ``signed`` that is linked with another."""
-    found = None
+    links = None
     for reach, step in PASSES:
-        grouped = signed.withColumn("group", F.col("doc_id")) if found is None else (
-            signed.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "signature", F.coalesce("component", "doc_id").alias("group")))
-        links = confirmed_links(texts, signed, forest_candidates(grouped, reach, step), width, percent)
-        if found is not None:
-            links = links.unionAll(found.select("node", "component"))
-        found = connected_components(links)
-    return found
+        grouped = signed.withColumn("group", F.col("doc_id"))
+        if links is not None:  # contracted links show most texts that are joined already
+            joined = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("joined"))
+            grouped = (signed.join(joined, "doc_id", "left")
+                       .select("doc_id", "n_shingles", "signature", F.coalesce("joined", "doc_id").alias("group")))
+        found = confirmed_links(texts, signed, forest_candidates(grouped, reach, step, percent), width, percent)
+        links = contracted(contracted(found if links is None else found.unionAll(links)))
+    return connected_components(links)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -177,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                      "doc_id long, n_shingles long, code binary, signature binary"), "near-signatures")
     classes = staged(signed.where("n_shingles > 0").groupBy("n_shingles", "code").agg(
         F.min("doc_id").alias("class_id"), F.min_by("signature", "doc_id").alias("signature")), "near-classes")
-    signed_classes = classes.select(F.col("class_id").alias("doc_id"), "signature")
+    signed_classes = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "signature")
     components = linked_components(texts, signed_classes, width, percent).withColumnRenamed("node", "class_id")
     placed = classes.join(components, "class_id", "left").select(
         "n_shingles", "code", F.coalesce("component", "class_id").alias("component_id"))

@@ -15,8 +15,8 @@ from ledgerlake.llm.common import read_documents, staged, word_count
 
 MAX_LENGTH = 2048
 TOKEN_BUDGET = 65_536
-#: Sequences that are dealt into batches by one task.
-PART_ROWS = 50_000
+#: Full batches that one task forms; only its last one may stay partly empty.
+PART_BATCHES = 64
 #: A word with the white space before it, and at the end of the text also after it.
 PIECE_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+\z)?"
 
@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     padded_length = parts = None
     for lower, bound in reversed(list(zip([-1, *bounds], bounds, strict=False))):
         rows = int(counts[lower + 1:bound + 1].sum())
-        fits, bound_parts = F.col("length") <= bound, F.lit(max(1, -(-rows // PART_ROWS)))
+        fits, bound_parts = F.col("length") <= bound, F.lit(1 + rows * bound // (PART_BATCHES * token_budget))
         padded_length = F.when(fits, max(1, bound)).otherwise(padded_length)
         parts = F.when(fits, bound_parts).otherwise(parts)
     order = F.xxhash64(F.lit(seed), "doc_id", "piece")
