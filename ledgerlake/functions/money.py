@@ -4,12 +4,13 @@ Spark widens decimal products by adding precisions; once the result passes 38
 digits it silently drops scale.  Every product here therefore narrows its
 operands first so the exact result fits in 38 digits:
 
-* ``gross``      amount (<=22 digits) x rate decimal(15,5)    -> decimal(38,10)
-* ``fee``/``keep`` commission percent x 0.01                 -> decimal(6,4)
-* commission/net gross decimal(31,10) x decimal(6,4)          -> decimal(38,14)
+* ``gross``      amount sum x rate decimal(15,5)    -> decimal(38,10)
+* ``fee``/``keep`` commission percent x 0.01        -> decimal(6,4)
+* commission/net gross x decimal(6,4)               -> decimal(38,14)
 
-The narrowing casts raise an error under ANSI mode if a value does not fit;
-they never round.  Net is computed as ``gross x (1 - fee)`` and never as
+A large value is cut into a multiple of 10^9 and a remainder, each is multiplied
+exactly, and the products are added.  Any stored total below 10^23 is exact; one that
+does not fit raises an error, with ANSI mode off too, and never rounds.  Net is computed as ``gross x (1 - fee)`` and never as
 ``gross - commission``, which would lose a digit.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlake.sources.schemas import MEASURE_TYPE, MEASURES
 
 REPORT_TYPE = "decimal(30,5)"
+BILLION = Decimal(10**9)
 
 
 def one_hundredth() -> Column:
@@ -51,9 +53,27 @@ def keep_rate(commission_pct="comission") -> Column:
     return ((F.lit(100) - pct) * one_hundredth()).cast("decimal(6,4)")
 
 
+def fitting(result: Column, *sources: Column) -> Column:
+    """``result``, or an error where it is NULL although every source has a value."""
+    known = F.lit(True)
+    for source in sources:
+        known = known & source.isNotNull()
+    return F.when(result.isNull() & known, F.raise_error(F.lit("a money amount exceeds 38 digits"))
+                  .cast("decimal(38,14)")).otherwise(result)
+
+
+def exact_product(value: Column, decimals: int, factor: Column, scale: int) -> Column:
+    """Exact ``value x factor`` as decimal(38,scale) for a value, of ``decimals`` places, beyond the
+    digits of one product."""
+    high = F.call_function("div", value, F.lit(BILLION)).cast("decimal(16,0)")
+    low = (value % F.lit(BILLION)).cast(f"decimal({9 + decimals},{decimals})")
+    product = (high * factor * F.lit(BILLION)).cast(f"decimal(37,{scale})") + low * factor
+    return fitting(product.cast(f"decimal(38,{scale})"), value, factor)
+
+
 def to_base(amount, rate="base_rate") -> Column:
-    """Exact ``amount x rate``: decimal(38,10) for any amount of up to 17 integer digits."""
-    return col(amount).cast("decimal(22,5)") * rate_or_zero(rate)
+    """Exact ``amount x rate`` of a summed amount as decimal(38,10)."""
+    return exact_product(col(amount), 5, rate_or_zero(rate), 10)
 
 
 def base_amount(amount="amount_oper", rate="base_rate") -> Column:
@@ -63,7 +83,7 @@ def base_amount(amount="amount_oper", rate="base_rate") -> Column:
 
 def apply_fraction(value, fraction) -> Column:
     """Exact ``value x fraction`` for a value of scale <= 10: decimal(38,14)."""
-    return (col(value).cast("decimal(31,10)") * col(fraction)).cast(MEASURE_TYPE)
+    return exact_product(col(value).cast("decimal(38,10)"), 10, col(fraction), 14)
 
 
 def truncate_decimal(value, scale: int = 5) -> Column:
@@ -94,6 +114,12 @@ def measure_columns(gross="gross", commission="commission", net="net", move="mov
     return {prefix + m: v for m, v in zip(MEASURES, values)}
 
 
+def exact_sum(value: Column) -> Column:
+    """The sum as decimal(38,14), NULL when no value is known; one that does not fit is an error."""
+    known = F.when(F.count(value) > 0, F.lit(True))
+    return fitting(F.sum(value).cast(MEASURE_TYPE), known)
+
+
 def sum_columns(names, prefix: str = "") -> list[Column]:
     """Exact sums of measure columns, kept at decimal(38,14); all-NULL sums stay NULL."""
-    return [F.sum(prefix + m).cast(MEASURE_TYPE).alias(prefix + m) for m in names]
+    return [exact_sum(F.col(prefix + m)).alias(prefix + m) for m in names]

@@ -7,6 +7,7 @@ strings; everything else stays in JVM expressions.
 from __future__ import annotations
 
 import json
+import re
 import sys
 import unicodedata
 
@@ -21,6 +22,10 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# One JSON mark, string or other scalar with the white space around it.
+_TOKEN = re.compile(r'[ \t\n\r]*(?:([\[\]{},:])|("(?:[^"\\]|\\.)*")|([^\s\[\]{},:"]+))[ \t\n\r]*', re.DOTALL)
+
+
 class _DuplicateKey(ValueError):
     pass
 
@@ -42,12 +47,51 @@ def is_one_json_document(text: str) -> bool:
     """True when ``text`` is exactly one RFC 8259 JSON value, optionally surrounded by white
     space, in which no object at any depth repeats a key."""
     try:
-        json.loads(text, object_pairs_hook=_unique_pairs, parse_constant=_no_constants)
-    except (ValueError, RecursionError):
+        json.loads(text, object_pairs_hook=_unique_pairs, parse_constant=_no_constants, parse_int=str)
+    except RecursionError:
+        return _is_one_deep_document(text)
+    except ValueError:
         return False
     return True
 
 
+def _is_one_deep_document(text: str) -> bool:
+    """The same check token by token, for documents nested deeper than the parser can go."""
+    open_keys: list[set | None] = []  # of every open object its keys, of every open array None
+    wanted, at = "value", 0
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        if not token:
+            return False
+        at = token.end()
+        mark, string, scalar = token.groups()
+        try:
+            value = None if mark else json.loads(string or scalar, parse_constant=_no_constants, parse_int=str)
+        except ValueError:
+            return False
+        if string and wanted in ("key", "key or end"):
+            if value in open_keys[-1]:
+                return False
+            open_keys[-1].add(value)
+            wanted = "colon"
+        elif mark == ":" and wanted == "colon":
+            wanted = "value"
+        elif not mark and wanted in ("value", "value or end"):
+            wanted = "next"
+        elif mark in ("[", "{") and wanted in ("value", "value or end"):
+            open_keys.append(set() if mark == "{" else None)
+            wanted = "key or end" if mark == "{" else "value or end"
+        elif mark == "," and wanted == "next" and open_keys:
+            wanted = "value" if open_keys[-1] is None else "key"
+        elif open_keys and (mark == "]" and open_keys[-1] is None and wanted in ("next", "value or end")
+                            or mark == "}" and open_keys[-1] is not None and wanted in ("next", "key or end")):
+            open_keys.pop()
+            wanted = "next"
+        else:
+            return False
+    return wanted == "next" and not open_keys
+
+
 @F.pandas_udf(T.BooleanType())
 def json_document_ok(texts: pd.Series) -> pd.Series:
     """Vectorised :func:`is_one_json_document`; NULL input is acceptable (True)."""

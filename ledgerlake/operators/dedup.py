@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import pinned
 from ledgerlake.sources.schemas import OPERATION_COLUMNS
 
 KEY = "id_operation"
@@ -36,13 +37,15 @@ def deduplicate_operations(ops: DataFrame, pin: bool = False) -> tuple[DataFrame
 
     An id whose copies are all identical (NULL equal to NULL) is kept once; every row of an
     id whose copies differ goes to quarantine.  Nothing else is changed.  With ``pin`` the
-    per-id profile is written once to the checkpoint folder, so using both outputs does
-    not aggregate the ledger twice.
+    conflicting ids, a small share of all, are written once to the checkpoint folder, so
+    using both outputs does not compare the copies twice.
     """
     profile = copy_profile(ops)
-    if pin:
-        profile = profile.checkpoint(eager=True)
     clean = profile.where("identical").select(
         KEY, *[F.col(f"{c}__min").alias(c) for c in OPERATION_COLUMNS[1:]])
     conflicting = profile.where(~F.col("identical")).select(KEY)
+    if pin:
+        conflicting = pinned(conflicting)
+        clean = (ops.join(conflicting, KEY, "left_anti").groupBy(KEY)
+                 .agg(*[F.min(c).alias(c) for c in OPERATION_COLUMNS[1:]]))
     return clean, ops.join(conflicting, KEY, "left_semi")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import pinned
+
 
 def assign_ids(df: DataFrame, order: Sequence[Column], after: int, alias: str = "id_operation",
                ranges: int | None = None) -> DataFrame:
@@ -26,15 +28,14 @@ def assign_ids(df: DataFrame, order: Sequence[Column], after: int, alias: str =
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*order, F.col("__tie").asc()]
-    pinned = (df.withColumn("__tie", F.monotonically_increasing_id())
-              .repartitionByRange(ranges, *keys)
-              .withColumn("__range", F.spark_partition_id())
-              .checkpoint(eager=True))
-    counts = pinned.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    placed = pinned(df.withColumn("__tie", F.monotonically_increasing_id())
+                    .repartitionByRange(ranges, *keys)
+                    .withColumn("__range", F.spark_partition_id()))
+    counts = placed.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0))
                             .alias("__offset"))
-    numbered = pinned.withColumn(
+    numbered = placed.withColumn(
         "__rn", F.row_number().over(Window.partitionBy("__range").orderBy(*keys)))
     # one offset row per range: a bounded broadcast
     return (numbered.join(F.broadcast(offsets), "__range")

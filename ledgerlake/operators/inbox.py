@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import trimmed
 from ledgerlake.operators.quality import violations
 
-TEXT_TIME = "yyyy-MM-dd HH:mm:ss"
 FIELDS = ["dt", "id_user", "id_type_oper", "move", "amount_oper"]
 MAX_BIGINT = Decimal(2**63 - 1)
 
@@ -33,7 +32,7 @@ def fill_inbox_defaults(inbox: DataFrame) -> DataFrame:
     ``dt_defaulted`` marks those rows.  All other values stay as received."""
     return inbox.select(
         "received_at",
-        F.coalesce(F.col("dt"), F.date_format("received_at", TEXT_TIME)).alias("dt"),
+        F.coalesce(F.col("dt"), F.substring(F.col("received_at").cast("string"), 1, 19)).alias("dt"),
         "id_user", "id_type_oper", "move", "amount_oper",
         F.col("dt").isNull().alias("dt_defaulted"))
 

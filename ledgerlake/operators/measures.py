@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import (apply_fraction, fee_rate, keep_rate, measure_columns,
+from ledgerlake.functions.money import (apply_fraction, exact_sum, fee_rate, keep_rate, measure_columns,
                                         sum_columns, to_base, truncate_report)
 from ledgerlake.operators.enrich import attach_accounts
 from ledgerlake.sources.schemas import MEASURE_TYPE, MEASURES
@@ -69,11 +69,11 @@ def sum_measures(valued: DataFrame, keys: Sequence[str], *, own: bool = False,
     aggs = []
     if own:
         own_cols = measure_columns("own_gross", "own_commission", "own_net")
-        aggs += [F.sum(v).cast(MEASURE_TYPE).alias(k) for k, v in own_cols.items()]
+        aggs += [exact_sum(v).alias(k) for k, v in own_cols.items()]
         base_cols = measure_columns("gross", "commission", "net", prefix=BASE_PREFIX)
     else:
         base_cols = measure_columns("gross", "commission", "net")
-    aggs += [F.sum(v).cast(MEASURE_TYPE).alias(k) for k, v in base_cols.items()]
+    aggs += [exact_sum(v).alias(k) for k, v in base_cols.items()]
     if rows:
         aggs.append(F.sum("rows").alias("operations"))
     return valued.groupBy(*keys).agg(*aggs)

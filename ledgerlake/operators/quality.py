@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import json_document_ok, normalized_name
+from ledgerlake.session import pinned
 from ledgerlake.sources.tables import Ledger
 
 MAX_U16 = 65535
@@ -89,10 +90,18 @@ def audit_foreign_keys(ledger: Ledger, summary: DataFrame | None = None) -> Data
         ("users.id_country", t.users, "id_country", t.countries, "id_country"),
         ("users.id_currency", t.users, "id_currency", t.currencies, "id_currency"),
     ]
-    if summary is not None:
-        specs += [("daily_summary.id_country", summary, "id_country", t.countries, "id_country"),
-                  ("daily_summary.id_type_oper", summary, "id_type_oper", t.type_opers,
-                   "id_type_oper")]
+    out = orphans(specs)
+    return out if summary is None else out.unionByName(audit_summary_keys(summary, t.countries, t.type_opers))
+
+
+def audit_summary_keys(summary: DataFrame, countries: DataFrame, types: DataFrame) -> DataFrame:
+    """Country and type ids of a stored daily summary that no longer exist, with the summary rows using each."""
+    return orphans([("summary.id_country", summary, "id_country", countries, "id_country"),
+                    ("summary.id_type_oper", summary, "id_type_oper", types, "id_type_oper")])
+
+
+def orphans(specs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """Ids that a child column uses and the parent column lacks, for each (relation, child, column, parent, column)."""
     out = None
     for relation, child, fk, parent, pk in specs:
         used = (child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).cast("bigint").alias("missing_id"))
@@ -108,8 +117,7 @@ def audit_unique_key(df: DataFrame, table: str, key: str) -> DataFrame:
     """Key values occurring in two or more rows, with copies and distinct whole rows
     (NULL equal to NULL).  Only the key column is shuffled to find repeats."""
     # the repeated keys are few; pinning them keeps the key shuffle from running twice
-    repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1)).checkpoint(eager=True)
+    repeated = pinned(df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
     distinct_rows = (df.join(repeated.select(key), key, "left_semi").distinct()
                      .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows")))
     return (repeated.join(distinct_rows, key)

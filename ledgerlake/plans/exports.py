@@ -11,7 +11,7 @@ from ledgerlake.operators.measures import (label_totals, measure_names, rollup_c
                                            totals_by, truncate_measures)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_USER
 from ledgerlake.plans.reports import popular_operations, user_report
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import new_run_dir, pinned
 from ledgerlake.sources.schemas import MEASURES
 from ledgerlake.sources.tables import Ledger, load_tables
 
@@ -54,9 +54,9 @@ def popular_operations_text(ledger: Ledger, start, end) -> DataFrame:
 def _export(spark: SparkSession, table: DataFrame, label: str) -> DataFrame:
     """Write the text table and return it; the table (one row per report line) is pinned
     first so writing and returning it compute the report once."""
-    pinned = table.checkpoint(eager=True)
-    write_text_table(pinned, new_run_dir(spark, label) + "/table")
-    return pinned
+    lines = pinned(table)
+    write_text_table(lines, new_run_dir(spark, label) + "/table")
+    return lines
 
 
 def export_report_with_captions_job(spark: SparkSession, tables_dir: str, start=DEFAULT_START,

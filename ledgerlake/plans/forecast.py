@@ -15,9 +15,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.periods import as_date, date_lit
+from ledgerlake.functions.periods import as_date, date_lit, midnight
+from ledgerlake.operators.filters import filter_period
 from ledgerlake.plans.params import DEFAULT_TODAY
 from ledgerlake.plans.reports import country_daily_turnover
+from ledgerlake.session import pinned
 from ledgerlake.sources.tables import Ledger, load_tables
 
 HORIZON_DAYS = 7
@@ -28,8 +30,8 @@ def daily_history(ledger: Ledger, today, weeks: int = HISTORY_WEEKS) -> DataFram
     """Per country and closed day of the last ``weeks`` weeks: turnover, zero-filled."""
     today = as_date(today)
     first = today - _dt.timedelta(days=7 * weeks)
-    daily = (country_daily_turnover(ledger)
-             .where((F.col("report_date") >= date_lit(first)) & (F.col("report_date") < date_lit(today))))
+    recent = filter_period(ledger.operations, first, midnight(today) - _dt.timedelta(microseconds=1))
+    daily = pinned(country_daily_turnover(ledger.with_operations(recent)))  # one row per country and day
     countries = daily.groupBy("id_country").agg(F.first("name_country").alias("name_country"))
     days = countries.withColumn(
         "report_date", F.explode(F.sequence(date_lit(first), date_lit(today - _dt.timedelta(days=1)))))

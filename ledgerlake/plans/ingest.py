@@ -7,6 +7,8 @@ ledger; rejected rows go to a quarantine table naming every failed field.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from ledgerlake.operators.ids import assign_ids
 from ledgerlake.operators.inbox import (accepted_rows, fill_inbox_defaults, parse_inbox,
                                         rejected_rows)
 from ledgerlake.session import new_run_dir
-from ledgerlake.sources.ledger_store import (append_to_ledger, read_ledger_by_day,
-                                             write_ledger_by_day)
-from ledgerlake.sources.schemas import OPERATION_COLUMNS
+from ledgerlake.sources.ingest_log import IngestLog
+from ledgerlake.sources.ledger_store import read_ledger_by_day, write_ledger_by_day
+from ledgerlake.sources.schemas import OPERATION_COLUMNS, OPERATIONS
 from ledgerlake.sources.tables import Ledger, load_tables, read_table
 
 
@@ -34,22 +36,44 @@ def assign_operation_ids(inbox: DataFrame, after: int) -> DataFrame:
         "id_operation", "received_at", "dt", "id_user", "id_type_oper", "move", "amount_oper")
 
 
+def ingest_batch(inbox: DataFrame, ledger: Ledger, ledger_path: str, work_path: str,
+                 quarantine_path: str, name: str, above: int = 0) -> DataFrame:
+    """Ingest ``inbox`` once under ``name`` and return its accepted rows as stored.
+
+    New ids lie above ``above`` and above every id given by earlier ingests.  Repeating a name adds
+    nothing, or only the rows that an interrupted attempt did not append.
+    """
+    spark = inbox.sparkSession
+    log, accepted_path = IngestLog(spark, ledger_path), f"{work_path}/accepted/{name}"
+    found = log.find(name)
+    if found is None:
+        parsed_path = f"{work_path}/parsed/{name}"
+        parse_inbox(inbox, ledger.users, ledger.dimensions().type_opers).write.mode("overwrite").parquet(parsed_path)
+        parsed = spark.read.parquet(parsed_path)
+        rejected_rows(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/ingest={name}")
+        order = [F.col(c).asc_nulls_first() for c in ("received_at", "dt", "id_user",
+                                                      "id_type_oper", "move", "amount_oper")]
+        after = max(above, log.last_id())
+        assign_ids(accepted_rows(parsed), order, after).select(*OPERATION_COLUMNS).write.mode(
+            "overwrite").parquet(accepted_path)
+        found = (after, after + spark.read.schema(OPERATIONS).parquet(accepted_path).count(), False)
+    after, last, finished = found
+    if not finished:
+        log.append(name, spark.read.schema(OPERATIONS).parquet(accepted_path), after, last)
+    stored = read_ledger_by_day(spark, ledger_path)
+    return stored.where(F.col("id_operation").between(after + 1, last)).select(*OPERATION_COLUMNS)
+
+
 def ingest_operations(inbox: DataFrame, ledger: Ledger, ledger_path: str,
                       quarantine_path: str) -> DataFrame:
     """Validate ``inbox``, append accepted rows to the ledger at ``ledger_path`` and
-    quarantine the rest at ``quarantine_path``; returns the accepted rows as stored."""
+    quarantine the rest at ``quarantine_path``; returns this run's accepted rows as stored.
+
+    New ids follow the highest id that the stored ledger holds.
+    """
     spark = inbox.sparkSession
-    after = max_operation_id(ledger.operations)
-    staged_path = new_run_dir(spark, "inbox-parsed") + "/rows"
-    parse_inbox(inbox, ledger.users, ledger.type_opers).write.parquet(staged_path)
-    parsed = spark.read.parquet(staged_path)
-    rejected_rows(parsed).write.mode("append").parquet(quarantine_path)
-    order = [F.col(c).asc_nulls_first() for c in ("received_at", "dt", "id_user",
-                                                  "id_type_oper", "move", "amount_oper")]
-    accepted = assign_ids(accepted_rows(parsed), order, after)
-    append_to_ledger(accepted.select(*OPERATION_COLUMNS), ledger_path)
-    stored = read_ledger_by_day(spark, ledger_path)
-    return stored.where(F.col("id_operation") > F.lit(after)).select(*OPERATION_COLUMNS)
+    return ingest_batch(inbox, ledger, ledger_path, new_run_dir(spark, "ingest-work"), quarantine_path,
+                        f"run-{uuid.uuid4().hex[:12]}", max_operation_id(read_ledger_by_day(spark, ledger_path)))
 
 
 def ingest_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +93,7 @@ def inbox_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_ledger_by_day(ledger.operations, f"{root}/ledger")
     ingest_operations(read_table(spark, tables_dir, "operation_inbox"), ledger,
                       f"{root}/ledger", f"{root}/quarantine").count()
-    return spark.read.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").drop("ingest")
 
 
 def fill_inbox_defaults_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.dedup import deduplicate_operations
+from ledgerlake.operators.filters import filter_period
 from ledgerlake.operators.quality import (audit_duplicate_keys, audit_foreign_keys,
-                                          dimension_name_collisions, validate_dimensions,
-                                          validate_log_json, validate_operations)
+                                          dimension_name_collisions, split_valid_operations,
+                                          validate_dimensions, validate_log_json)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START
 from ledgerlake.plans.reports import turnover_report
 from ledgerlake.session import new_run_dir
@@ -17,7 +18,12 @@ from ledgerlake.sources.tables import Ledger, load_tables, read_table, spread
 
 
 def validate_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_operations(read_table(spark, tables_dir, "operations"))
+    """Write valid and offending ledger rows apart, and name what the offending ones break."""
+    root = new_run_dir(spark, "validated")
+    valid, offending = split_valid_operations(read_table(spark, tables_dir, "operations"))
+    valid.write.parquet(f"{root}/valid")
+    offending.write.parquet(f"{root}/quarantine")
+    return spark.read.schema(offending.schema).parquet(f"{root}/quarantine").select("id_operation", "violations")
 
 
 def validate_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,9 +55,10 @@ def deduplicate_operations_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def turnover_report_deduplicated(ledger: Ledger, start, end) -> DataFrame:
     """The turnover report over the ledger after exact replays are removed and
-    conflicting ids are set aside.  Deduplication runs over the whole ledger, because a
-    copy outside the period can conflict with one inside it."""
-    clean, _ = deduplicate_operations(ledger.operations)
+    conflicting ids are set aside.  All copies of an id count, also those outside the
+    period, but only ids with a row inside it are compared."""
+    inside = filter_period(ledger.operations, start, end).select("id_operation").distinct()
+    clean, _ = deduplicate_operations(ledger.operations.join(inside, "id_operation", "left_semi"))
     return turnover_report(ledger.with_operations(clean), start, end)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import as_date, midnight, ts_lit, whole_day_bounds
 from ledgerlake.operators.enrich import attach_accounts, enrich_summary
-from ledgerlake.operators.filters import filter_days, filter_edges, filter_pending_days
+from ledgerlake.operators.filters import days_predicate, filter_days, filter_edges, filter_pending_days
 from ledgerlake.operators.measures import (daily_totals, merge_partials, totals_by,
                                            union_raw_and_summary)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY
@@ -39,13 +39,14 @@ def new_summary(spark: SparkSession, label: str = "summary") -> DailySummary:
 
 def resume_point(summary: DataFrame, operations: DataFrame) -> DataFrame:
     """One row ``resume_day``: the day after the latest summarised day, else the ledger's
-    first day; no row when both are empty.  Computed in one aggregation pass."""
-    candidates = (summary.select(F.date_add("report_date", 1).alias("d"), F.lit(0).alias("src"))
-                  .unionByName(operations.select(F.to_date("dt").alias("d"), F.lit(1).alias("src"))))
-    return (candidates.agg(F.coalesce(F.max(F.when(F.col("src") == 0, F.col("d"))),
-                                      F.min(F.when(F.col("src") == 1, F.col("d"))))
-                           .alias("resume_day"))
-            .where(F.col("resume_day").isNotNull()))
+    first day; no row when both are empty.  The ledger is read only when the summary is empty.
+
+    After an interrupted write the newest stored day may lie beyond the last day that a run
+    finished; ``consolidate_daily`` goes by that progress mark and writes such days again."""
+    next_day = summary.agg(F.date_add(F.max("report_date"), 1).alias("resume_day"))
+    if next_day.first()[0] is None:
+        next_day = operations.agg(F.min(F.to_date("dt")).alias("resume_day"))
+    return next_day.where(F.col("resume_day").isNotNull())
 
 
 # --------------------------------------------------------------------------- consolidation
@@ -140,14 +141,18 @@ def turnover_report_hybrid(ledger: Ledger, summary: DailySummary, start, end,
     ``lo <= day < hi`` come from it, where ``lo`` is ``start`` rounded up to a
     day and ``hi`` the earliest of ``end`` rounded down, ``today`` and the day
     after the last summarised day; every other row with ``start <= dt <= end``
-    is read raw.  Each operation counts exactly once, so the result equals
-    ``turnover_report`` for the same range.
+    is read raw, and so are whole days that the summary does not hold.  Each
+    operation counts exactly once, so the result equals ``turnover_report``
+    for the same range.
     """
     consolidate_daily(ledger, summary, today)
     lo, hi = whole_day_bounds(start, end)
     mark = summary.summarised_through()
     hi = min(hi, as_date(today), mark + _dt.timedelta(days=1) if mark else lo)
     raw = filter_edges(ledger.operations, start, end, lo, hi)
+    absent = {lo + _dt.timedelta(days=i) for i in range((hi - lo).days)} - set(summary.stored_days())
+    if absent:
+        raw = raw.unionByName(filter_days(ledger.operations, absent))
     names = ["name_country", "name_oper"]
     detail = totals_by(ledger, raw, names)
     if lo < hi:
@@ -192,10 +197,8 @@ def summary_drift(ledger: Ledger, stored: DataFrame) -> DataFrame:
     value), ``missing_in_summary`` (only fresh) or ``not_in_ledger`` (only
     stored).
     """
-    dates = stored.select("report_date").distinct()
-    ops = ledger.operations.withColumn("report_date", F.to_date("dt")).join(
-        dates, "report_date", "left_semi").drop("report_date")
-    fresh = daily_totals(ledger, ops)
+    days = [row[0] for row in stored.select("report_date").distinct().collect()]  # calendar days
+    fresh = daily_totals(ledger, filter_days(ledger.operations, days))
     s = stored.select(*KEY, *[F.col(m).alias("s_" + m) for m in MEASURES], F.lit(True).alias("s_"))
     f = fresh.select(*KEY, *[F.col(m).alias("f_" + m) for m in MEASURES], F.lit(True).alias("f_"))
     both = s.join(f, KEY, "full_outer")
@@ -214,16 +217,15 @@ def summary_drift(ledger: Ledger, stored: DataFrame) -> DataFrame:
 def summary_gap_days(ledger: Ledger, stored: DataFrame) -> DataFrame:
     """Dates before the latest stored day that the summary lacks although joinable
     operations exist on them, with the number of such operations."""
-    last = stored.agg(F.max("report_date")).first()[0]
+    have = sorted(row[0] for row in stored.select("report_date").distinct().collect())  # calendar days
+    last = have[-1] if have else None
     if last is None:
         return ledger.operations.sparkSession.createDataFrame(
             [], "report_date date, joinable_operations bigint")
-    per_day = (ledger.operations.where(F.col("dt").isNotNull() & (F.col("dt") < ts_lit(midnight(last))))
+    before_last = F.col("dt").isNotNull() & (F.col("dt") < ts_lit(midnight(last)))
+    per_day = (ledger.operations.where(before_last & ~days_predicate(ledger.operations, have))
                .groupBy(F.to_date("dt").alias("report_date"), "id_user", "id_type_oper")
                .agg(F.count(F.lit(1)).alias("n")))
     joinable = (attach_accounts(per_day, ledger)
                 .groupBy("report_date").agg(F.sum("n").cast("bigint").alias("joinable_operations")))
-    have = stored.select("report_date").distinct()
-    return (joinable.where(F.col("report_date") < F.lit(last))
-            .join(have, "report_date", "left_anti")
-            .select("report_date", "joinable_operations"))
+    return joinable.select("report_date", "joinable_operations")

@@ -29,7 +29,7 @@ STORED_COLUMNS = COLUMNS[1:] + ["report_date"]
 
 
 class DailySummary:
-    """Handle on a stored daily summary table and its progress table."""
+    """Handle on a stored daily summary table, which also keeps its own progress mark."""
 
     def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
@@ -38,7 +38,7 @@ class DailySummary:
     # ------------------------------------------------------------------ lifecycle
     @classmethod
     def create(cls, spark: SparkSession, table: str) -> "DailySummary":
-        """Create the summary and its progress table if they do not exist."""
+        """Create the summary table if it does not exist."""
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                          for f in DAILY_SUMMARY.fields if f.name != "report_date")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, report_date date) "

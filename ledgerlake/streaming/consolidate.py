@@ -1,73 +1,90 @@
-"""Continuous daily consolidation.
+"""Continuous daily consolidation into the daily summary table.
 
-Operations are read as a stream, joined to the static dimensions and summed
-per one-day tumbling window, country id and type id.  The watermark trails
-the latest ``dt`` seen by the lateness ``L``; a day is emitted once, in
-append mode, when the watermark passes its end.  The file sink and the
-checkpoint make the output exactly-once across restarts.
+Each micro-batch sums its operations per day, user, type and direction and keeps these
+partial sums, so a busy account is a few rows before anything is joined.  A day closes
+once the latest ``dt`` seen, minus the lateness, has reached its end.  Days that close, and
+closed days that late rows fall on, are valued from all their partial sums and written
+whole into the summary.  Everything a micro-batch writes replaces what an earlier attempt
+at the same micro-batch wrote, so restarts lose and repeat nothing.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
-from ledgerlake.functions.money import apply_fraction, base_amount, fee_rate, keep_rate
-from ledgerlake.functions.periods import epoch_seconds
-from ledgerlake.operators.enrich import attach_accounts
-from ledgerlake.operators.measures import sum_measures
+from ledgerlake.functions.periods import ts_lit
+from ledgerlake.operators.measures import ledger_partials, sum_measures, value_partials
+from ledgerlake.plans.summary import new_summary
 from ledgerlake.session import new_run_dir
-from ledgerlake.sources.schemas import DAILY_SUMMARY, OPERATIONS
-from ledgerlake.sources.summary_store import COLUMNS
+from ledgerlake.sources.schemas import OPERATIONS
+from ledgerlake.sources.summary_store import KEY, DailySummary
 from ledgerlake.sources.tables import Ledger, load_tables
 from ledgerlake.streaming.sources import parquet_stream
 
+PARTIALS = ("batch bigint, report_date date, id_user bigint, id_type_oper int, move tinyint, "
+            "amount decimal(29,5), rows bigint")
+SEEN = "batch bigint, latest timestamp_ntz"
 
-def event_time(dt: str = "dt") -> F.Column:
-    """The naive ``dt`` as an instant read as UTC (watermarks need a zoned timestamp)."""
-    return F.timestamp_seconds(epoch_seconds(F.col(dt)))
-
-
-def daily_totals_stream(ops_stream: DataFrame, ledger: Ledger, lateness: str = "1 hour") -> DataFrame:
-    """Streaming daily summary rows, emitted per day once the watermark has passed it."""
-    ops = ops_stream.where(F.col("dt").isNotNull())
-    valued = attach_accounts(ops, ledger).withColumns({
-        "event_time": event_time(),
-        "report_date": F.to_date("dt"),
-    })
-    gross = base_amount("amount_oper", "base_rate")
-    valued = valued.withColumns({
-        "gross": gross,
-        "commission": apply_fraction(gross, fee_rate()),
-        "net": apply_fraction(gross, keep_rate()),
-    })
-    windowed = valued.withWatermark("event_time", lateness)
-    keys = [F.window("event_time", "1 day").alias("day_window"), "report_date", "id_country",
-            "id_type_oper"]
-    return sum_measures(windowed, keys).select(*COLUMNS)
-
-
-def consolidate_stream(ops_stream: DataFrame, ledger: Ledger, summary_path: str,
-                       checkpoint: str, lateness: str = "1 hour",
-                       available_now: bool = True) -> StreamingQuery:
-    """Start appending closed days to the summary at ``summary_path`` (stored by day)."""
-    writer = (daily_totals_stream(ops_stream, ledger, lateness).writeStream
-              .outputMode("append").format("parquet").partitionBy("report_date")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(summary_path)
 
+class ConsolidateBatches:
+    """``foreachBatch`` handler that keeps ``summary`` current from operations."""
+
+    def __init__(self, ledger: Ledger, summary: DailySummary, work_path: str, lateness: _dt.timedelta):
+        self.ledger, self.summary, self.work_path, self.lateness = ledger, summary, work_path, lateness
+
+    def _latest_before(self, spark: SparkSession, batch_id: int) -> _dt.datetime | None:
+        try:
+            seen = spark.read.schema(SEEN).parquet(f"{self.work_path}/seen")
+        except AnalysisException:
+            return None
+        return seen.where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
 
-def read_stream_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    """The committed rows of a streamed summary (the sink's log lists committed files)."""
-    return spark.read.schema(DAILY_SUMMARY).parquet(summary_path).select(*COLUMNS)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        dated = batch.where(F.col("dt").isNotNull())
+        (ledger_partials(dated, [F.to_date("dt").alias("report_date")])
+         .write.mode("overwrite").partitionBy("report_date").parquet(f"{self.work_path}/partials/batch={batch_id}"))
+        before = self._latest_before(spark, batch_id)
+        (dated.agg(F.greatest(F.max("dt"), ts_lit(before) if before else F.max("dt")).alias("latest"))
+         .write.mode("overwrite").parquet(f"{self.work_path}/seen/batch={batch_id}"))
+        latest = spark.read.schema(SEEN).parquet(f"{self.work_path}/seen").where(
+            F.col("batch") == batch_id).first()["latest"]
+        if latest is None:
+            return
+        still_open = (latest - self.lateness).date()
+        was_open = (before - self.lateness).date() if before else still_open
+
+        partials = (spark.read.schema(PARTIALS).parquet(f"{self.work_path}/partials")
+                    .where((F.col("batch") <= batch_id) & (F.col("report_date") < F.lit(still_open))))
+        days = [row[0] for row in partials.where((F.col("batch") == batch_id) | (F.col("report_date") >= F.lit(was_open)))
+                .select("report_date").distinct().collect()]  # calendar days
+        if days:
+            summed = (partials.where(F.col("report_date").isin(days))
+                      .groupBy("report_date", "id_user", "id_type_oper", "move")
+                      .agg(F.sum("amount").cast("decimal(29,5)").alias("amount"), F.sum("rows").alias("rows")))
+            self.summary.write_days(sum_measures(value_partials(summed, self.ledger), KEY))
+            self.summary.record_progress(still_open - _dt.timedelta(days=1))
+
+
+def consolidate_stream(ops_stream: DataFrame, ledger: Ledger, summary: DailySummary, work_path: str,
+                       lateness: _dt.timedelta = _dt.timedelta(hours=1),
+                       available_now: bool = True) -> StreamingQuery:
+    """Start keeping ``summary`` current; partial sums and the checkpoint live under ``work_path``."""
+    writer = (ops_stream.writeStream.foreachBatch(ConsolidateBatches(ledger, summary, work_path, lateness))
+              .option("checkpointLocation", f"{work_path}/checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def consolidate_stream_job(spark: SparkSession, tables_dir: str, lateness: str = "1 hour") -> DataFrame:
-    """Stream the stored operations through the consolidation until caught up."""
-    ledger = load_tables(spark, tables_dir)
-    root = new_run_dir(spark, "consolidate-stream")
+def consolidate_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored operations through the consolidation until caught up; the stored summary."""
+    summary = new_summary(spark)
     source = parquet_stream(spark, f"{tables_dir.rstrip('/')}/operations.parquet", OPERATIONS)
-    consolidate_stream(source, ledger, f"{root}/summary", f"{root}/checkpoint", lateness).awaitTermination()
-    return read_stream_summary(spark, f"{root}/summary")
+    consolidate_stream(source, load_tables(spark, tables_dir), summary,
+                       new_run_dir(spark, "consolidate-stream")).awaitTermination()
+    return summary.read()

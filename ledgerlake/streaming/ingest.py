@@ -1,11 +1,8 @@
 """Streaming ingest of incoming operations with the batch ingest's acceptance rules.
 
-Each micro-batch is validated, staged, numbered above the highest id handed
-out so far and appended to the day-stored ledger; rejected rows go to the
-quarantine.  A small batch log records every finished micro-batch with the
-last id it used.  Replaying a micro-batch after a failure reproduces the same
-ids from the staged rows, and an append whose ids are already in the ledger
-is skipped, so restarts never duplicate rows.
+Each micro-batch is one named ingest: its rows get ids above every id given before, and a
+micro-batch that comes again after a failure adds only what is missing.  Batch and
+streaming ingests may take turns on one ledger.
 """
 
 from __future__ import annotations
@@ -13,70 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from ledgerlake.operators.ids import assign_ids
-from ledgerlake.operators.inbox import accepted_rows, parse_inbox, rejected_rows
-from ledgerlake.plans.ingest import max_operation_id
+from ledgerlake.plans.ingest import ingest_batch, max_operation_id
 from ledgerlake.session import new_run_dir
-from ledgerlake.sources.ledger_store import (append_to_ledger, read_ledger_by_day,
-                                             write_ledger_by_day)
+from ledgerlake.sources.ledger_store import read_ledger_by_day, write_ledger_by_day
 from ledgerlake.sources.schemas import OPERATION_COLUMNS, OPERATION_INBOX
 from ledgerlake.sources.tables import Ledger, load_tables
 from ledgerlake.streaming.sources import parquet_stream
 
-BATCH_LOG_SCHEMA = "batch_id bigint, last_id bigint"
-ORDER = ["received_at", "dt", "id_user", "id_type_oper", "move", "amount_oper"]
-
 
 class IngestBatches:
-    """``foreachBatch`` handler appending accepted inbox rows to a day-stored ledger."""
+    """``foreachBatch`` handler appending accepted inbox rows to a day-stored ledger.
 
-    def __init__(self, ledger: Ledger, ledger_path: str, work_path: str, first_after: int):
-        self.users = ledger.users
-        self.types = ledger.dimensions().type_opers
-        self.ledger_path = ledger_path
-        self.work_path = work_path
-        self.first_after = int(first_after)
+    ``stream`` names the stream: the same name and micro-batch are the same ingest.
+    """
 
-    def _log(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(BATCH_LOG_SCHEMA).parquet(f"{self.work_path}/batch_log")
-        except AnalysisException:
-            return None
+    def __init__(self, ledger: Ledger, ledger_path: str, work_path: str, stream: str):
+        self.ledger, self.ledger_path, self.work_path, self.stream = ledger, ledger_path, work_path, stream
+        self.above = max_operation_id(read_ledger_by_day(ledger.operations.sparkSession, ledger_path))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = self._log(spark)
-        after = self.first_after
-        if log is not None:
-            done = log.agg(F.max(F.when(F.col("batch_id") == batch_id, 1)).alias("seen"),
-                           F.max("last_id").alias("last")).first()
-            if done["seen"]:
-                return
-            after = max(after, done["last"] or after)
-        staged_path = f"{self.work_path}/staged/batch={batch_id}"
-        parse_inbox(batch, self.users, self.types).write.mode("overwrite").parquet(staged_path)
-        parsed = spark.read.parquet(staged_path)
-        rejected_rows(parsed).write.mode("overwrite").parquet(
-            f"{self.work_path}/quarantine/batch={batch_id}")
-        accepted = assign_ids(accepted_rows(parsed), [F.col(c).asc_nulls_first() for c in ORDER],
-                              after)
-        count = parsed.where(F.size("failed") == 0).count()
-        ids_present = (read_ledger_by_day(spark, self.ledger_path)
-                       .where(F.col("id_operation").between(after + 1, after + max(count, 1)))
-                       .limit(1).count())
-        if count and not ids_present:
-            append_to_ledger(accepted.select(*OPERATION_COLUMNS), self.ledger_path)
-        spark.createDataFrame([(batch_id, after + count)], BATCH_LOG_SCHEMA).write.mode(
-            "append").parquet(f"{self.work_path}/batch_log")
+        ingest_batch(batch, self.ledger, self.ledger_path, self.work_path, f"{self.work_path}/quarantine",
+                     f"{self.stream}-{batch_id}", self.above)
 
 
 def ingest_operations_stream(inbox_stream: DataFrame, ledger: Ledger, ledger_path: str,
-                             work_path: str, checkpoint: str,
+                             work_path: str, checkpoint: str, stream: str = "inbox",
                              available_now: bool = True) -> StreamingQuery:
-    """Start ingesting ``inbox_stream`` into the ledger at ``ledger_path``."""
-    handler = IngestBatches(ledger, ledger_path, work_path, max_operation_id(ledger.operations))
+    """Start ingesting ``inbox_stream`` into the ledger at ``ledger_path``.
+
+    Every checkpoint needs a ``stream`` name of its own on the ledger.
+    """
+    handler = IngestBatches(ledger, ledger_path, work_path, stream)
     writer = inbox_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
