@@ -105,13 +105,15 @@ def train_quality_net(examples: list[tuple[str, int]], steps: int = 700, batch:
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES, seed: int = 6) -> list[tuple[str, int]]:
     """At most about ``per_class`` labelled documents of each quality, none of the held-out quarter."""
-    known = (docs.where(~held_out(F.col("doc_id"))).join(
-        labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id"))
+    known = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
+             .select("doc_id", F.col("quality").cast("int").alias("quality")).distinct())
     counts = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
     share = F.when(F.col("quality") == 1, per_class / counts.get(1, 1)).otherwise(per_class / counts.get(0, 1))
     start = F.floor(uniform(seed + 1, F.col("doc_id"))
                     * F.greatest(F.char_length("text") - PASSAGE_CHARS, F.lit(0))).cast("int") + 1
-    rows = known.where(uniform(seed, F.col("doc_id")) < share).select(
+    # about two times per_class ids, so the texts stay where they are
+    chosen = F.broadcast(known.where(uniform(seed, F.col("doc_id")) < share))
+    rows = docs.join(chosen, "doc_id").select(
         "doc_id", F.coalesce(F.substring("text", start, F.lit(PASSAGE_CHARS)), F.lit("")).alias("text"), "quality")
     return [(row["text"], row["quality"]) for row in sorted(rows.collect())]
 
