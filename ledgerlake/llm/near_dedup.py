@@ -160,7 +160,8 @@ def linked_components(texts: DataFrame, signed: DataFrame, width: int, percent:
             joined = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("joined"))
             grouped = (signed.join(joined, "doc_id", "left")
                        .select("doc_id", "n_shingles", "signature", F.coalesce("joined", "doc_id").alias("group")))
-        found = confirmed_links(texts, signed, forest_candidates(grouped, reach, step, percent), width, percent)
+        found = staged(confirmed_links(texts, signed, forest_candidates(grouped, reach, step, percent), width, percent),
+                       "near-links")
         links = contracted(contracted(found if links is None else found.unionAll(links)))
     return connected_components(links)
 
