@@ -7,18 +7,23 @@ ledger; rejected rows go to a quarantine table naming every failed field.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.periods import as_date
 from ledgerlake.operators.ids import assign_ids
 from ledgerlake.operators.inbox import (accepted_rows, fill_inbox_defaults, parse_inbox,
                                         rejected_rows)
+from ledgerlake.plans.params import DEFAULT_TODAY
+from ledgerlake.plans.summary import consolidate_daily, new_summary, restate_days
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.ingest_log import IngestLog
 from ledgerlake.sources.ledger_store import read_ledger_by_day, write_ledger_by_day
 from ledgerlake.sources.schemas import OPERATION_COLUMNS, OPERATIONS
+from ledgerlake.sources.summary_store import DailySummary
 from ledgerlake.sources.tables import Ledger, load_tables, read_table
 
 
@@ -85,6 +90,33 @@ def ingest_operations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                              f"{root}/ledger", f"{root}/quarantine")
 
 
+def nightly_close(inbox: DataFrame, ledger: Ledger, ledger_path: str, quarantine_path: str,
+                  summary: DailySummary, today=DEFAULT_TODAY) -> DataFrame:
+    """Ingest ``inbox`` and bring ``summary`` up to date, past days with new operations included.
+
+    Returns the summary rows of the days written: those not summarised before, and those before
+    ``today`` that an accepted row falls on.
+    """
+    spark, known = inbox.sparkSession, set(summary.stored_days())
+    accepted = ingest_operations(inbox, ledger, ledger_path, quarantine_path)
+    enlarged = ledger.with_operations(read_ledger_by_day(spark, ledger_path))
+    touched = {row[0] for row in accepted.select(F.to_date("dt")).distinct().collect() if row[0] < as_date(today)}
+    consolidate_daily(enlarged, summary, today)
+    restate_days(enlarged, summary, touched & known)
+    days = touched | (set(summary.stored_days()) - known)
+    return summary.read().where(F.col("report_date").isin(sorted(days)))
+
+
+def nightly_close_job(spark: SparkSession, tables_dir: str, today=DEFAULT_TODAY) -> DataFrame:
+    """Close the day before ``today`` over a ledger and a summary as the night before left them."""
+    ledger, summary = load_tables(spark, tables_dir), new_summary(spark)
+    root = new_run_dir(spark, "nightly")
+    write_ledger_by_day(ledger.operations, f"{root}/ledger")
+    consolidate_daily(ledger, summary, as_date(today) - dt.timedelta(days=1))
+    return nightly_close(read_table(spark, tables_dir, "operation_inbox"), ledger, f"{root}/ledger",
+                         f"{root}/quarantine", summary, today)
+
+
 def inbox_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the inbox into a day-stored copy of the ledger and read back the quarantine:
     every rejected row as received with the names of its failed fields."""

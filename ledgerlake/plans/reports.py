@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import measure_columns
 from ledgerlake.functions.periods import date_lit, to_day
+from ledgerlake.operators.enrich import lookup_operation_type
 from ledgerlake.operators.filters import filter_period, filter_user_period
 from ledgerlake.operators.measures import (label_totals, ledger_partials, measure_names,
                                            rollup_country_type, sum_measures, totals_by,
@@ -119,9 +120,7 @@ def user_report_job(spark: SparkSession, tables_dir: str, user_id: int = DEFAULT
 def type_counts(ledger: Ledger, ops: DataFrame, by=()) -> DataFrame:
     """Operations per type id (and ``by`` keys), joined to the type name; unknown types drop."""
     counts = ops.groupBy(*by, "id_type_oper").agg(F.count(F.lit(1)).alias("operations"))
-    types = ledger.dimensions().type_opers.select(
-        "id_type_oper", F.col("name_oper").alias("operation_type"))
-    return counts.join(types, "id_type_oper")
+    return lookup_operation_type(counts, ledger).drop("comission").withColumnRenamed("name_oper", "operation_type")
 
 
 def popular_operations(ledger: Ledger, start, end) -> DataFrame:

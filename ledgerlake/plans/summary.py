@@ -22,7 +22,7 @@ from ledgerlake.operators.measures import (daily_totals, merge_partials, totals_
                                            union_raw_and_summary)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY
 from ledgerlake.plans.reports import report_from_detail
-from ledgerlake.session import new_run_database
+from ledgerlake.session import new_run_database, pinned
 from ledgerlake.sources.schemas import DAILY_SUMMARY, MEASURES
 from ledgerlake.sources.summary_store import COLUMNS, KEY, DailySummary
 from ledgerlake.sources.tables import Ledger, load_tables
@@ -199,6 +199,11 @@ def summary_drift(ledger: Ledger, stored: DataFrame) -> DataFrame:
     """
     days = [row[0] for row in stored.select("report_date").distinct().collect()]  # calendar days
     fresh = daily_totals(ledger, filter_days(ledger.operations, days))
+    return compared_totals(stored, fresh)
+
+
+def compared_totals(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Keys whose stored and fresh rows differ, with their ``status`` (see :func:`summary_drift`)."""
     s = stored.select(*KEY, *[F.col(m).alias("s_" + m) for m in MEASURES], F.lit(True).alias("s_"))
     f = fresh.select(*KEY, *[F.col(m).alias("f_" + m) for m in MEASURES], F.lit(True).alias("f_"))
     both = s.join(f, KEY, "full_outer")
@@ -214,6 +219,22 @@ def summary_drift(ledger: Ledger, stored: DataFrame) -> DataFrame:
                     F.col("f_turnover").alias("fresh_turnover")))
 
 
+def repair_summary(ledger: Ledger, summary: DailySummary, today=DEFAULT_TODAY) -> DataFrame:
+    """Restate every day before ``today`` whose stored rows differ from the ledger's, and no other.
+
+    One row per restated day with its number of summary rows before and after.
+    """
+    fresh = pinned(daily_totals(ledger, filter_pending_days(ledger.operations, None, today)).select(*COLUMNS))
+    stored = summary.read().where(F.col("report_date") < F.lit(as_date(today)))
+    stale = [row[0] for row in compared_totals(stored, fresh).select("report_date").distinct().collect()]
+    rows = lambda totals, name: (totals.where(F.col("report_date").isin(stale)).groupBy("report_date")
+                                 .agg(F.count(F.lit(1)).alias(name)))
+    report = pinned(rows(stored, "rows_before").join(rows(fresh, "rows_after"), "report_date", "full_outer").na.fill(0))
+    if stale:
+        summary.replace_days(fresh, stale)
+    return report
+
+
 def summary_gap_days(ledger: Ledger, stored: DataFrame) -> DataFrame:
     """Dates before the latest stored day that the summary lacks although joinable
     operations exist on them, with the number of such operations."""

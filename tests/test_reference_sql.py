@@ -3,7 +3,7 @@ on the small scale and on the odd tables (nulls, repeated rows and keys)."""
 
 import pytest
 
-from ledgerlake.plans import (exports, ingest, ledger_rows, quality, reports, retention,
+from ledgerlake.plans import (balances, exports, ingest, ledger_rows, quality, reports, retention,
                               summary)
 from ledgerlake.plans.oracle import oracle_queries
 from ledgerlake.streaming import consolidate as stream_consolidate
@@ -17,6 +17,7 @@ JOBS = {
     "country_type_totals": reports.country_type_totals_job,
     "user_report": reports.user_report_job,
     "user_statements": reports.user_statements_job,
+    "running_balances": balances.running_balances_job,
     "popular_operations": reports.popular_operations_job,
     "popular_operations_by_country": reports.popular_operations_by_country_job,
     "country_daily_turnover": reports.country_daily_turnover_job,
