@@ -129,8 +129,9 @@ def forest_candidates(signed: DataFrame, reach: int, step: int, percent: int) ->
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
-    """Candidate pairs whose full shingle sets share ``percent`` of their union or more.
+def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame, width: int,
+                    percent: int) -> tuple[DataFrame, DataFrame]:
+    """The candidate pairs that were compared, and those whose full shingle sets share ``percent`` of their union or more.
 
     Signatures first drop pairs that fall short by more than five standard deviations of their
     estimate; the sets are then built again for the remaining documents only.
@@ -148,20 +149,24 @@ def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame,
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
             .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"),
                     F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("shared")))
-    return both.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
+    return pairs, both.where(f"100 * shared >= {percent} * (n_a + n_b - shared)").select("a", "b")
 
 
 def linked_components(texts: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every document of ``signed`` that is linked with another."""
-    links = None
+    links, compared = None, []
     for reach, step in PASSES:
         grouped = signed.withColumn("group", F.col("doc_id"))
         if links is not None:  # contracted links show most texts that are joined already
             joined = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("joined"))
             grouped = (signed.join(joined, "doc_id", "left")
                        .select("doc_id", "n_shingles", "signature", F.coalesce("joined", "doc_id").alias("group")))
-        found = staged(confirmed_links(texts, signed, forest_candidates(grouped, reach, step, percent), width, percent),
-                       "near-links")
+        candidates = forest_candidates(grouped, reach, step, percent)
+        for pairs in compared:
+            candidates = candidates.join(pairs, ["a", "b"], "left_anti")
+        pairs, found = confirmed_links(texts, signed, candidates, width, percent)
+        compared.append(pairs)
+        found = staged(found, "near-links")
         links = contracted(contracted(found if links is None else found.unionAll(links)))
     return connected_components(links)
 
