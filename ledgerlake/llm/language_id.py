@@ -2,7 +2,8 @@
 
 The network reads a text in windows from both sides, labels every byte position, and the
 document's probabilities are the mean over all its positions.  It is trained with numpy by
-backpropagation through time on a bounded sample of labelled passages.
+backpropagation through time on a bounded sample of labelled passages.  Among them are generated
+passages without any language, so that the network also tells how much of a text is noise.
 """
 
 from __future__ import annotations
@@ -23,6 +24,13 @@ HIDDEN, WINDOW, TRAIN_WINDOW = 8, 128, 64
 #: Windows that are read side by side; their states stay in the processor's cache.
 SIDE_BY_SIDE = 512
 UNKNOWN = "und"
+#: The network's label for noise.  It is always the last one.
+NOISE = "noise"
+#: A text is noise from this share of its bytes on, or from the share that all but one in a thousand
+#: labelled passages and their first words stay below, if that is higher.
+LEAST_NOISE = 0.5
+#: So many more bytes of language are counted for every text, as a few bytes prove little.
+BENEFIT_BYTES = 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -43,7 +51,7 @@ class LanguageNet:
     def __init__(self, languages: list[str], hidden: int = HIDDEN, seed: int = 0):
         rng = np.random.default_rng(seed)
         draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
-        self.languages, self.hidden = languages, hidden
+        self.languages, self.hidden, self.noise_limit = languages, hidden, LEAST_NOISE
         self.weights = {"byte": draw(2, 256, 3 * hidden, scale=0.3), "state": draw(2, hidden, 3 * hidden, scale=0.3),
                         "out": draw(2, hidden, len(languages), scale=0.3),
                         "bias": np.zeros(len(languages), np.float32)}
@@ -123,9 +131,31 @@ class LanguageNet:
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
 
 
+def noise_passages(count: int = PASSAGES, seed: int = 9) -> list[tuple[str, str]]:
+    """Random characters of several alphabets, as in encoded data, with and without spaces."""
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [letters + letters.upper() + digits + "+/", digits + "abcdef", letters + letters.upper() + digits,
+                 "".join(map(chr, range(33, 127))), letters.upper() + "234567", "".join(map(chr, range(33, 592)))]
+    rng, found = np.random.default_rng(seed), []
+    for i in range(count):
+        text = rng.choice(list(alphabets[i % len(alphabets)]), PASSAGE_CHARS)
+        if i // len(alphabets) % 2:
+            text[rng.random(PASSAGE_CHARS) < 1 / rng.integers(5, 40)] = " "
+        found.append(("".join(text), NOISE))
+    return found
+
+
+def noise_shares(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The share of noise in each text, from its label probabilities and length."""
+    sizes = np.diff(offsets)
+    return found[:, -1] * sizes / (sizes + BENEFIT_BYTES)
+
+
 def train_language_net(passages: list[tuple[str, str]], steps: int = 300, batch: int = 192, seed: int = 0) -> LanguageNet:
     """Fit the network to (text, language) pairs; the same pairs in the same order give the same network."""
-    languages = sorted({language for _, language in passages})
+    languages = [*sorted({language for _, language in passages}), NOISE]
+    clean = [text for text, _ in passages]
+    passages = passages + noise_passages()
     net, rng = LanguageNet(languages, seed=seed), np.random.default_rng(seed)
     data, offsets = joined([text.encode() for text, _ in passages])
     windows, owner = byte_windows(data, offsets, TRAIN_WINDOW, TRAIN_WINDOW)
@@ -136,6 +166,9 @@ def train_language_net(passages: list[tuple[str, str]], steps: int = 300, batch:
         optimiser.rate = 0.01 * (1 - step / steps) + 0.0005
         rows = np.concatenate([rng.choice(of, -(-batch // len(languages))) for of in by_language if len(of)])
         net.train_step(windows[rows], labels[rows], optimiser)
+    heads = [" ".join(text.split()[:words]) for text in clean for words in (2, 5, 15)]
+    data, offsets = joined([text.encode() for text in clean + heads])
+    net.noise_limit = max(LEAST_NOISE, float(np.quantile(noise_shares(net.documents(data, offsets), offsets), 0.999)))
     return net
 
 
@@ -158,20 +191,24 @@ def _labeller(net: LanguageNet) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for batch in batches:
             for at, data, offsets in text_slices(batch.column("text")):
                 found = net.documents(data, offsets)
+                noise = noise_shares(found, offsets) > net.noise_limit
+                found = found[:, :-1] / np.maximum(found[:, :-1].sum(axis=1, keepdims=True), 1e-9)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(found)), batch.column("letters").slice(at, len(found)),
-                     pa.array([net.languages[i] for i in found.argmax(axis=1)]), pa.array(found.max(axis=1))],
-                    ["doc_id", "letters", "lang", "score"])
+                     pa.array([net.languages[i] for i in found.argmax(axis=1)]), pa.array(found.max(axis=1)),
+                     pa.array(noise)], ["doc_id", "letters", "lang", "score", "noise"])
 
     return run
 
 
 def identify_languages(docs: DataFrame, net: LanguageNet | None = None, id_col: str = "doc_id",
                        text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang_pred`` and ``score``, its mean probability over the text.
+    """One row per input row: ``doc_id``, ``lang_pred``, ``score``, its mean probability over the text, and ``noise``.
+
+    ``noise`` tells that the network finds no language in the text; ``lang_pred`` is then the nearest one.
 
     Without ``net`` one is trained on ``lang_col`` of the documents outside the held-out quarter.
-    Null texts and texts without a letter are ``und`` with score 0, as is everything when no
+    Null texts and texts without a letter are ``und`` with score 0 and noise, as is everything when no
     labelled text exists.  Predictions use the text alone, so repeated texts agree.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -180,21 +217,24 @@ def identify_languages(docs: DataFrame, net: LanguageNet | None = None, id_col:
         net = train_language_net(passages) if passages else None
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
     if net is None:
-        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                            F.lit(True).alias("noise"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     found = texts.select("doc_id", "text", letters).mapInArrow(
-        _labeller(net), f"doc_id {kind}, letters boolean, lang string, score double")
+        _labeller(net), f"doc_id {kind}, letters boolean, lang string, score double, noise boolean")
     return found.select("doc_id", F.when(F.col("letters"), F.col("lang")).otherwise(UNKNOWN).alias("lang_pred"),
-                        F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))
+                        F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"),
+                        (~F.col("letters") | F.col("noise")).alias("noise"))
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.0, id_col: str = "doc_id") -> DataFrame:
     """The documents in a recognised language, with their own columns.
 
-    Texts without a letter go, and with ``least_score`` also those whose language is less sure.
+    Texts without a letter go, and those that the network finds to be noise, such as encoded data;
+    with ``least_score`` also those whose language is less sure.
     """
     found = identify_languages(docs, id_col=id_col)
-    rejected = staged(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select("doc_id"),
+    rejected = staged(found.where(F.col("noise") | (F.col("score") < least_score)).select("doc_id"),
                       "language-rejects")
     return without(docs, rejected, id_col)
 

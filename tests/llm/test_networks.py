@@ -1,9 +1,12 @@
 """The byte-level networks: gradients, held-out accuracy and odd rows."""
 
+import base64
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.language_id import LanguageNet, identify_languages
+from ledgerlake.llm.language_id import LanguageNet, identify_languages, keep_identified
 from ledgerlake.llm.learning import byte_windows, held_out, joined
 from ledgerlake.llm.quality_net import QualityNet, score_quality
 
@@ -61,6 +64,18 @@ def test_languages_of_held_out_documents(stored):
     assert right > 0.97
 
 
+def test_noise_goes_and_every_labelled_document_stays(stored):
+    """The noise is made up: encoded random bytes and random letters."""
+    documents, _ = stored
+    rng = random.Random(3)
+    noise = [base64.b64encode(rng.randbytes(300)).decode(), rng.randbytes(200).hex(),
+             " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=9)) for _ in range(40))]
+    rows = documents.sparkSession.createDataFrame([(-1 - i, text) for i, text in enumerate(noise)], "doc_id long, text string")
+    left = keep_identified(documents.unionByName(rows, allowMissingColumns=True))
+    assert left.where("doc_id < 0").count() == 0
+    assert left.count() == documents.count()
+
+
 def test_quality_of_held_out_documents(stored):
     documents, labels = stored
     found = score_quality(documents, labels).join(labels, "doc_id").where(held_out(F.col("doc_id")))
