@@ -7,6 +7,10 @@ deep prefix, elsewhere a short one, so the depth adapts by itself and no bucket
 Neighbours are candidates; a link is confirmed on the full shingle sets.  A first pass looks at
 the next neighbour only, which joins most copies; later ones look further in other trees, but only
 at pairs that are still apart, so a group of any size costs a few comparisons for each of its texts.
+
+A text in a crowd may be linked with a few members only and meet none of them in any tree.  So an
+exact search ends the job: it finds every pair of texts of different groups that share one of their
+rarest shingles, as any two linked texts must.
 """
 
 from __future__ import annotations
@@ -26,11 +30,16 @@ from ledgerlake.sources.tables import checked_broadcast
 
 TREES = 28
 DEPTH = 5
+#: Min-hashes in a key.  Long keys put the most similar texts of a crowd side by side.
+KEY_DEPTH = 16
 #: Neighbours share at least this many min-hashes.
 LEAST_DEPTH = 4
 #: For each pass, how many places ahead each text looks, and the step between the min-hashes that
 #: form a key: other steps make other trees from the same signature.
 PASSES = ((1, 1), (4, 11), (4, 31))
+#: The exact search takes shingles that are frequent in about ``SAMPLE_TEXTS`` texts last.  The order
+#: changes its work, never its result.
+SAMPLE_TEXTS, FREQUENT, MOST_FREQUENT = 10_000, 4, 100_000
 
 
 def _signatures(width: int, trees: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -117,7 +126,7 @@ def forest_candidates(signed: DataFrame, reach: int, step: int, percent: int) ->
     order = ["tree", "key", "shuffled", "doc_id"]
     shuffled = F.hash("tree", "doc_id")  # equal keys meet other neighbours in every tree
     min_hash = lambda i: F.substring("signature", 2 * (i % (TREES * DEPTH)) + 1, 2)
-    keys = F.array(*[F.concat(*[min_hash(t * DEPTH + i * step) for i in range(DEPTH)]) for t in range(TREES)])
+    keys = F.array(*[F.concat(*[min_hash(t * DEPTH + i * step) for i in range(KEY_DEPTH)]) for t in range(TREES)])
     rows = signed.select("doc_id", "group", F.col("n_shingles").alias("size"), F.posexplode(keys).alias("tree", "key")).withColumn("shuffled", shuffled)
     found = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                    .mapInPandas(_neighbours(reach, percent), schema), "near-forest")
@@ -129,15 +138,69 @@ def forest_candidates(signed: DataFrame, reach: int, step: int, percent: int) ->
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _rarest(width: int, percent: int, frequent: np.ndarray,
+            counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's rarest shingles, rarest first: as many as it takes to share one with every linked text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, sets in shingle_sets(batch.column(1), width):
+                sizes = np.array([len(s) for s in sets], np.int64)
+                members, owner = np.concatenate(sets).view(np.int64), np.repeat(np.arange(len(sets)), sizes)
+                level = np.zeros(len(members), np.int64)
+                if len(frequent):
+                    place = np.minimum(np.searchsorted(frequent, members), len(frequent) - 1)
+                    level = np.where(frequent[place] == members, counts[place], 0)
+                order = np.lexsort((members, level, owner))
+                wanted = np.where(sizes > 0, sizes + -percent * sizes // 100 + 1, 0)
+                first = np.arange(len(members)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(wanted, sizes)
+                rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()),
+                                                  pa.array(members[order][first]))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(sets)), pa.array(sizes), rarest],
+                                                 ["doc_id", "n_shingles", "rarest"])
+
+    return run
+
+
+def pairs_apart(texts: DataFrame, grouped: DataFrame, width: int, percent: int, seed: int = 6) -> DataFrame:
+    """Every pair ``a`` < ``b`` of texts of different groups that can share ``percent`` of their shingles' union.
+
+    ``grouped`` has ``doc_id``, ``n_shingles`` and ``group``.  With all shingles in one fixed order, the
+    first one that two linked texts share lies near the start of both, so only the starts are
+    joined.  Shingles found in one group only are left out first, and in the others the texts of the
+    largest group are compared with those outside it, never with each other.
+    """
+    share = min(1.0, SAMPLE_TEXTS / max(1, grouped.count()))
+    seen = (texts.sample(share, seed).mapInArrow(_sets(width), "doc_id long, shingles array<long>")
+            .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+            .orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).collect())
+    seen = np.array(sorted(map(tuple, seen)), np.int64).reshape(-1, 2)
+    starts = staged(texts.mapInArrow(_rarest(width, percent, seen[:, 0].copy(), seen[:, 1].copy()),
+                                     "doc_id long, n_shingles long, rarest array<long>")
+                    .join(grouped.select("doc_id", "n_shingles", "group"), ["doc_id", "n_shingles"]), "near-rarest")
+    rows = starts.select("doc_id", F.col("n_shingles").alias("size"), "group", F.posexplode("rarest").alias("at", "shingle"))
+    mixed_shingles = (rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                      .where("low < high").select("shingle"))
+    rows = staged(rows.join(mixed_shingles, "shingle"), "near-shared")
+    largest = (rows.groupBy("shingle", "group").count().groupBy("shingle")
+               .agg(F.max_by("group", F.struct("count", "group")).alias("largest")))
+    [outside] = checked_broadcast(staged(rows.join(largest, "shingle").where("group <> largest"), "near-outside"),
+                                  max_rows=BROADCAST_IDS)
+    return (rows.alias("y").join(outside.alias("x"), F.expr(f"""
+                x.shingle = y.shingle AND x.group <> y.group AND (y.group = x.largest OR x.doc_id < y.doc_id)
+                AND 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
+                AND {100 + percent} * least(x.size - x.at, y.size - y.at) >= {percent} * (x.size + y.size)"""))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame, width: int,
-                    percent: int) -> tuple[DataFrame, DataFrame]:
+                    percent: int, deviations: int = 5) -> tuple[DataFrame, DataFrame]:
     """The candidate pairs that were compared, and those whose full shingle sets share ``percent`` of their union or more.
 
-    Signatures first drop pairs that fall short by more than five standard deviations of their
+    Signatures first drop pairs that fall short by more than ``deviations`` standard deviations of their
     estimate; the sets are then built again for the remaining documents only.
     """
     share = percent / 100
-    least = share - 5 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
+    least = share - deviations * (share * (1 - share) / (TREES * DEPTH)) ** 0.5
     side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"))
     pairs = staged(candidates.join(side("a"), "a").join(side("b"), "b").mapInPandas(_alike(least), "a long, b long"),
                    "near-pairs")
@@ -168,7 +231,15 @@ def linked_components(texts: DataFrame, signed: DataFrame, width: int, percent:
         compared.append(pairs)
         found = staged(found, "near-links")
         links = contracted(contracted(found if links is None else found.unionAll(links)))
-    return connected_components(links)
+    components = staged(connected_components(links), "near-components")
+    grouped = (signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")))
+    # At eight deviations a linked pair fails the signature test less than once in a billion.
+    found = staged(confirmed_links(texts, signed, pairs_apart(texts, grouped, width, percent), width, percent,
+                                   deviations=8)[1], "near-links")
+    if found.isEmpty():
+        return components
+    return connected_components(found.unionAll(components.select("node", "component")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,

@@ -2,9 +2,11 @@
 
 import hashlib
 import itertools
+import random
 import re
 from collections import defaultdict
 
+from ledgerlake.llm import near_dedup
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from ledgerlake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -60,6 +62,23 @@ def test_near_duplicates_equal_brute_force(corpus, texts):
     assert left.columns == corpus.columns and left.count() == len(set(lowest.values()))
 
 
+def test_texts_linked_with_few_of_a_crowd_are_found(spark, monkeypatch):
+    """Variants of one made-up text, many of them only just similar enough to a few others."""
+    monkeypatch.setattr(near_dedup, "PASSES", ((1, 1),))
+    rng, texts = random.Random(8), {}
+    for i in range(500):
+        words = [f"w{n}" for n in range(120)]
+        for at in rng.sample(range(120), rng.randint(1, 6)):
+            words[at] = f"x{rng.randint(0, 3)}"
+        texts[i] = " ".join(words)
+    sets = {i: word_runs(text, 4) for i, text in texts.items()}
+    lowest = smallest_reachable(sets, [(a, b) for a, b in itertools.combinations(sets, 2)
+                                       if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    assert len(set(lowest.values())) > 1
+    got = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == lowest
+
+
 def test_empty_tables(corpus):
     none = corpus.limit(0)
     assert drop_exact_duplicates(none).count() == 0 and drop_near_duplicates(none).count() == 0
