@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.ids import assign_ids
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.tables import checked_broadcast
 
@@ -59,8 +60,16 @@ def without(docs: DataFrame, doc_ids: DataFrame, id_col: str) -> DataFrame:
     return docs.join(ids, docs[id_col] == ids["_id"], "left_anti")
 
 
-def one_row_each(docs: DataFrame, id_col: str) -> DataFrame:
-    """One row of every id.  Whole rows are shuffled only if some id repeats at all."""
-    if docs.groupBy(id_col).count().where("count > 1").isEmpty():
-        return docs
-    return docs.dropDuplicates([id_col])
+def with_row_key(docs: DataFrame, id_col: str, text_col: str, repeats: bool = False) -> tuple[DataFrame, str]:
+    """The documents and the name of a column that tells all their rows apart.
+
+    That is the id itself unless it is null or repeated somewhere.  Only then are the rows
+    shuffled and numbered in the order of id and text, null ids last; rows that agree in both
+    become one, unless ``repeats`` keeps them.
+    """
+    if docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs, id_col
+    rows = docs.withColumn("_digest", F.sha2(text_col, 256))
+    rows = rows if repeats else rows.dropDuplicates([id_col, "_digest"])
+    order = [F.col(id_col).asc_nulls_last(), F.col("_digest").asc_nulls_first()]
+    return staged(assign_ids(rows, order, 0, "_row").drop("_digest"), "row-keys"), "_row"

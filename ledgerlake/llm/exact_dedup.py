@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import WHITE_SPACE, one_row_each, read_documents, staged, without
+from ledgerlake.llm.common import WHITE_SPACE, read_documents, staged, with_row_key, without
 
 #: Most digests that are broadcast, and counters the sketch keeps to find them.
 FREQUENT_DIGESTS = 1000
@@ -67,8 +67,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that survive exact deduplication, one row each, with their own columns."""
-    groups = staged(duplicate_groups(docs, id_col, text_col), "exact-groups")
-    return one_row_each(without(docs, groups.where("NOT kept").select("doc_id"), id_col), id_col)
+    rows, key = with_row_key(docs, id_col, text_col)
+    groups = staged(duplicate_groups(rows, key, text_col), "exact-groups")
+    return without(rows, groups.where("NOT kept").select("doc_id"), key).select(*docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

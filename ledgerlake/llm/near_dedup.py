@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import BROADCAST_IDS, one_row_each, read_documents, staged, without
+from ledgerlake.llm.common import BROADCAST_IDS, read_documents, staged, with_row_key, without
 from ledgerlake.llm.components import connected_components, contracted
 from ledgerlake.llm.shingles import mixed, shingle_sets
 from ledgerlake.sources.tables import checked_broadcast
@@ -267,10 +267,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One document of each group of near-duplicates, with its own columns."""
-    groups = staged(near_duplicate_groups(docs, id_col, **options), "near-groups")
-    return one_row_each(without(docs, groups.where("NOT kept").select("doc_id"), id_col), id_col)
+    rows, key = with_row_key(docs, id_col, text_col)
+    groups = staged(near_duplicate_groups(rows, key, text_col, **options), "near-groups")
+    return without(rows, groups.where("NOT kept").select("doc_id"), key).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 from ledgerlake.llm import near_dedup
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
+from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 
 
@@ -49,6 +50,17 @@ def test_repeated_rows_leave_one(corpus):
     assert drop_exact_duplicates(corpus.unionAll(corpus)).count() == drop_exact_duplicates(corpus).count()
 
 
+def test_null_and_repeated_ids_lose_no_text(spark):
+    rows = [(None, "one two three"), (None, "four five six"), (None, "four five six"), (7, "seven eight"), (7, "nine ten"),
+            (8, "eleven")]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    want = sorted(set(rows), key=str)
+    for drop in (drop_exact_duplicates, drop_near_duplicates):
+        left = drop(docs)
+        assert left.columns == docs.columns and sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == want
+    assert sorted(((r.doc_id, r.text) for r in mix_sources(docs).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_near_duplicates_equal_brute_force(corpus, texts):
     for width in (4, 5):
         sets = {i: word_runs(text, width) for i, text in texts.items()}
