@@ -81,8 +81,9 @@ def scan_unseen(versions: DataFrame, ledger: str, rules: tuple[SecretRule, ...]
     scans = [F.when(F.array_contains("pending", f"{rule.kind}:{rule.version}"), F.struct(
         F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"),
         rule.find(F.col("text"), lowered).alias("spans"))) for rule in rules]
-    # The id leads to one copy of the text; a repeated row can still bring a second one.
-    scanned = (texts.join(pending.withColumnsRenamed({"blob": "wanted"}), "doc_id").where("blob = wanted")
+    # The id, which may be null, leads to one copy of the text; a repeated row can still bring a second one.
+    pending = pending.withColumnsRenamed({"blob": "wanted", "doc_id": "holder"})
+    scanned = (texts.join(pending, F.col("doc_id").eqNullSafe(F.col("holder")) & (F.col("blob") == F.col("wanted")))
                .select("blob", F.array_compact(F.array(*scans)).alias("found")).dropDuplicates(["blob"]))
     scanned.select("blob", F.inline("found")).write.insertInto(ledger)
     return keyed

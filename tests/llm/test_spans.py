@@ -31,6 +31,12 @@ def test_secrets_by_rule(spark):
                    6: [("forge_token", 0, 40), ("hex", 4, 40)]}
 
 
+def test_texts_without_an_id_are_scanned(spark):
+    docs = spark.createDataFrame([(None, "deadbeefdeadbeef"), (None, "AKIAABCDEFGHIJKLMN"), (1, "none")], "doc_id long, text string")
+    got = scan_history(docs, f"{new_run_database(spark, 'test_no_id')}.scanned").collect()
+    assert sorted(s.kind for r in got for s in r.spans) == ["access", "hex"]
+
+
 def test_ledger_scans_only_unseen_pairs(spark):
     ledger = f"{new_run_database(spark, 'test_ledger')}.scanned"
     docs = spark.createDataFrame([(i, "deadbeefdeadbeef" if i % 2 else f"text {i % 4}") for i in range(40)],
