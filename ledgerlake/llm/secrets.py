@@ -52,7 +52,7 @@ RULES = (
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*", hints=("private key-----",)),
     SecretRule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}", hints=("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", hints=("eyj",)),
-    SecretRule("url_password", r"://[^\s/:@]{1,64}:[^\s/:@]{6,64}@", hints=("://",)),
+    SecretRule("url_password", r"://[^\s/:@]++:[^\s/:@]{6,}+@", hints=("://",), version=2),
 )
 LEDGER_COLUMNS = "blob BINARY, kind STRING, version INT, spans ARRAY<STRUCT<start: INT, end: INT>>"
 

@@ -31,6 +31,13 @@ def test_secrets_by_rule(spark):
                    6: [("forge_token", 0, 40), ("hex", 4, 40)]}
 
 
+def test_long_passwords_in_addresses(spark):
+    text = "see https://me:" + "Zx" * 50 + "@host"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = spans(scan_history(docs, f"{new_run_database(spark, 'test_address')}.scanned").collect())
+    assert got == {1: [("url_password", 9, 116)]}
+
+
 def test_texts_without_an_id_are_scanned(spark):
     docs = spark.createDataFrame([(None, "deadbeefdeadbeef"), (None, "AKIAABCDEFGHIJKLMN"), (1, "none")], "doc_id long, text string")
     got = scan_history(docs, f"{new_run_database(spark, 'test_no_id')}.scanned").collect()
