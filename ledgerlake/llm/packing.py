@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     padded_length = parts = None
     for lower, bound in reversed(list(zip([-1, *bounds], bounds, strict=False))):
         rows = int(counts[lower + 1:bound + 1].sum())
-        fits, bound_parts = F.col("length") <= bound, F.lit(1 + rows * bound // (PART_BATCHES * token_budget))
+        fits, bound_parts = F.col("length") <= bound, F.lit(1 + rows * max(1, bound) // (PART_BATCHES * token_budget))
         padded_length = F.when(fits, max(1, bound)).otherwise(padded_length)
         parts = F.when(fits, bound_parts).otherwise(parts)
     order = F.xxhash64(F.lit(seed), "doc_id", "piece")

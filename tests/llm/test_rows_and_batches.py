@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import packing
 from ledgerlake.llm.mixing import mix_sources, plan_mix, source_targets
 from ledgerlake.llm.packing import bucket_bounds, pack_documents
 from ledgerlake.llm.quality_rules import RULES, first_rejection, judge_documents
@@ -90,6 +91,13 @@ def measures(text):
             len(lines) - len(set(lines)), len(inside))
 
 
+def test_many_empty_texts_are_dealt_over_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PART_BATCHES", 1)
+    docs = spark.createDataFrame([(i, "" if i else "a b c d") for i in range(200)], "doc_id long, text string")
+    rows = pack_documents(docs, max_length=8, token_budget=8).where("length = 0").collect()
+    assert len(rows) == 199 and len({r.batch.split("-")[1] for r in rows}) > 1
+
+
 def test_text_measures_equal_brute_force(spark):
     texts = ["a b c d e f g h a b c d e f g h i", "x " * 30, "é#\n é# \n\né#\n|\x0b|", "one two\n" * 5, "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
