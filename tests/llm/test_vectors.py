@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from ledgerlake.llm.cover_tree import BestMatches, CoverTree
 from ledgerlake.llm.eigen import leading_components
+from ledgerlake.llm.vector_search import top_matches
 from ledgerlake.llm.whitening import whiten
 
 VECTORS = "vec_id long, embedding array<float>, deviation string"
@@ -66,3 +68,50 @@ def test_components_of_close_and_repeated_eigenvalues(values):
     assert np.allclose(found, [v for v in sorted(values, reverse=True)[:4] if v > 0], atol=1e-12)
     assert np.allclose(axes @ axes.T, np.eye(len(found)), atol=1e-12)
     assert np.allclose(axes @ spread, found[:, None] * axes, atol=1e-11)
+
+
+def best_by_hand(rows, asked, k, scale):
+    data, queries = whole(rows, scale), {}
+    for i, x in whole(asked, scale):
+        queries[i] = min(queries.get(i, tuple(x)), tuple(x))
+    want = []
+    for q, x in queries.items():
+        scores = sorted((-int(np.dot(x, y)), i) for i, y in data if i is not None and i != q)[:k]
+        want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(scores)]
+    return sorted(want)
+
+
+def test_search_equals_brute_force(spark, odd_vectors):
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((12, 6)) * 20
+    rows = odd_vectors + [(1000 + i, [float(x) for x in centres[i % 12] + rng.standard_normal(6) * 0.1], "x") for i in range(3000)]
+    asked = [r for r in rows if r[0] is not None and r[0] % 10 == 0]
+    vectors = spark.createDataFrame(rows, VECTORS).repartition(3)
+    for k in (1, 10):
+        got = top_matches(vectors, spark.createDataFrame(asked, VECTORS), k=k)
+        assert sorted(map(tuple, got.collect())) == best_by_hand(rows, asked, k, 1024)
+
+
+def test_search_of_few_or_no_vectors(spark):
+    rows = [(1, [1.0, 2.0], None), (2, [3.0], None), (3, None, None), (100, [0.5, -1.0], None)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    got = top_matches(vectors, vectors.where("vec_id = 100")).collect()
+    assert sorted(map(tuple, got)) == best_by_hand(rows, rows[3:], 10, 1024) and len(got) == 2
+    assert top_matches(vectors, vectors.limit(0)).count() == top_matches(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_far_clusters_are_passed_over():
+    """Only the cluster that a query lies in is scored."""
+    rng = np.random.default_rng(2)
+    points = np.round(np.repeat(np.eye(8) * 10_000, 500, axis=0) + rng.standard_normal((4000, 8)) * 10).astype(np.int64)
+    tree = CoverTree.build(np.arange(4000), points)
+    best = BestMatches(CoverTree.build(np.array([1]), points[1:2]), 10)
+    best.search(tree)
+    scored, add = [], best.add
+    best.add = lambda query, ids, scores: (scored.extend(ids), add(query, ids, scores))
+    best.search(CoverTree.build(np.arange(4000, 8000), points[::-1]))
+    assert scored and {7999 - i for i in scored} <= set(range(500))
+    assert sorted(set(tree.ids)) == list(range(4000)) and (np.diff(tree.child) >= 0).all()
+    for n in range(len(tree.first)):
+        members = tree.points[tree.first[n]:tree.last[n]]
+        assert np.linalg.norm(members - tree.centre[n], axis=1).max() <= tree.radius[n]
