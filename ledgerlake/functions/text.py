@@ -98,6 +98,57 @@ def json_document_ok(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: True if t is None else is_one_json_document(t)).astype(bool)
 
 
+def strings_in_array(text: str, name: str) -> list[str]:
+    """The distinct strings in the array under the top-level key ``name`` of a JSON object, decoded.
+
+    Empty when ``text`` is not exactly one well-formed object without repeated keys, or has no such
+    array.  Other elements of the array are passed over.  Half a surrogate pair, which no text can
+    hold, becomes U+FFFD.
+    """
+    try:
+        found = json.loads(text, object_pairs_hook=lambda pairs: dict(_unique_pairs(pairs)),
+                           parse_constant=_no_constants, parse_int=lambda digits: None)
+    except RecursionError:
+        values = _strings_in_deep_object(text, name) if _is_one_deep_document(text) else []
+    except ValueError:
+        return []
+    else:
+        values = found.get(name) if isinstance(found, dict) else None
+        values = [v for v in values if type(v) is str] if isinstance(values, list) else []
+    return list(dict.fromkeys(re.sub("[\ud800-\udfff]", "\ufffd", v) for v in values))
+
+
+def _strings_in_deep_object(text: str, name: str) -> list[str]:
+    """The strings in the array ``name`` of a well-formed object that is nested too deep for the parser."""
+    depth, at, key, inside, found = 0, 0, None, False, []
+    if text.lstrip()[:1] != "{":
+        return found
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        at = token.end()
+        mark, string, _ = token.groups()
+        if string and depth == 1:
+            key = json.loads(string) if text[at:at + 1] == ":" else None
+        elif string and depth == 2 and inside:
+            found.append(json.loads(string))
+        elif mark in ("[", "{"):
+            depth += 1
+            if depth == 2:
+                inside = mark == "[" and key == name
+        elif mark in ("]", "}"):
+            depth -= 1
+    return found
+
+
+def json_strings(name: str):
+    """A column function: :func:`strings_in_array` of ``name`` for every text, in batches; NULL has none."""
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def strings(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [] if t is None else strings_in_array(t, name))
+
+    return strings
+
+
 def normalize_name(name: str) -> str:
     """Unicode NFKC, then full case folding, then trimming of surrounding white space
     (the no-break space included)."""

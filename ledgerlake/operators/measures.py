@@ -37,14 +37,18 @@ def ledger_partials(ops: DataFrame, by: Sequence[str | Column] = ()) -> DataFram
 
 def value_partials(partials: DataFrame, ledger: Ledger, *, country: bool = True,
                    own: bool = False) -> DataFrame:
-    """Join partial sums to their account and type and value them exactly.
+    """Join partial sums to their account and type and value them (see :func:`value_amounts`)."""
+    return value_amounts(attach_accounts(partials, ledger, country=country), own=own)
+
+
+def value_amounts(df: DataFrame, *, own: bool = False) -> DataFrame:
+    """Value sums of ``amount`` exactly at their row's ``base_rate`` and ``comission``.
 
     Adds ``gross`` (decimal(38,10)), ``commission`` and ``net``
     (decimal(38,14)) in the base currency and, with ``own=True``, the same
     three in the account's own currency as ``own_gross``, ``own_commission``
     and ``own_net``.
     """
-    df = attach_accounts(partials, ledger, country=country)
     fee, keep = fee_rate("comission"), keep_rate("comission")
     gross = to_base("amount", "base_rate")
     cols = {"gross": gross,

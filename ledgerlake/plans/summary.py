@@ -10,7 +10,7 @@ the ledger.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from ledgerlake.sources.summary_store import COLUMNS, KEY, DailySummary
 from ledgerlake.sources.tables import Ledger, load_tables
 
 SUMMARY_TABLE = "daily_summary"
+Totals = Callable[[Ledger, DataFrame], DataFrame]
 
 
 def new_summary(spark: SparkSession, label: str = "summary") -> DailySummary:
@@ -51,9 +52,12 @@ def resume_point(summary: DataFrame, operations: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- consolidation
 
-def consolidate_daily(ledger: Ledger, summary: DailySummary, today=DEFAULT_TODAY) -> DataFrame:
+def consolidate_daily(ledger: Ledger, summary: DailySummary, today=DEFAULT_TODAY,
+                      totals: Totals = daily_totals) -> DataFrame:
     """Summarise every closed day after the last summarised one, up to ``today`` exclusive.
 
+    ``totals`` computes the summary's rows of given operations.
+
     The first run takes every day before ``today``; an empty ledger writes
     nothing; a rerun with the same ``today`` adds nothing.  Returns the rows
     this run wrote, read back from the summary.
@@ -64,7 +68,7 @@ def consolidate_daily(ledger: Ledger, summary: DailySummary, today=DEFAULT_TODAY
     if mark is not None and mark >= today - _dt.timedelta(days=1):
         return spark.createDataFrame([], DAILY_SUMMARY)
     pending = filter_pending_days(ledger.operations, mark, today)
-    summary.write_days(daily_totals(ledger, pending))
+    summary.write_days(totals(ledger, pending))
     written_days = [d for d in summary.stored_days() if d < today and (mark is None or d > mark)]
     if written_days:
         summary.record_progress(written_days[-1])
@@ -169,11 +173,11 @@ def turnover_report_hybrid_job(spark: SparkSession, tables_dir: str, start=DEFAU
 
 # --------------------------------------------------------------------------- restatement
 
-def restate_days(ledger: Ledger, summary: DailySummary, days: Iterable) -> DataFrame:
+def restate_days(ledger: Ledger, summary: DailySummary, days: Iterable, totals: Totals = daily_totals) -> DataFrame:
     """Recompute ``days`` from the current ledger and dimensions and make them the summary's
     content for those days; returns the recomputed rows."""
     days = sorted({as_date(d) for d in days})
-    fresh = daily_totals(ledger, filter_days(ledger.operations, days))
+    fresh = totals(ledger, filter_days(ledger.operations, days))
     summary.replace_days(fresh, days)
     return summary.read().where(F.col("report_date").isin(days))
 

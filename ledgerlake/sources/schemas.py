@@ -28,6 +28,13 @@ CURRENCIES = T.StructType([
     T.StructField("base_rate", T.DecimalType(15, 5)),
 ])
 
+CURRENCY_RATES = T.StructType([
+    T.StructField("id_rate", T.LongType()),
+    T.StructField("id_currency", T.IntegerType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("base_rate", T.DecimalType(15, 5)),
+])
+
 COUNTRIES = T.StructType([
     T.StructField("id_country", T.IntegerType()),
     T.StructField("name_country", T.StringType()),
@@ -71,6 +78,7 @@ SCHEMAS = {
     "operations": OPERATIONS,
     "users": USERS,
     "currencies": CURRENCIES,
+    "currency_rates": CURRENCY_RATES,
     "countries": COUNTRIES,
     "type_opers": TYPE_OPERS,
     "log_check_user": LOG_CHECK_USER,

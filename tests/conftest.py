@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlake.session import RECOMMENDED_CONF
 
-TABLES = ["operations", "users", "currencies", "countries", "type_opers", "log_check_user",
+TABLES = ["operations", "users", "currencies", "currency_rates", "countries", "type_opers", "log_check_user",
           "operation_inbox"]
 
 
