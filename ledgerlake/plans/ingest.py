@@ -97,12 +97,12 @@ def nightly_close(inbox: DataFrame, ledger: Ledger, ledger_path: str, quarantine
     Returns the summary rows of the days written: those not summarised before, and those before
     ``today`` that an accepted row falls on.
     """
-    spark, known = inbox.sparkSession, set(summary.stored_days())
+    spark, known, mark = inbox.sparkSession, set(summary.stored_days()), summary.summarised_through()
     accepted = ingest_operations(inbox, ledger, ledger_path, quarantine_path)
     enlarged = ledger.with_operations(read_ledger_by_day(spark, ledger_path))
     touched = {row[0] for row in accepted.select(F.to_date("dt")).distinct().collect() if row[0] < as_date(today)}
     consolidate_daily(enlarged, summary, today)
-    restate_days(enlarged, summary, touched & known)
+    restate_days(enlarged, summary, {day for day in touched if mark and day <= mark})
     days = touched | (set(summary.stored_days()) - known)
     return summary.read().where(F.col("report_date").isin(sorted(days)))
 

@@ -14,7 +14,7 @@ from ledgerlake.functions.text import is_one_json_document
 from ledgerlake.operators.inbox import fill_inbox_defaults
 from ledgerlake.operators.measures import daily_totals
 from ledgerlake.operators.quality import audit_summary_keys
-from ledgerlake.plans.ingest import ingest_operations_job, nightly_close_job
+from ledgerlake.plans.ingest import ingest_operations_job, nightly_close, nightly_close_job
 from ledgerlake.plans.reports import turnover_report
 from ledgerlake.plans.summary import (consolidate_daily, new_summary, repair_summary, restate_days, summary_drift,
                                       turnover_report_hybrid)
@@ -92,6 +92,19 @@ def test_nightly_close_leaves_the_summary_of_the_enlarged_ledger(spark):
     assert normalise(written) == normalise(r for r in fresh if r[0] in days and r[0] < dt.date(2026, 11, 10))
 
 
+def test_nightly_close_summarises_late_rows_on_days_without_any(spark):
+    """A made-up inbox with rows on a day long before the ledger and on one between its days."""
+    ledger, summary, root = golden_ledger(spark), new_summary(spark), new_run_dir(spark, "test-late")
+    write_ledger_by_day(ledger.operations.where("to_date(dt) <> DATE'2019-06-03'"), f"{root}/ledger")
+    consolidate_daily(ledger.with_operations(read_ledger_by_day(spark, f"{root}/ledger")), summary, "2019-06-05")
+    inbox = [(dt.datetime(2019, 6, 5, 9), at, "1", "1", "1", "10") for at in ("2019-05-20 10:00:00", "2019-06-03 10:00:00")]
+    written = nightly_close(spark.createDataFrame(inbox, OPERATION_INBOX), ledger, f"{root}/ledger", f"{root}/bad",
+                            summary, "2019-06-06").collect()
+    assert {r.report_date for r in written} == {dt.date(2019, 5, 20), dt.date(2019, 6, 3), dt.date(2019, 6, 5)}
+    stored = ledger.with_operations(read_ledger_by_day(spark, f"{root}/ledger"))
+    assert normalise(summary.read().collect()) == normalise(daily_totals(stored, stored.operations).select(*COLUMNS).collect())
+
+
 def test_summary_keys_without_dimension_rows(spark):
     ledger, summary = golden_ledger(spark), new_summary(spark)
     consolidate_daily(ledger, summary, "2019-06-06")
