@@ -1,7 +1,7 @@
 """Continuous daily consolidation into the daily summary table.
 
-Each micro-batch sums its operations per day, user, type and direction and keeps these
-partial sums, so a busy account is a few rows before anything is joined.  A day closes
+Each micro-batch sums its operations per day, user, type and direction and adds these
+partial sums to those before, so a busy account is a few rows before anything is joined.  A day closes
 once the latest ``dt`` seen, minus the lateness, has reached its end.  Days that close, and
 closed days that late rows fall on, are valued from all their partial sums and written
 whole into the summary.  Everything a micro-batch writes replaces what an earlier attempt
@@ -15,7 +15,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlake.functions.periods import ts_lit
 from ledgerlake.operators.measures import ledger_partials, sum_measures, value_partials
@@ -24,49 +23,48 @@ from ledgerlake.session import new_run_dir
 from ledgerlake.sources.schemas import OPERATIONS
 from ledgerlake.sources.summary_store import KEY, DailySummary
 from ledgerlake.sources.tables import Ledger, load_tables
+from ledgerlake.streaming.levels import FANOUT, MergedSums
 from ledgerlake.streaming.sources import parquet_stream
 
-PARTIALS = ("batch bigint, report_date date, id_user bigint, id_type_oper int, move tinyint, "
-            "amount decimal(29,5), rows bigint")
-SEEN = "batch bigint, latest timestamp_ntz"
+PARTIALS = ("report_date date, id_user bigint, id_type_oper int, move tinyint, amount decimal(38,5), rows bigint")
+SEEN = "latest timestamp_ntz"
 
 
 class ConsolidateBatches:
     """``foreachBatch`` handler that keeps ``summary`` current from operations."""
 
-    def __init__(self, ledger: Ledger, summary: DailySummary, work_path: str, lateness: _dt.timedelta):
+    def __init__(self, ledger: Ledger, summary: DailySummary, work_path: str, lateness: _dt.timedelta,
+                 fanout: int = FANOUT):
         self.ledger, self.summary, self.work_path, self.lateness = ledger, summary, work_path, lateness
+        self.partials = MergedSums(f"{work_path}/partials", PARTIALS, ["report_date", "id_user", "id_type_oper", "move"],
+                                   fanout)
 
-    def _latest_before(self, spark: SparkSession, batch_id: int) -> _dt.datetime | None:
-        try:
-            seen = spark.read.schema(SEEN).parquet(f"{self.work_path}/seen")
-        except AnalysisException:
+    def _latest(self, spark: SparkSession, batch_id: int) -> _dt.datetime | None:
+        """The latest ``dt`` up to a micro-batch.  Two files take turns, so an attempt never replaces what it reads."""
+        if batch_id < 0:
             return None
-        return seen.where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+        return spark.read.schema(SEEN).parquet(f"{self.work_path}/seen/{batch_id % 2}").first()["latest"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         dated = batch.where(F.col("dt").isNotNull())
-        (ledger_partials(dated, [F.to_date("dt").alias("report_date")])
-         .write.mode("overwrite").partitionBy("report_date").parquet(f"{self.work_path}/partials/batch={batch_id}"))
-        before = self._latest_before(spark, batch_id)
+        sums = ledger_partials(dated, [F.to_date("dt").alias("report_date")])
+        added = self.partials.add(sums.withColumn("amount", F.col("amount").cast("decimal(38,5)")), batch_id)
+        before = self._latest(spark, batch_id - 1)
         (dated.agg(F.greatest(F.max("dt"), ts_lit(before) if before else F.max("dt")).alias("latest"))
-         .write.mode("overwrite").parquet(f"{self.work_path}/seen/batch={batch_id}"))
-        latest = spark.read.schema(SEEN).parquet(f"{self.work_path}/seen").where(
-            F.col("batch") == batch_id).first()["latest"]
+         .write.mode("overwrite").parquet(f"{self.work_path}/seen/{batch_id % 2}"))
+        latest = self._latest(spark, batch_id)
         if latest is None:
             return
         still_open = (latest - self.lateness).date()
         was_open = (before - self.lateness).date() if before else still_open
 
-        partials = (spark.read.schema(PARTIALS).parquet(f"{self.work_path}/partials")
-                    .where((F.col("batch") <= batch_id) & (F.col("report_date") < F.lit(still_open))))
-        days = [row[0] for row in partials.where((F.col("batch") == batch_id) | (F.col("report_date") >= F.lit(was_open)))
-                .select("report_date").distinct().collect()]  # calendar days
+        closed = self.partials.read(spark, batch_id + 1).where(F.col("report_date") < F.lit(still_open))
+        days = {row[0] for rows in (added.where(F.col("report_date") < F.lit(still_open)),
+                                    closed.where(F.col("report_date") >= F.lit(was_open)))
+                for row in rows.select("report_date").distinct().collect()}  # calendar days
         if days:
-            summed = (partials.where(F.col("report_date").isin(days))
-                      .groupBy("report_date", "id_user", "id_type_oper", "move")
-                      .agg(F.sum("amount").cast("decimal(29,5)").alias("amount"), F.sum("rows").alias("rows")))
+            summed = self.partials.summed(closed.where(F.col("report_date").isin(sorted(days))))
             self.summary.write_days(sum_measures(value_partials(summed, self.ledger), KEY))
             self.summary.record_progress(still_open - _dt.timedelta(days=1))
 

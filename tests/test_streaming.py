@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import ts_lit
@@ -19,6 +20,7 @@ from ledgerlake.sources.summary_store import COLUMNS
 from ledgerlake.sources.tables import load_tables, read_table
 from ledgerlake.streaming.consolidate import ConsolidateBatches
 from ledgerlake.streaming.ingest import IngestBatches, ingest_operations_stream_job
+from ledgerlake.streaming.levels import FANOUT, merges_after, slots_in_use
 from ledgerlake.streaming.log import StoreLogBatches, store_log_stream
 from ledgerlake.streaming.sources import parquet_stream
 
@@ -43,6 +45,41 @@ def test_streamed_summary_takes_late_rows_and_serves_the_reports(spark):
     assert normalise(summary.read().collect()) == normalise(batch.collect())
 
 
+def test_sums_stay_in_a_bounded_number_of_folders():
+    """10,000 micro-batches, each tried twice, the first time without its end."""
+    folders = {}
+    for batch in range(10_000):
+        merges = merges_after(batch)
+        for attempt in (merges[:-1], merges):
+            in_use = slots_in_use(batch)
+            assert sorted(b for slot in in_use for b in folders[slot]) == list(range(batch)) or batch % 997
+            assert not {(0, batch % FANOUT), *(target for _, target in merges)} & set(in_use)
+            folders[0, batch % FANOUT] = [batch]
+            for sources, target in attempt:
+                folders[target] = [b for source in sources for b in folders[source]]
+    assert sorted(b for slot in slots_in_use(10_000) for b in folders[slot]) == list(range(10_000))
+    assert len(folders) <= 5 * FANOUT
+
+
+def test_merged_sums_survive_restarts(spark, monkeypatch):
+    """A new handler takes every micro-batch; each fails once after its first merge or before its summary."""
+    ledger, summary, root = load_tables(spark, str(data_root() / "sf0.001")), new_summary(spark), new_run_dir(spark, "test-levels")
+    handler = lambda: ConsolidateBatches(ledger, summary, root, dt.timedelta(hours=1), fanout=2)
+
+    def failing(*args):
+        raise RuntimeError("stopped")
+
+    for batch_id in range(9):
+        rows = ledger.operations.where(F.col("id_operation") % 9 == batch_id)
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(*((ConsolidateBatches, "_latest", failing) if batch_id % 2 else (summary, "write_days", failing)))
+            handler()(rows, batch_id)
+        handler()(rows, batch_id)
+    last = (ledger.operations.agg(F.max("dt")).first()[0] - dt.timedelta(hours=1)).date()
+    batch = daily_totals(ledger, ledger.operations.where(F.to_date("dt") < F.lit(last))).select(*COLUMNS)
+    assert normalise(summary.read().collect()) == normalise(batch.collect())
+
+
 def test_streamed_log_takes_only_new_files_and_can_be_rotated(spark):
     """A landing folder gets a second file after the first run; the restart adds only it.
     The landing folder is filled from the stored log, split by time for the test."""
