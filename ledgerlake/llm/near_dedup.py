@@ -5,8 +5,8 @@ min-hash key per tree.  Each tree is the list of all keys in sorted order,
 where texts with a long common prefix are neighbours: in a crowded region neighbours share a
 deep prefix, elsewhere a short one, so the depth adapts by itself and no bucket can grow hot.
 Neighbours are candidates; a link is confirmed on the full shingle sets.  A first pass looks at
-the next neighbour only, which joins most copies; later ones look further in other trees, but only
-at pairs that are still apart, so a group of any size costs a few comparisons for each of its texts.
+the next neighbour in one tree only, which joins most copies; later ones look further in other trees, but
+only at pairs that are still apart, so a group of any size costs a few comparisons for each of its texts.
 
 A text in a crowd may be linked with a few members only and meet none of them in any tree.  So an
 exact search ends the job: it finds every pair of texts of different groups that share one of their
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import BROADCAST_IDS, read_documents, staged, with_row_key, without
-from ledgerlake.llm.components import connected_components, contracted
+from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.shingles import mixed, shingle_sets
 from ledgerlake.sources.tables import checked_broadcast
 
@@ -34,12 +34,13 @@ DEPTH = 5
 KEY_DEPTH = 16
 #: Neighbours share at least this many min-hashes.
 LEAST_DEPTH = 4
-#: For each pass, how many places ahead each text looks, and the step between the min-hashes that
-#: form a key: other steps make other trees from the same signature.
-PASSES = ((1, 1), (4, 11), (4, 31))
-#: The exact search takes shingles that are frequent in about ``SAMPLE_TEXTS`` texts last.  The order
-#: changes its work, never its result.
-SAMPLE_TEXTS, FREQUENT, MOST_FREQUENT = 10_000, 4, 100_000
+#: For each pass the number of trees, how many places ahead each text looks in them, and the step between
+#: the min-hashes that form a key: other steps make other trees from the same signature.
+PASSES = ((1, 1, 1), (4, 1, 7), (12, 1, 11), (TREES, 1, 31))
+#: The exact search takes shingles last that ``FREQUENT`` texts or more of this share of all texts have.
+#: Their counts are kept in a table of fixed size, where some share a place.  The order changes the
+#: work of the search, never its result.
+COUNTED_SHARE, FREQUENT, PLACES = 0.25, 3, 1 << 20
 
 
 def _signatures(width: int, trees: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -120,13 +121,13 @@ def _alike(least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
     return run
 
 
-def forest_candidates(signed: DataFrame, reach: int, step: int, percent: int) -> DataFrame:
+def forest_candidates(signed: DataFrame, trees: int, reach: int, step: int, percent: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of documents of different groups that are near neighbours in some tree."""
     schema = "a long, b long, tree int, key binary, group long, size long"
     order = ["tree", "key", "shuffled", "doc_id"]
     shuffled = F.hash("tree", "doc_id")  # equal keys meet other neighbours in every tree
     min_hash = lambda i: F.substring("signature", 2 * (i % (TREES * DEPTH)) + 1, 2)
-    keys = F.array(*[F.concat(*[min_hash(t * DEPTH + i * step) for i in range(KEY_DEPTH)]) for t in range(TREES)])
+    keys = F.array(*[F.concat(*[min_hash(t * DEPTH + i * step) for i in range(KEY_DEPTH)]) for t in range(trees)])
     rows = signed.select("doc_id", "group", F.col("n_shingles").alias("size"), F.posexplode(keys).alias("tree", "key")).withColumn("shuffled", shuffled)
     found = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                    .mapInPandas(_neighbours(reach, percent), schema), "near-forest")
@@ -138,19 +139,14 @@ def forest_candidates(signed: DataFrame, reach: int, step: int, percent: int) ->
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _rarest(width: int, percent: int, frequent: np.ndarray,
-            counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _rarest(width: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each text's rarest shingles, rarest first: as many as it takes to share one with every linked text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, sets in shingle_sets(batch.column(1), width):
                 sizes = np.array([len(s) for s in sets], np.int64)
                 members, owner = np.concatenate(sets).view(np.int64), np.repeat(np.arange(len(sets)), sizes)
-                level = np.zeros(len(members), np.int64)
-                if len(frequent):
-                    place = np.minimum(np.searchsorted(frequent, members), len(frequent) - 1)
-                    level = np.where(frequent[place] == members, counts[place], 0)
-                order = np.lexsort((members, level, owner))
+                order = np.lexsort((members, levels[members & (PLACES - 1)], owner))
                 wanted = np.where(sizes > 0, sizes + -percent * sizes // 100 + 1, 0)
                 first = np.arange(len(members)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(wanted, sizes)
                 rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()),
@@ -169,12 +165,12 @@ def pairs_apart(texts: DataFrame, grouped: DataFrame, width: int, percent: int,
     joined.  Shingles found in one group only are left out first, and in the others the texts of the
     largest group are compared with those outside it, never with each other.
     """
-    share = min(1.0, SAMPLE_TEXTS / max(1, grouped.count()))
-    seen = (texts.sample(share, seed).mapInArrow(_sets(width), "doc_id long, shingles array<long>")
+    seen = (texts.sample(COUNTED_SHARE, seed).mapInArrow(_sets(width), "doc_id long, shingles array<long>")
             .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= FREQUENT)
-            .orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT).collect())
-    seen = np.array(sorted(map(tuple, seen)), np.int64).reshape(-1, 2)
-    starts = staged(texts.mapInArrow(_rarest(width, percent, seen[:, 0].copy(), seen[:, 1].copy()),
+            .groupBy(F.col("shingle").bitwiseAND(PLACES - 1).alias("place")).agg(F.max("count").alias("count")).toPandas())
+    levels = np.zeros(PLACES, np.int64)
+    levels[seen["place"]] = seen["count"]
+    starts = staged(texts.mapInArrow(_rarest(width, percent, levels),
                                      "doc_id long, n_shingles long, rarest array<long>")
                     .join(grouped.select("doc_id", "n_shingles", "group"), ["doc_id", "n_shingles"]), "near-rarest")
     rows = starts.select("doc_id", F.col("n_shingles").alias("size"), "group", F.posexplode("rarest").alias("at", "shingle"))
@@ -217,23 +213,19 @@ def confirmed_links(texts: DataFrame, signed: DataFrame, candidates: DataFrame,
 
 def linked_components(texts: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for every document of ``signed`` that is linked with another."""
-    links, compared = None, []
-    for reach, step in PASSES:
-        grouped = signed.withColumn("group", F.col("doc_id"))
-        if links is not None:  # contracted links show most texts that are joined already
-            joined = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("joined"))
-            grouped = (signed.join(joined, "doc_id", "left")
-                       .select("doc_id", "n_shingles", "signature", F.coalesce("joined", "doc_id").alias("group")))
-        candidates = forest_candidates(grouped, reach, step, percent)
+    def with_groups() -> DataFrame:
+        return (signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("group")))
+
+    components, compared = signed.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0), []
+    for trees, reach, step in PASSES:
+        candidates = forest_candidates(with_groups(), trees, reach, step, percent)
         for pairs in compared:
             candidates = candidates.join(pairs, ["a", "b"], "left_anti")
         pairs, found = confirmed_links(texts, signed, candidates, width, percent)
         compared.append(pairs)
-        found = staged(found, "near-links")
-        links = contracted(contracted(found if links is None else found.unionAll(links)))
-    components = staged(connected_components(links), "near-components")
-    grouped = (signed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")))
+        components = staged(connected_components(found.unionAll(components)), "near-components")
+    grouped = with_groups().drop("signature")
     # At eight deviations a linked pair fails the signature test less than once in a billion.
     found = staged(confirmed_links(texts, signed, pairs_apart(texts, grouped, width, percent), width, percent,
                                    deviations=8)[1], "near-links")

@@ -76,7 +76,7 @@ def test_near_duplicates_equal_brute_force(corpus, texts):
 
 def test_texts_linked_with_few_of_a_crowd_are_found(spark, monkeypatch):
     """Variants of one made-up text, many of them only just similar enough to a few others."""
-    monkeypatch.setattr(near_dedup, "PASSES", ((1, 1),))
+    monkeypatch.setattr(near_dedup, "PASSES", ((1, 1, 1),))
     rng, texts = random.Random(8), {}
     for i in range(500):
         words = [f"w{n}" for n in range(120)]
