@@ -60,6 +60,14 @@ def without(docs: DataFrame, doc_ids: DataFrame, id_col: str) -> DataFrame:
     return docs.join(ids, docs[id_col] == ids["_id"], "left_anti")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_row_key(docs: DataFrame, id_col: str, text_col: str, repeats: bool = False) -> tuple[DataFrame, str]:
     """The documents and the name of a column that tells all their rows apart.
 
@@ -69,7 +77,8 @@ def with_row_key(docs: DataFrame, id_col: str, text_col: str, repeats: bool = Fa
     """
     if docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
         return docs, id_col
-    rows = docs.withColumn("_digest", F.sha2(text_col, 256))
-    rows = rows if repeats else rows.dropDuplicates([id_col, "_digest"])
-    order = [F.col(id_col).asc_nulls_last(), F.col("_digest").asc_nulls_first()]
-    return staged(assign_ids(rows, order, 0, "_row").drop("_digest"), "row-keys"), "_row"
+    digest, number = unused(docs, "_digest"), unused(docs, "_row")
+    rows = docs.withColumn(digest, F.sha2(text_col, 256))
+    rows = rows if repeats else rows.dropDuplicates([id_col, digest])
+    order = [F.col(id_col).asc_nulls_last(), F.col(digest).asc_nulls_first()]
+    return staged(assign_ids(rows, order, 0, number).drop(digest), "row-keys"), number

@@ -2,8 +2,8 @@
 
 The network reads a text in windows from both sides, labels every byte position, and the
 document's probabilities are the mean over all its positions.  It is trained with numpy by
-backpropagation through time on a bounded sample of labelled passages.  Among them are generated
-passages without any language, so that the network also tells how much of a text is noise.
+backpropagation through time on a bounded sample of labelled passages.  To filter a corpus, generated
+passages without any language are added, so that the network also tells how much of a text is noise.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import read_documents, staged, uniform, without
+from ledgerlake.llm.common import read_documents, staged, uniform, with_row_key, without
 from ledgerlake.llm.learning import Adam, byte_windows, held_out, joined, text_slices
 
 #: Labelled passages per language that the network is trained on, and their length in characters.
@@ -24,7 +24,7 @@ HIDDEN, WINDOW, TRAIN_WINDOW = 8, 128, 64
 #: Windows that are read side by side; their states stay in the processor's cache.
 SIDE_BY_SIDE = 512
 UNKNOWN = "und"
-#: The network's label for noise.  It is always the last one.
+#: The label for noise of a network that knows it.  It is always the last one.
 NOISE = "noise"
 #: A text is noise from this share of its bytes on, or from the share that all but one in a thousand
 #: labelled passages and their first words stay below, if that is higher.
@@ -51,7 +51,8 @@ class LanguageNet:
     def __init__(self, languages: list[str], hidden: int = HIDDEN, seed: int = 0):
         rng = np.random.default_rng(seed)
         draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
-        self.languages, self.hidden, self.noise_limit = languages, hidden, LEAST_NOISE
+        self.languages, self.hidden = languages, hidden
+        self.noise_limit: float | None = None  # None while the network knows languages only
         self.weights = {"byte": draw(2, 256, 3 * hidden, scale=0.3), "state": draw(2, hidden, 3 * hidden, scale=0.3),
                         "out": draw(2, hidden, len(languages), scale=0.3),
                         "bias": np.zeros(len(languages), np.float32)}
@@ -151,11 +152,15 @@ def noise_shares(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found[:, -1] * sizes / (sizes + BENEFIT_BYTES)
 
 
-def train_language_net(passages: list[tuple[str, str]], steps: int = 300, batch: int = 192, seed: int = 0) -> LanguageNet:
-    """Fit the network to (text, language) pairs; the same pairs in the same order give the same network."""
-    languages = [*sorted({language for _, language in passages}), NOISE]
+def train_language_net(passages: list[tuple[str, str]], tell_noise: bool = False, steps: int = 300, batch: int = 192,
+                       seed: int = 0) -> LanguageNet:
+    """Fit the network to (text, language) pairs; the same pairs in the same order give the same network.
+
+    With ``tell_noise`` it also learns generated noise.
+    """
+    languages = sorted({language for _, language in passages}) + [NOISE] * tell_noise
     clean = [text for text, _ in passages]
-    passages = passages + noise_passages()
+    passages = passages + (noise_passages() if tell_noise else [])
     net, rng = LanguageNet(languages, seed=seed), np.random.default_rng(seed)
     data, offsets = joined([text.encode() for text, _ in passages])
     windows, owner = byte_windows(data, offsets, TRAIN_WINDOW, TRAIN_WINDOW)
@@ -166,6 +171,8 @@ def train_language_net(passages: list[tuple[str, str]], steps: int = 300, batch:
         optimiser.rate = 0.01 * (1 - step / steps) + 0.0005
         rows = np.concatenate([rng.choice(of, -(-batch // len(languages))) for of in by_language if len(of)])
         net.train_step(windows[rows], labels[rows], optimiser)
+    if not tell_noise:
+        return net
     heads = [" ".join(text.split()[:words]) for text in clean for words in (2, 5, 15)]
     data, offsets = joined([text.encode() for text in clean + heads])
     net.noise_limit = max(LEAST_NOISE, float(np.quantile(noise_shares(net.documents(data, offsets), offsets), 0.999)))
@@ -191,8 +198,10 @@ def _labeller(net: LanguageNet) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for batch in batches:
             for at, data, offsets in text_slices(batch.column("text")):
                 found = net.documents(data, offsets)
-                noise = noise_shares(found, offsets) > net.noise_limit
-                found = found[:, :-1] / np.maximum(found[:, :-1].sum(axis=1, keepdims=True), 1e-9)
+                noise = np.zeros(len(found), bool)
+                if net.noise_limit is not None:
+                    noise = noise_shares(found, offsets) > net.noise_limit
+                    found = found[:, :-1] / np.maximum(found[:, :-1].sum(axis=1, keepdims=True), 1e-9)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(found)), batch.column("letters").slice(at, len(found)),
                      pa.array([net.languages[i] for i in found.argmax(axis=1)]), pa.array(found.max(axis=1)),
@@ -202,10 +211,11 @@ def _labeller(net: LanguageNet) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
 
 def identify_languages(docs: DataFrame, net: LanguageNet | None = None, id_col: str = "doc_id",
-                       text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+                       text_col: str = "text", lang_col: str = "lang", tell_noise: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred``, ``score``, its mean probability over the text, and ``noise``.
 
-    ``noise`` tells that the network finds no language in the text; ``lang_pred`` is then the nearest one.
+    With ``tell_noise``, ``noise`` also marks texts in which the network finds no language; ``lang_pred`` is
+    then the nearest one.
 
     Without ``net`` one is trained on ``lang_col`` of the documents outside the held-out quarter.
     Null texts and texts without a letter are ``und`` with score 0 and noise, as is everything when no
@@ -214,7 +224,7 @@ def identify_languages(docs: DataFrame, net: LanguageNet | None = None, id_col:
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     if net is None:
         passages = labelled_passages(texts)
-        net = train_language_net(passages) if passages else None
+        net = train_language_net(passages, tell_noise) if passages else None
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
     if net is None:
         return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
@@ -231,12 +241,14 @@ def keep_identified(docs: DataFrame, least_score: float = 0.0, id_col: str = "do
     """The documents in a recognised language, with their own columns.
 
     Texts without a letter go, and those that the network finds to be noise, such as encoded data;
-    with ``least_score`` also those whose language is less sure.
+    with ``least_score`` also those whose language is less sure.  Rows are judged one by one, also where
+    ids are null or repeated.
     """
-    found = identify_languages(docs, id_col=id_col)
+    rows, key = with_row_key(docs, id_col, "text", repeats=True)
+    found = identify_languages(rows, id_col=key, tell_noise=True)
     rejected = staged(found.where(F.col("noise") | (F.col("score") < least_score)).select("doc_id"),
                       "language-rejects")
-    return without(docs, rejected, id_col)
+    return without(rows, rejected, key).select(*docs.columns)
 
 
 def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

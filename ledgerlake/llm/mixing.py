@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import read_documents, staged, uniform, with_row_key, word_count
+from ledgerlake.llm.common import read_documents, staged, uniform, unused, with_row_key, word_count
 from ledgerlake.sources.tables import checked_broadcast
 
 #: Rows that a key range holds on average.
@@ -122,10 +122,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "d
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mixed corpus: each document as many times as the plan takes it, with its own columns."""
     rows, key = with_row_key(docs, id_col, text_col, repeats=True)
+    number, times = unused(rows, "_number"), unused(rows, "_copies")
     copies = (plan_mix(rows, id_col=key, text_col=text_col, **options).where("taken > 0")
-              .select(F.col("doc_id").alias(key), F.col("copies").cast("int").alias("_copies")))
-    return (rows.join(copies, key).select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
-            .select(*docs.columns))
+              .select(F.col("doc_id").alias(number), F.col("copies").cast("int").alias(times)))
+    repeated = rows.join(copies, F.col(key) == F.col(number))
+    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias(number)).select(*docs.columns)
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

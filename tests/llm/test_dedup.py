@@ -61,6 +61,20 @@ def test_null_and_repeated_ids_lose_no_text(spark):
     assert sorted(((r.doc_id, r.text) for r in mix_sources(docs).collect()), key=str) == sorted(rows, key=str)
 
 
+def test_columns_may_have_any_name(spark):
+    """Repeated ids, and columns named like those that the operators add."""
+    names = ["_digest", "_row", "_copies", "_copy", "_number", "_id"]
+    docs = spark.createDataFrame([(1, "one two", "s", *names), (1, "three", "s", *names), (None, "four", "s", *names)],
+                                 f"doc_id long, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    for run in (drop_exact_duplicates, drop_near_duplicates, mix_sources):
+        left = run(docs)
+        assert left.columns == docs.columns and normalised(left) == normalised(docs)
+
+
+def normalised(rows):
+    return sorted(map(tuple, rows.collect()), key=str)
+
+
 def test_near_duplicates_equal_brute_force(corpus, texts):
     for width in (4, 5):
         sets = {i: word_runs(text, width) for i, text in texts.items()}

@@ -6,7 +6,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.language_id import LanguageNet, identify_languages, keep_identified
+from ledgerlake.llm.language_id import (LanguageNet, identify_languages, keep_identified,
+                                        train_language_net)
 from ledgerlake.llm.learning import byte_windows, held_out, joined
 from ledgerlake.llm.quality_net import QualityNet, score_quality
 
@@ -76,6 +77,23 @@ def test_noise_goes_and_every_labelled_document_stays(stored):
     assert left.count() == documents.count()
 
 
+def test_rows_are_judged_one_by_one(stored):
+    """Letterless rows share their ids, or have none, with good texts made up for the test."""
+    documents, _ = stored
+    text = documents.where("lang = 'en' AND length(text) > 300").first().text
+    rows = documents.sparkSession.createDataFrame([(-1, text), (-1, "12 34"), (None, "56"), (None, text), (None, text)],
+                                                  "doc_id long, text string")
+    left = keep_identified(documents.unionByName(rows, allowMissingColumns=True))
+    assert left.columns == documents.columns and left.count() == documents.count() + 3
+    assert {(r.doc_id, r.text) for r in left.where("doc_id < 0 OR doc_id IS NULL").collect()} == {(-1, text), (None, text)}
+
+
+def test_languages_are_learned_from_labelled_texts_only(monkeypatch):
+    monkeypatch.setattr("ledgerlake.llm.language_id.noise_passages", None)
+    net = train_language_net([("aaaa", "a"), ("bbbb", "b")], steps=2)
+    assert net.languages == ["a", "b"] and net.noise_limit is None
+
+
 def test_quality_of_held_out_documents(stored):
     documents, labels = stored
     found = score_quality(documents, labels).join(labels, "doc_id").where(held_out(F.col("doc_id")))
