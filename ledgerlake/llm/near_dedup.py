@@ -224,7 +224,9 @@ def linked_components(texts: DataFrame, signed: DataFrame, width: int, percent:
             candidates = candidates.join(pairs, ["a", "b"], "left_anti")
         pairs, found = confirmed_links(texts, signed, candidates, width, percent)
         compared.append(pairs)
-        components = staged(connected_components(found.unionAll(components)), "near-components")
+        found = staged(found, "near-links")
+        if not found.isEmpty():
+            components = staged(connected_components(found.unionAll(components)), "near-components")
     grouped = with_groups().drop("signature")
     # At eight deviations a linked pair fails the signature test less than once in a billion.
     found = staged(confirmed_links(texts, signed, pairs_apart(texts, grouped, width, percent), width, percent,
