@@ -4,7 +4,8 @@ Strict patterns find e-mail addresses, network addresses, card and phone numbers
 count.  Wider patterns propose more spans; labelers (checksums, word lists, the words before
 the span, the look of the digits) vote on all of them.  Expectation-maximisation over the counts
 of vote patterns estimates how reliable each labeler is, without a single hand label, and its
-posteriors train a naive Bayes span classifier that decides on the proposals.
+posteriors train a logistic span classifier that decides on the proposals.  Strict spans anchor the
+estimate, and no labeler's vote can come to mean its opposite, whatever the corpus is like.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,13 @@ MAIL_DOMAINS = "com|de|edu|es|eu|fr|gov|info|io|net|org|uk"
 #: Words that announce personal data, and words that announce other numbers.
 CUES = "account|call|card|contact|email|e-mail|fax|iban|ip|mail|mobile|passport|phone|ssn|tel|telefon"
 OTHER_NUMBERS = "build|figure|invoice|isbn|issn|no|order|page|part|price|serial|table|ticket|version"
-LABELERS = ("checksum", "gazetteer", "context", "look")
+#: The labelers, with the least and most log-odds that their votes for and against personal data count.  A
+#: failed checksum outweighs any announcement; a passed one, as one number in ten has by chance, needs another vote.
+LABELERS = {"checksum": ((1.0, 2.0), (7.0, 9.0)), "gazetteer": ((3.0, 5.0), (3.0, 5.0)),
+            "context": ((3.0, 4.5), (3.0, 4.5)), "look": ((0.5, 1.5), (2.5, 4.5))}
 ACCEPT = 0.9
+#: Imagined spans of either kind that each labeler got half right, so that a few real ones prove little.
+DOUBT = 2.0
 
 
 def _digits(value: Column) -> Column:
@@ -51,13 +58,16 @@ def _has_digits(value: Column, least: int, most: int) -> Column:
 
 
 def base_spans(text: Column) -> dict[str, Column]:
-    """Spans of the strict patterns by kind.  The look-behinds only skip starts that cannot match."""
+    """Spans of the strict patterns by kind.  The look-behinds only skip starts that cannot match.
+
+    Repeated groups are possessive: others would need a stack as deep as the match is long.
+    """
     return {
         "email": F.when(F.contains(text, F.lit("@")), pattern_spans(
-            text, r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
+            text, r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")),
         "ip": pattern_spans(text, r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]+){3}",
                             lambda v: v.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
-        "card": pattern_spans(text, r"[0-9](?:[\x20-]?[0-9]){13,}",
+        "card": pattern_spans(text, r"[0-9](?:[\x20-]?[0-9]){13,}+",
                               lambda v: _has_digits(v, 14, 19) & _luhn(v)),
         "phone": F.when(F.contains(text, F.lit("+")), pattern_spans(
             text, r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: _has_digits(v, 10, 15))),
@@ -111,50 +121,65 @@ def propose_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.sort_array(F.concat("base", F.transform(fresh, named))), judged).alias("spans"))
 
 
-def estimate_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
+def estimate_reliability(patterns: dict[tuple[int, ...], int], known: dict[tuple[int, ...], int] | None = None,
+                         limits=(((0.1, 6.0), (0.1, 6.0)),) * 9, rounds: int = 50) -> dict[tuple[int, ...], float]:
     """The probability that each vote pattern marks personal data, by expectation-maximisation.
 
-    Every labeler has its own chance of each vote on personal and on other spans, independent of
-    the rest given the truth.  The first guess is the majority of the votes.
+    Every labeler has its own chance of each vote on personal and on other spans, independent of the
+    rest given the truth; a labeler without an opinion says nothing.  ``known`` counts the vote patterns
+    of spans that are surely personal.  What a vote counts stays within the labeler's ``limits``, for
+    votes for and against.
     """
-    belief = {votes: min(0.9, max(0.1, 0.4 + 0.3 * sum(votes))) for votes in patterns}
+    known, labelers = known or {}, range(len(next(iter(patterns), ())))
+    weight = {(i, vote): vote * sum(limits[i][vote < 0]) / 2 for i in labelers for vote in (1, -1)}
+    chance = lambda odds: 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+    believed = lambda: {votes: chance(sum(weight.get(vote, 0.0) for vote in enumerate(votes))) for votes in patterns}
     for _ in range(rounds):
-        personal = sum(n * belief[v] for v, n in patterns.items())
-        total = sum(patterns.values())
-        chance: dict[tuple[int, int, bool], float] = defaultdict(lambda: 0.5)
-        for votes, n in patterns.items():
-            for labeler, vote in enumerate(votes):
-                chance[labeler, vote, True] += n * belief[votes]
-                chance[labeler, vote, False] += n * (1 - belief[votes])
-        for votes in patterns:
-            odds = math.log((personal + 1) / (total - personal + 1))
-            for labeler, vote in enumerate(votes):
-                odds += math.log(chance[labeler, vote, True] / (personal + 1.5))
-                odds -= math.log(chance[labeler, vote, False] / (total - personal + 1.5))
-            belief[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
-    return belief
+        belief = believed()
+        personal = sum(n * belief[v] for v, n in patterns.items()) + sum(known.values())
+        other = sum(n * (1 - belief[v]) for v, n in patterns.items())
+        for i, vote in weight:
+            on_personal = sum(n * belief[v] for v, n in patterns.items() if v[i] == vote) + sum(
+                n for v, n in known.items() if v[i] == vote)
+            on_other = sum(n * (1 - belief[v]) for v, n in patterns.items() if v[i] == vote)
+            odds = math.log((on_personal + DOUBT / 2) / (personal + DOUBT)) - math.log((on_other + DOUBT / 2) / (other + DOUBT))
+            least, most = limits[i][vote < 0]
+            weight[i, vote] = vote * max(least, min(most, vote * odds))
+    return believed()
+
+
+def logistic_weights(rows: np.ndarray, wanted: np.ndarray, counts: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Weights that predict the probabilities ``wanted`` of 0/1 feature rows, by Newton's method."""
+    weights = np.zeros(rows.shape[1])
+    for _ in range(30):
+        found = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        slope = rows.T @ (counts * (found - wanted)) + ridge * weights
+        bend = (rows.T * (counts * np.maximum(found * (1 - found), 1e-4))) @ rows + ridge * np.eye(len(weights))
+        weights -= np.linalg.solve(bend, slope)
+    return weights
 
 
 def train_span_classifier(spans: DataFrame) -> dict[str, float]:
-    """Log-odds of every feature value of a span, from the estimated reliabilities.
+    """The weight of every feature value of a proposal, from the estimated reliabilities.
 
     Features are the kind and the votes.  Only counts of their combinations reach the driver: at
     most 9 kinds times 81 vote patterns.
     """
     rows = (spans.select(F.explode("spans").alias("s")).groupBy("s.kind", *[f"s.{name}" for name in LABELERS])
             .count().collect())
-    patterns: dict[tuple[int, ...], int] = defaultdict(int)
-    for row in rows:
-        patterns[tuple(row[name] for name in LABELERS)] += row["count"]
-    belief = estimate_reliability(patterns)
-    weight: dict[str, list[float]] = defaultdict(lambda: [0.5, 0.5])
+    patterns, known = defaultdict(int), defaultdict(int)
     for row in rows:
-        share = belief[tuple(row[name] for name in LABELERS)]
-        for feature in ("all", row["kind"], *[f"{name}{row[name]}" for name in LABELERS]):
-            weight[feature][0] += row["count"] * share
-            weight[feature][1] += row["count"] * (1 - share)
-    prior = math.log(weight["all"][0] / weight["all"][1])
-    return {"all": prior} | {f: math.log(a / b) - prior for f, (a, b) in weight.items() if f != "all"}
+        (known if row["kind"] in BASE_KINDS else patterns)[tuple(row[name] for name in LABELERS)] += row["count"]
+    if not patterns:
+        return {"all": 0.0}
+    belief = estimate_reliability(patterns, known, tuple(LABELERS.values()))
+    rows = sorted(row for row in rows if row["kind"] not in BASE_KINDS)
+    features = [{"all", row["kind"], *[f"{name}{row[name]}" for name in LABELERS]} for row in rows]
+    names = sorted(set().union(*features))
+    weights = logistic_weights(np.array([[name in of for name in names] for of in features], float),
+                               np.array([belief[tuple(row[name] for name in LABELERS)] for row in rows]),
+                               np.array([row["count"] for row in rows], float))
+    return dict(zip(names, weights.tolist(), strict=True))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.pii import estimate_reliability, find_personal_data
@@ -70,6 +71,29 @@ def test_personal_data(spark):
     assert find_personal_data(rows.limit(0)).count() == 0
 
 
+def test_very_long_matches(spark):
+    """Digits with and without spaces, and an address of very many parts."""
+    texts = ["1 " * 200_000, "7" * 400_000, "a@" + "b." * 20_000 + "c", "x " + "4111 1111 1111 1111"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = spans(find_personal_data(rows).collect())
+    assert got == {0: [], 1: [], 2: [("email", 0, len(texts[2]))], 3: [("card", 2, 21)]}
+
+
+ANNOUNCED = ["please call phone 555-301-9284", "ssn 219-09-9134", "write to Dr. Emma Stone", "fax (555) 204-3318 now"]
+OTHERS = ["account 4111 1111 1111 1112", "card 5500-0000-0000-0005", "order 555-301-9284", "we saw 555-301-9284", "ssn 000-12-3456",
+          "invoice 219-09-9134"]
+
+
+@pytest.mark.parametrize("more", [[], ["card 4111 1111 1111 1112"] * 600, ["see 555-301-9284"] * 600,
+                                  ["mail a@b.com or call +1 (017) 555-7713"] * 600, ["phone 555-301-9284"] * 600])
+def test_announced_numbers_count_and_failed_checksums_do_not(spark, more):
+    """The verdicts on proposals are the same whatever else the corpus holds."""
+    texts = ANNOUNCED + OTHERS + more
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = spans(find_personal_data(rows).where("doc_id < 10").collect())
+    assert [len(got[i]) for i in range(10)] == [1] * 4 + [0] * 6
+
+
 def test_reliable_labelers_decide():
     """Two labelers agree on 1,000 spans each way; the third votes at random."""
     patterns = {(1, 1, 1): 500, (1, 1, -1): 500, (-1, -1, 1): 500, (-1, -1, -1): 500, (1, 1, 0): 5}
