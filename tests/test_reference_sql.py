@@ -3,7 +3,7 @@ on the small scale and on the odd tables (nulls, repeated rows and keys)."""
 
 import pytest
 
-from ledgerlake.plans import (balances, checks, day_rates, exports, ingest, ledger_rows, quality, reports, retention,
+from ledgerlake.plans import (balances, checks, corrections, day_rates, exports, ingest, ledger_rows, quality, reports, retention,
                               summary)
 from ledgerlake.plans.oracle import oracle_queries
 from ledgerlake.streaming import consolidate as stream_consolidate
@@ -21,6 +21,7 @@ JOBS = {
     "last_check_per_operation": checks.last_check_per_operation_job,
     "consolidate_at_day_rates": day_rates.consolidate_at_day_rates_job,
     "exchange_rate_effect": day_rates.exchange_rate_effect_job,
+    "post_late_corrections": corrections.post_late_corrections_job,
     "popular_operations": reports.popular_operations_job,
     "popular_operations_by_country": reports.popular_operations_by_country_job,
     "country_daily_turnover": reports.country_daily_turnover_job,

@@ -14,11 +14,13 @@ from ledgerlake.functions.text import is_one_json_document
 from ledgerlake.operators.inbox import fill_inbox_defaults
 from ledgerlake.operators.measures import daily_totals
 from ledgerlake.operators.quality import audit_summary_keys
+from ledgerlake.plans.corrections import corrected_summary, post_late_corrections
 from ledgerlake.plans.ingest import ingest_operations_job, nightly_close, nightly_close_job
 from ledgerlake.plans.reports import turnover_report
 from ledgerlake.plans.summary import (consolidate_daily, new_summary, repair_summary, restate_days, summary_drift,
                                       turnover_report_hybrid)
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import new_run_database, new_run_dir
+from ledgerlake.sources.corrections import CorrectionStore
 from ledgerlake.sources.ledger_store import read_ledger_by_day, write_ledger_by_day
 from ledgerlake.sources.schemas import OPERATION_INBOX, OPERATIONS
 from ledgerlake.sources.summary_store import COLUMNS
@@ -105,6 +107,29 @@ def test_nightly_close_summarises_late_rows_on_days_without_any(spark):
     assert normalise(summary.read().collect()) == normalise(daily_totals(stored, stored.operations).select(*COLUMNS).collect())
 
 
+def test_corrections_add_up_to_restated_days(spark):
+    """A made-up inbox, posted twice, with late rows on days with and without stored rows."""
+    ledger, summary, root = golden_ledger(spark), new_summary(spark), new_run_dir(spark, "test-corrections")
+    write_ledger_by_day(ledger.operations, f"{root}/ledger")
+    corrections = CorrectionStore.create(spark, f"{new_run_database(spark, 'test_corrections')}.corrections")
+    late = ["2019-05-20 10:00:00", "2019-06-03 10:00:00", "2019-06-05 10:00:00", "2019-06-08 10:00:00", "2019-06-09 01:00:00"]
+    inbox = spark.createDataFrame([(dt.datetime(2019, 6, 9, 2), at, user, "2", "-1", "10.5") for at in late for user in "13"],
+                                  OPERATION_INBOX)
+    consolidate_daily(ledger, summary, "2019-06-09")
+    published = normalise(summary.read().collect())
+    for posting in ("night-1", "night-1", "night-2"):
+        rows = inbox if posting == "night-1" else inbox.limit(3)
+        posted = post_late_corrections(rows, ledger, f"{root}/ledger", f"{root}/work", summary, corrections, posting, "2019-06-09")
+        assert posted.count() == (8 if posting == "night-1" else 3)
+    assert normalise(summary.read().collect()) == published
+    stored = ledger.with_operations(read_ledger_by_day(spark, f"{root}/ledger"))
+    assert stored.operations.count() == ledger.operations.count() + 13
+    got = corrected_summary(summary, corrections).collect()
+    restate_days(stored, summary, {r.report_date for r in got})
+    assert normalise(got) == normalise(summary.read().collect())
+    assert consolidate_daily(stored, summary, "2019-06-09").count() == 0
+
+
 def test_summary_keys_without_dimension_rows(spark):
     ledger, summary = golden_ledger(spark), new_summary(spark)
     consolidate_daily(ledger, summary, "2019-06-06")
