@@ -3,8 +3,8 @@ on the small scale and on the odd tables (nulls, repeated rows and keys)."""
 
 import pytest
 
-from ledgerlake.plans import (balances, checks, corrections, day_rates, exports, ingest, ledger_rows, quality, reports, retention,
-                              summary)
+from ledgerlake.plans import (balances, calendar, checks, corrections, day_rates, exports, ingest, ledger_rows, lookups,
+                              quality, reports, retention, summary)
 from ledgerlake.plans.oracle import oracle_queries
 from ledgerlake.streaming import consolidate as stream_consolidate
 from ledgerlake.streaming import log as stream_log
@@ -22,6 +22,8 @@ JOBS = {
     "consolidate_at_day_rates": day_rates.consolidate_at_day_rates_job,
     "exchange_rate_effect": day_rates.exchange_rate_effect_job,
     "post_late_corrections": corrections.post_late_corrections_job,
+    "find_operations": lookups.find_operations_job,
+    "close_months_and_years": calendar.close_months_and_years_job,
     "popular_operations": reports.popular_operations_job,
     "popular_operations_by_country": reports.popular_operations_by_country_job,
     "country_daily_turnover": reports.country_daily_turnover_job,
