@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import (apply_fraction, base_amount, fee_rate, keep_rate,
                                         split_by_move)
-from ledgerlake.operators.enrich import attach_accounts, enrich_operations
+from ledgerlake.functions.periods import day_offset
+from ledgerlake.operators.enrich import attach_accounts, enrich_operations, enrich_user_operations
 from ledgerlake.operators.filters import (filter_edges, filter_pending_days, filter_period,
                                           filter_user_period)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY, DEFAULT_USER
@@ -33,6 +34,16 @@ def user_operations_in_period_job(spark: SparkSession, tables_dir: str,
     return filter_user_period(read_table(spark, tables_dir, "operations"), user_id, start, end)
 
 
+def user_operation_details_job(spark: SparkSession, tables_dir: str, user=DEFAULT_USER, start=DEFAULT_START,
+                               end=DEFAULT_END, today=DEFAULT_TODAY) -> DataFrame:
+    """One account's operations of a period with its currency, the type's name and fee, and their age in days
+    (0 for today), as its holder asks for them."""
+    ledger = load_tables(spark, tables_dir)
+    rows = enrich_user_operations(ledger, user, filter_period(ledger.operations, start, end))
+    return rows.select("id_operation", "dt", "name_oper", "move", "amount_oper", "id_currency", "base_rate", "comission",
+                       (-day_offset("dt", today)).alias("days_ago"))
+
+
 def raw_edge_operations_job(spark: SparkSession, tables_dir: str, start=DEFAULT_START,
                             end=DEFAULT_END, lo=_dt.date(2026, 10, 6),
                             hi=_dt.date(2026, 10, 20)) -> DataFrame:

@@ -24,6 +24,7 @@ JOBS = {
     "post_late_corrections": corrections.post_late_corrections_job,
     "find_operations": lookups.find_operations_job,
     "close_months_and_years": calendar.close_months_and_years_job,
+    "user_operation_details": ledger_rows.user_operation_details_job,
     "popular_operations": reports.popular_operations_job,
     "popular_operations_by_country": reports.popular_operations_by_country_job,
     "country_daily_turnover": reports.country_daily_turnover_job,
