@@ -36,11 +36,11 @@ KEY_DEPTH = 16
 LEAST_DEPTH = 4
 #: For each pass the number of trees, how many places ahead each text looks in them, and the step between
 #: the min-hashes that form a key: other steps make other trees from the same signature.
-PASSES = ((1, 1, 1), (4, 1, 7), (8, 1, 11), (20, 1, 31))
+PASSES = ((1, 1, 1), (4, 1, 7), (12, 1, 11), (TREES, 1, 31))
 #: The exact search takes shingles last that ``FREQUENT`` texts or more of this share of all texts have.
 #: Their counts are kept in a table of fixed size, where some share a place.  The order changes the
 #: work of the search, never its result.
-COUNTED_SHARE, FREQUENT, PLACES = 0.25, 3, 1 << 20
+COUNTED_SHARE, FREQUENT, PLACES = 0.125, 3, 1 << 20
 
 
 def _signatures(width: int, trees: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
