@@ -103,6 +103,13 @@ def split_by_move(value, move="move") -> tuple[Column, Column]:
     return F.when(m == -1, col(value)), F.when(m == 1, col(value))
 
 
+def signed_amount(amount="amount_oper", move="move") -> Column:
+    """What an operation changes its account by, decimal(19,5): plus the amount for move 1, minus it for
+    move -1; other moves and missing amounts change nothing."""
+    debit, credit = split_by_move(amount, move)
+    return F.coalesce(credit, -debit, F.lit(0)).cast("decimal(19,5)")
+
+
 def measure_columns(gross="gross", commission="commission", net="net", move="move",
                     prefix: str = "") -> dict[str, Column]:
     """The seven per-row measures from gross, commission and net values."""

@@ -149,6 +149,49 @@ def json_strings(name: str):
     return strings
 
 
+def string_under(text: str, name: str) -> bytes | None:
+    """The string under the top-level key ``name`` of a JSON object, decoded, as UTF-8.
+
+    None when ``text`` is not exactly one well-formed object without repeated keys, or has no string there.
+    Halves of surrogate pairs are kept apart, so that equal results mean equal strings.
+    """
+    try:
+        found = json.loads(text, object_pairs_hook=lambda pairs: dict(_unique_pairs(pairs)),
+                           parse_constant=_no_constants, parse_int=lambda digits: None)
+    except RecursionError:
+        value = _string_in_deep_object(text, name) if _is_one_deep_document(text) else None
+    except ValueError:
+        return None
+    else:
+        value = found.get(name) if isinstance(found, dict) else None
+    return value.encode("utf-8", "surrogatepass") if type(value) is str else None
+
+
+def _string_in_deep_object(text: str, name: str) -> str | None:
+    """The string under ``name`` of a well-formed object that is nested too deep for the parser."""
+    depth, at, key = 0, 0, None
+    while at < len(text) and text.lstrip()[:1] == "{":
+        token = _TOKEN.match(text, at)
+        at = token.end()
+        mark, string, _ = token.groups()
+        if string and depth == 1:
+            if text[at:at + 1] == ":":
+                key = json.loads(string)
+            elif key == name:
+                return json.loads(string)
+        depth += (mark in ("[", "{")) - (mark in ("]", "}")) if mark else 0
+    return None
+
+
+def json_string(name: str):
+    """A column function: :func:`string_under` ``name`` for every text, in batches; NULL has none."""
+    @F.pandas_udf(T.BinaryType())
+    def string(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else string_under(t, name))
+
+    return string
+
+
 def normalize_name(name: str) -> str:
     """Unicode NFKC, then full case folding, then trimming of surrounding white space
     (the no-break space included)."""

@@ -1,11 +1,14 @@
-"""Account balances after every operation."""
+"""Account balances after every operation and day by day, and the most that accounts paid out in 24 hours."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import signed_amount, to_base
+from ledgerlake.functions.periods import date_lit
 from ledgerlake.operators.dedup import deduplicate_operations
+from ledgerlake.operators.rates import with_day_rate
 from ledgerlake.sources.tables import read_table
 
 
@@ -35,3 +38,78 @@ def running_balances(operations: DataFrame) -> DataFrame:
 
 def running_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_balances(read_table(spark, tables_dir, "operations"))
+
+
+def balance_sheet_by_day(operations: DataFrame, users: DataFrame, rates: DataFrame, first_day, last_day) -> DataFrame:
+    """Per day and currency what accounts hold (``owed``) and what overdrawn ones owe, at the day's rate.
+
+    Balances are those of :func:`running_balances` at the end of the day.  A currency has a row for every day
+    from its first operation on, quiet days included.  Accounts are never repeated for every day: each day an
+    account moves, only what that changes in its currency's totals is added up.  ``base_net`` is NULL
+    while no rate is known.
+    """
+    clean, _ = deduplicate_operations(operations)
+    daily = (clean.where("dt IS NOT NULL AND id_user IS NOT NULL")
+             .groupBy("id_user", F.to_date("dt").alias("day")).agg(F.sum(signed_amount()).alias("change")))
+    so_far = Window.partitionBy("id_user").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    moved = (daily.withColumn("after", F.sum("change").over(so_far).cast("decimal(38,5)"))
+             .withColumn("before", (F.col("after") - F.col("change")).cast("decimal(38,5)"))
+             .join(users.select("id_user", "id_currency"), "id_user"))
+    zero = F.lit(0).cast("decimal(38,5)")
+    totals = {"accounts": lambda balance: (balance != 0).cast("bigint"),
+              "owed": lambda balance: F.greatest(balance, zero),
+              "overdrawn": lambda balance: F.greatest(-balance, zero)}
+    changes = moved.groupBy("id_currency", "day").agg(
+        *[F.sum(total(F.col("after")) - total(F.col("before"))).alias(name) for name, total in totals.items()])
+    by_day = Window.partitionBy("id_currency").orderBy("day")
+    until_now = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    first, last = date_lit(first_day), date_lit(last_day)
+    sheet = (changes.select("id_currency", F.greatest("day", first).alias("start"),
+                            F.least(F.date_sub(F.lead("day").over(by_day), 1), last).alias("end"),
+                            F.sum("accounts").over(until_now).alias("accounts"),
+                            *[F.sum(name).over(until_now).cast("decimal(38,5)").alias(name) for name in ("owed", "overdrawn")])
+             .where("start <= end")
+             .select(F.explode(F.sequence("start", "end")).alias("report_date"), "id_currency", "accounts", "owed", "overdrawn"))
+    net = to_base((F.col("owed") - F.col("overdrawn")).cast("decimal(38,5)"), "day_rate")
+    return with_day_rate(sheet, rates).select("report_date", "id_currency", "accounts", "owed", "overdrawn", "day_rate",
+                                              F.when(F.col("day_rate").isNotNull(), net).alias("base_net"))
+
+
+def balance_sheet_by_day_job(spark: SparkSession, tables_dir: str, first_day="2026-10-01",
+                             last_day="2026-11-09") -> DataFrame:
+    operations, users, rates = (read_table(spark, tables_dir, name) for name in ("operations", "users", "currency_rates"))
+    return balance_sheet_by_day(operations, users, rates, first_day, last_day)
+
+
+def peak_outflow_24h(operations: DataFrame) -> DataFrame:
+    """The most that each account paid out within 24 hours, and when that window ended (the earliest, if several).
+
+    A window ends with a payment and leaves out one made exactly 24 hours before.  Every payment adds its
+    amount at its time and takes it back 24 hours later, so the running sum is the window's.  As in
+    :func:`running_balances`, only sums per account and day run over an account's whole life.
+    """
+    clean, _ = deduplicate_operations(operations)
+    payments = (clean.where("move = -1 AND dt IS NOT NULL AND id_user IS NOT NULL AND amount_oper IS NOT NULL")
+                .groupBy("id_user", "dt").agg(F.sum("amount_oper").alias("amount"), F.count(F.lit(1)).alias("rows")))
+    enters = F.struct(F.col("dt").alias("at"), "amount", "rows", F.lit(True).alias("ends_window"))
+    leaves = F.struct((F.col("dt") + F.expr("INTERVAL 24 HOURS")).alias("at"), (-F.col("amount")).alias("amount"),
+                      (-F.col("rows")).alias("rows"), F.lit(False).alias("ends_window"))
+    steps = (payments.select("id_user", F.inline(F.array(enters, leaves))).groupBy("id_user", "at")
+             .agg(F.sum("amount").alias("amount"), F.sum("rows").alias("rows"), F.bool_or("ends_window").alias("ends_window"))
+             .withColumn("day", F.to_date("at")))
+    earlier = Window.partitionBy("id_user").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (steps.groupBy("id_user", "day").agg(F.sum("amount").alias("amount"), F.sum("rows").alias("rows"))
+               .select("id_user", "day", F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("open_amount"),
+                       F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("open_rows")))
+    so_far = Window.partitionBy("id_user", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    windows = (steps.withColumns({name: F.sum(name).over(so_far) for name in ("amount", "rows")}).where("ends_window")
+               .join(opening, ["id_user", "day"])
+               .select("id_user", "at", (F.col("open_amount") + F.col("amount")).cast("decimal(38,5)").alias("outflow"),
+                       (F.col("open_rows") + F.col("rows")).alias("operations")))
+    peak = F.min(F.struct((-F.col("outflow")).alias("order"), "at", "outflow", "operations")).alias("peak")
+    return (windows.groupBy("id_user").agg(peak)
+            .select("id_user", F.col("peak.at").alias("window_end"), "peak.outflow", "peak.operations"))
+
+
+def peak_outflow_24h_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_outflow_24h(read_table(spark, tables_dir, "operations"))

@@ -1,12 +1,14 @@
-"""Jobs on the user checks in the log: which check came before each operation, and how each rule fared."""
+"""Jobs on the user checks in the log: which check came before each operation, how each rule fared, and which
+accounts belong together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import json_strings
+from ledgerlake.functions.text import json_string, json_strings
 from ledgerlake.operators.asof import with_last_event
+from ledgerlake.operators.groups import linked_groups
 from ledgerlake.sources.tables import read_table, spread
 
 
@@ -49,3 +51,18 @@ def check_results_by_rule(log: DataFrame) -> DataFrame:
 
 def check_results_by_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_results_by_rule(spread(read_table(spark, tables_dir, "log_check_user")))
+
+
+def linked_accounts(log: DataFrame) -> DataFrame:
+    """Accounts that used the same address, directly or through other accounts, with the smallest id of their
+    group and the group's size.
+
+    The address is the string ``ip`` of a check's request, compared exactly.  A request that is not one
+    well-formed JSON object without repeated keys has none.
+    """
+    uses = log.where("id_user IS NOT NULL").select("id_user", json_string("ip")(F.col("incoming_params")).alias("address"))
+    return linked_groups(uses, "id_user", "address").withColumnRenamed("members", "accounts")
+
+
+def linked_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return linked_accounts(spread(read_table(spark, tables_dir, "log_check_user")))

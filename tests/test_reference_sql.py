@@ -6,6 +6,7 @@ import pytest
 from ledgerlake.plans import (balances, calendar, checks, corrections, day_rates, exports, ingest, ledger_rows, lookups,
                               quality, reports, retention, summary)
 from ledgerlake.plans.oracle import oracle_queries
+from ledgerlake.streaming import balances as stream_balances
 from ledgerlake.streaming import consolidate as stream_consolidate
 from ledgerlake.streaming import log as stream_log
 from ledgerlake.streaming import popularity as stream_popularity
@@ -18,6 +19,9 @@ JOBS = {
     "user_report": reports.user_report_job,
     "user_statements": reports.user_statements_job,
     "running_balances": balances.running_balances_job,
+    "balance_sheet_by_day": balances.balance_sheet_by_day_job,
+    "peak_outflow_24h": balances.peak_outflow_24h_job,
+    "live_balances": stream_balances.live_balances_job,
     "last_check_per_operation": checks.last_check_per_operation_job,
     "consolidate_at_day_rates": day_rates.consolidate_at_day_rates_job,
     "exchange_rate_effect": day_rates.exchange_rate_effect_job,
