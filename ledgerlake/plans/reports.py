@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import measure_columns
+from ledgerlake.functions.money import exact_sum, measure_columns
 from ledgerlake.functions.periods import date_lit, to_day
 from ledgerlake.operators.enrich import lookup_operation_type
 from ledgerlake.operators.filters import filter_period, filter_user_period
@@ -86,7 +86,7 @@ def user_statements_from(ledger: Ledger, ops: DataFrame) -> DataFrame:
     names = measure_names(own=True)
     own_cols = measure_columns("own_gross", "own_commission", "own_net")
     base_cols = measure_columns("gross", "commission", "net", prefix="base_")
-    aggs = [F.sum(v).cast(MEASURE_TYPE).alias(k) for k, v in {**own_cols, **base_cols}.items()]
+    aggs = [exact_sum(v).alias(k) for k, v in {**own_cols, **base_cols}.items()]
     keys = ["id_user", "id_type_oper", "name_oper"]
     both = valued.groupingSets([keys, ["id_user"]], *keys).agg(
         *aggs, F.grouping("id_type_oper").cast("int").alias("level"))
