@@ -5,19 +5,37 @@ type is missing (or whose key is NULL) drops out, as in the source reports.
 The three 16-bit-keyed dimensions are size-checked and broadcast; ``users``
 grows with the data, so its join is left to the planner: adaptive execution
 broadcasts it when the runtime size is small and otherwise sort-merges with
-skew splitting for the busiest accounts.
+skew splitting for the busiest accounts.  Joins of single operations hash the
+accounts instead (:func:`with_hashed_accounts`).
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ledgerlake.sources.tables import Ledger
 
+# The planner broadcasts up to 10 MB unless told otherwise; an account takes 16 bytes.
+BROADCAST_ACCOUNTS = 500_000
+
+
+def with_hashed_accounts(ledger: Ledger) -> Ledger:
+    """The ledger for joins of single operations with ``users``.
+
+    More accounts than the planner broadcasts are hashed within each partition of the join, and the
+    operations stream past them.  A sort-merge join would hold a partition's operations in memory to
+    sort them, those of the busiest account all in one task.
+    """
+    if ledger.users.count() <= BROADCAST_ACCOUNTS:
+        return ledger
+    return replace(ledger, users=ledger.users.hint("shuffle_hash"))
+
 
 def enrich_operations(ledger: Ledger, ops: DataFrame | None = None) -> DataFrame:
     """Each operation with its user's currency and rate, its country and its type with fee."""
-    t = ledger.dimensions()
+    t = with_hashed_accounts(ledger.dimensions())
     ops = t.operations if ops is None else ops
     return (ops.join(t.users, "id_user")
             .join(t.currencies.select("id_currency", "base_rate"), "id_currency")
