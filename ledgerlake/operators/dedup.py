@@ -1,9 +1,11 @@
 """Reduce a received ledger to one row per operation id.
 
-Copies are compared column by column with per-id MIN, MAX and non-NULL
-counts in one hash aggregation, so the whole check costs a single shuffle
-with map-side combining: an id is clean when, for every column, its copies
-are all NULL or all equal.
+The copies of an id are brought together as received and sorted, and their
+smallest content is compared with the largest: an id is clean when both are the
+same, a NULL being equal to a NULL.  Almost every id has one copy, so combining
+copies before the shuffle would fill the memory of the scans with single rows
+and send each of them twice; a sort needs little memory and can leave it for
+the disk.
 """
 
 from __future__ import annotations
@@ -18,18 +20,11 @@ KEY = "id_operation"
 
 
 def copy_profile(ops: DataFrame) -> DataFrame:
-    """Per id: the number of copies and, per column, MIN, MAX and non-NULL count."""
-    aggs = [F.count(F.lit(1)).alias("copies")]
-    for c in OPERATION_COLUMNS[1:]:
-        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"),
-                 F.count(c).alias(f"{c}__n")]
-    profile = ops.groupBy(KEY).agg(*aggs)
-    same = F.lit(True)
-    for c in OPERATION_COLUMNS[1:]:
-        n = F.col(f"{c}__n")
-        same = same & ((n == 0) | ((n == F.col("copies"))
-                                   & (F.col(f"{c}__min") == F.col(f"{c}__max"))))
-    return profile.withColumn("identical", same)
+    """Per id: the smallest (``least``) and largest content of its copies, and whether they are ``identical``."""
+    content = F.struct(*OPERATION_COLUMNS[1:])
+    return (ops.select(*OPERATION_COLUMNS).repartition(KEY).groupBy(KEY)
+            .agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
+            .withColumn("identical", F.col("least").eqNullSafe(F.col("greatest"))))
 
 
 def deduplicate_operations(ops: DataFrame, pin: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -38,14 +33,11 @@ def deduplicate_operations(ops: DataFrame, pin: bool = False) -> tuple[DataFrame
     An id whose copies are all identical (NULL equal to NULL) is kept once; every row of an
     id whose copies differ goes to quarantine.  Nothing else is changed.  With ``pin`` the
     conflicting ids, a small share of all, are written once to the checkpoint folder, so
-    using both outputs does not compare the copies twice.
+    the quarantine does not compare the copies again.
     """
     profile = copy_profile(ops)
-    clean = profile.where("identical").select(
-        KEY, *[F.col(f"{c}__min").alias(c) for c in OPERATION_COLUMNS[1:]])
+    clean = profile.where("identical").select(KEY, "least.*")
     conflicting = profile.where(~F.col("identical")).select(KEY)
     if pin:
         conflicting = pinned(conflicting)
-        clean = (ops.join(conflicting, KEY, "left_anti").groupBy(KEY)
-                 .agg(*[F.min(c).alias(c) for c in OPERATION_COLUMNS[1:]]))
     return clean, ops.join(conflicting, KEY, "left_semi")

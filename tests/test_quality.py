@@ -141,3 +141,12 @@ def test_name_limits_count_code_points(spark):
     got = sorted(tuple(r) for r in validate_dimensions(ledger).collect())
     assert got == [("countries", 2, "name_country"), ("countries", 70000, "id_country"),
                    ("users", 2, "id_country"), ("users", 2, "id_currency")]
+
+
+def test_copies_are_not_combined_before_the_shuffle(spark):
+    """Single rows, nearly all there are, must not fill the memory of the scans."""
+    clean, _ = deduplicate_operations(read_table(spark, str(data_root() / "sf0.001"), "operations"))
+    clean.collect()
+    plan = clean._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
+    assert "HashAggregate" not in plan
