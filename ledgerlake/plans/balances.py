@@ -11,29 +11,34 @@ from ledgerlake.operators.dedup import deduplicate_operations
 from ledgerlake.operators.rates import with_day_rate
 from ledgerlake.sources.tables import read_table
 
+# Accounts with fewer operations are added up in one go, each within one task.
+BUSY_ACCOUNT = 100_000
 
-def running_balances(operations: DataFrame) -> DataFrame:
+
+def running_balances(operations: DataFrame, busy_from: int = BUSY_ACCOUNT) -> DataFrame:
     """Each operation's ``change`` to its account and the ``balance`` after it, by time, then id.
 
     Exact replays count once, ids whose copies differ and rows without a time or account are
-    left out, and a missing amount changes nothing.  Changes are summed per account and minute
-    first; only those sums run over an account's whole life, so a busy account is spread over
-    as many groups as it has minutes.
+    left out, and a missing amount changes nothing.  Accounts with ``busy_from`` or more received
+    operations are spread over as many groups as they have minutes: changes are summed per minute
+    first, and only those sums run over such an account's whole life.
     """
     clean, _ = deduplicate_operations(operations)
-    amount = F.coalesce("amount_oper", F.lit(0).cast("decimal(19,5)"))
-    change = F.when(F.col("move") == 1, amount).when(F.col("move") == -1, -amount).otherwise(0)
+    busy = F.broadcast(operations.where("id_user IS NOT NULL").groupBy("id_user").agg(F.count(F.lit(1)).alias("received"))
+                       .where(F.col("received") >= busy_from).select("id_user", F.lit(True).alias("busy")))
+    minute = F.when(F.col("busy"), F.substring(F.col("dt").cast("string"), 1, 16)).otherwise("")
     rows = (clean.where("dt IS NOT NULL AND id_user IS NOT NULL")
-            .select("id_operation", "id_user", "dt", change.cast("decimal(19,5)").alias("change"),
-                    F.substring(F.col("dt").cast("string"), 1, 16).alias("minute")))
+            .select("id_operation", "id_user", "dt", signed_amount().alias("change"))
+            .join(busy, "id_user", "left").withColumn("minute", minute))
     earlier = Window.partitionBy("id_user").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    opening = (rows.groupBy("id_user", "minute").agg(F.sum("change").alias("total"))
-               .select("id_user", "minute", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("opening")))
+    opening = (rows.where("busy").groupBy("id_user", "minute").agg(F.sum("change").alias("total"))
+               .select("id_user", "minute", F.sum("total").over(earlier).alias("opening")))
     so_far = Window.partitionBy("id_user", "minute").orderBy("dt", "id_operation").rowsBetween(
         Window.unboundedPreceding, 0)
-    return (rows.join(opening, ["id_user", "minute"])
+    return (rows.select("id_operation", "id_user", "dt", "change", "minute", F.sum("change").over(so_far).alias("within"))
+            .join(opening, ["id_user", "minute"], "left")
             .select("id_operation", "id_user", "dt", "change",
-                    (F.col("opening") + F.sum("change").over(so_far)).cast("decimal(38,5)").alias("balance")))
+                    (F.coalesce("opening", F.lit(0)) + F.col("within")).cast("decimal(38,5)").alias("balance")))
 
 
 def running_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from ledgerlake.plans.balances import balance_sheet_by_day, peak_outflow_24h
+from ledgerlake.plans.balances import balance_sheet_by_day, peak_outflow_24h, running_balances
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.schemas import CURRENCY_RATES, OPERATIONS, USERS
 from ledgerlake.streaming.balances import BalanceBatches
@@ -107,3 +107,15 @@ def test_balance_sheet_carries_quiet_days_and_overdrawn_accounts(spark):
     assert got == {
         (1, 7): (1, 10, 0, None, None), (2, 7): (2, 4, 15, 2, -22), (3, 7): (2, 4, 15, 2, -22), (4, 7): (1, 4, 0, 2, 8),
         (5, 7): (1, 4, 0, 2, 8), (3, 8): (0, 0, 0, None, None), (4, 8): (0, 0, 0, None, None), (5, 8): (0, 0, 0, None, None)}
+
+
+@pytest.mark.parametrize("busy_from", [1, 200, 100_000])
+def test_running_balances_of_busy_and_other_accounts(spark, busy_from):
+    """All, some and no accounts are spread over their minutes; account 1 has half of the rows."""
+    rows, want, sums = received_operations(7), [], defaultdict(D)
+    for number, at, user, _, move, amount in sorted((r for r in counted(rows) if r[1] and r[2]), key=lambda r: (r[1], r[0])):
+        change = (amount or D(0)) * (move or 0)
+        sums[user] += change
+        want.append((number, user, at, change.quantize(D("0.00001")), sums[user].quantize(D("0.00001"))))
+    got = running_balances(spark.createDataFrame(rows, OPERATIONS), busy_from).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
