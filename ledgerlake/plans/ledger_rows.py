@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import (apply_fraction, base_amount, fee_rate, keep_rate,
                                         split_by_move)
 from ledgerlake.functions.periods import day_offset
-from ledgerlake.operators.enrich import attach_accounts, enrich_operations, enrich_user_operations
+from ledgerlake.operators.enrich import (attach_accounts, enrich_operations, enrich_user_operations,
+                                         with_hashed_accounts)
 from ledgerlake.operators.filters import (filter_edges, filter_pending_days, filter_period,
                                           filter_user_period)
 from ledgerlake.plans.params import DEFAULT_END, DEFAULT_START, DEFAULT_TODAY, DEFAULT_USER
@@ -75,7 +76,7 @@ def operations_in_base_currency_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def commission_split(ledger: Ledger) -> DataFrame:
     """Each operation split into commission and net, in own and base currency, exactly."""
-    df = attach_accounts(spread(ledger.operations), ledger, country=False)
+    df = attach_accounts(spread(ledger.operations), with_hashed_accounts(ledger), country=False)
     fee, keep = fee_rate(), keep_rate()
     base = base_amount("amount_oper", "base_rate")
     return df.select(

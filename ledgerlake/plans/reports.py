@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import exact_sum, measure_columns
 from ledgerlake.functions.periods import date_lit, to_day
-from ledgerlake.operators.enrich import lookup_operation_type
+from ledgerlake.operators.enrich import lookup_operation_type, with_hashed_accounts
 from ledgerlake.operators.filters import filter_period, filter_user_period
 from ledgerlake.operators.measures import (label_totals, ledger_partials, measure_names,
                                            rollup_country_type, sum_measures, totals_by,
@@ -295,7 +295,7 @@ def amount_quantiles_approx(ledger: Ledger, start, end, accuracy: int = 10000) -
     one place; each returned value is one of the group's values.
     """
     from ledgerlake.functions.money import base_amount
-    t = ledger.dimensions()
+    t = with_hashed_accounts(ledger.dimensions())
     ops = spread(filter_period(t.operations, start, end))
     rows = (ops.select("id_user", "id_type_oper", "amount_oper")
             .join(t.users.select("id_user", "id_currency"), "id_user")
