@@ -31,44 +31,45 @@ def counted_changes(received: DataFrame, earlier: DataFrame) -> DataFrame:
     An operation counts while all its copies are identical.  One that begins to count adds its amount and
     1 to ``operations``; one that ceases to takes both back.
     """
-    copies = (received.select(*OPERATION_COLUMNS, F.lit(False).alias("known"))
+    content = F.struct(*OPERATION_COLUMNS[1:])
+    known = F.when(F.col("known"), content)
+    per_id = (received.select(*OPERATION_COLUMNS, F.lit(False).alias("known"))
               .unionAll(earlier.select(*OPERATION_COLUMNS, F.lit(True).alias("known")))
-              .groupBy(*OPERATION_COLUMNS).agg(F.bool_or("known").alias("known")))
-    content = F.struct("id_user", "dt", signed_amount().alias("amount"))
-    per_id = copies.groupBy("id_operation").agg(
-        F.count(F.lit(1)).alias("versions"), F.count_if("known").alias("known_versions"),
-        F.max(F.when(F.col("known"), content)).alias("known_content"), F.max(content).alias("content"))
-    begins = (F.col("known_versions") == 0) & (F.col("versions") == 1)
-    ceases = (F.col("known_versions") == 1) & (F.col("versions") > 1)
+              .repartition("id_operation").groupBy("id_operation")
+              .agg(F.min(content).alias("least"), F.max(content).alias("greatest"),
+                   F.min(known).alias("known_least"), F.max(known).alias("known_greatest")))
+    identical = F.col("least").eqNullSafe(F.col("greatest"))
+    begins = F.col("known_least").isNull() & identical
+    ceases = F.col("known_least").isNotNull() & F.col("known_least").eqNullSafe(F.col("known_greatest")) & ~identical
     return (per_id.withColumn("sign", F.when(begins, 1).when(ceases, -1)).where("sign IS NOT NULL")
-            .select("sign", F.coalesce("known_content", "content").alias("operation"))
-            .where("operation.dt IS NOT NULL AND operation.id_user IS NOT NULL")
-            .select(F.to_date("operation.dt").alias("day"), "operation.id_user", "operation.dt",
-                    (F.col("operation.amount") * F.col("sign")).alias("balance"), F.col("sign").alias("operations")))
+            .select("sign", F.coalesce("known_least", "least").alias("operation")).select("sign", "operation.*")
+            .where("dt IS NOT NULL AND id_user IS NOT NULL")
+            .select(F.to_date("dt").alias("day"), "id_user", "dt", (signed_amount() * F.col("sign")).alias("balance"),
+                    F.col("sign").alias("operations")))
 
 
 class BalanceBatches:
     """``foreachBatch`` handler that keeps balances under ``work_path``.
 
     Everything a micro-batch writes replaces what an earlier attempt at it wrote.  Copies are stored by
-    blocks of ids, so a micro-batch reads only the blocks that its own ids fall in.
+    blocks of ids, so a micro-batch reads only the blocks that its own ids fall in.  They are stored as
+    received and summed when folders are merged.
     """
 
     def __init__(self, work_path: str, fanout: int = FANOUT):
         self.marks = f"{work_path}/batches"
         self.copies = MergedSums(f"{work_path}/copies", COPIES, ["id_block", *OPERATION_COLUMNS], fanout)
-        self.changes = MergedSums(f"{work_path}/changes", CHANGES, ["day", "id_user", "dt"], fanout)
+        self.changes = MergedSums(f"{work_path}/changes", CHANGES, ["day", "id_user", "dt"], fanout, sum_in_place=True)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         block = F.coalesce(F.floor(F.col("id_operation") / IDS_PER_BLOCK), F.lit(-1)).alias("id_block")
-        received = self.copies.add(batch.groupBy(block, *OPERATION_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), batch_id)
+        received = self.copies.add(batch.select(block, *OPERATION_COLUMNS, F.lit(1).cast("bigint").alias("copies")), batch_id)
         blocks = [row[0] for row in received.select("id_block").distinct().collect()]  # one per ten million ids
-        ids = received.select(F.col("id_operation").alias("id")).distinct()
+        ids = received.select(F.col("id_operation").alias("id"))
         earlier = (self.copies.read(spark, batch_id).where(F.col("id_block").isin(blocks))
                    .join(ids, F.col("id_operation").eqNullSafe(F.col("id")), "left_semi"))
-        self.changes.add(self.changes.summed(counted_changes(received, earlier).to(self.changes.read(spark, 0).schema)),
-                         batch_id)
+        self.changes.add(counted_changes(received, earlier).to(self.changes.read(spark, 0).schema), batch_id)
         # Two files take turns, so one that tells the number of finished micro-batches is always there.
         (spark.range(batch_id + 1, batch_id + 2).toDF("finished").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.marks}/turn={batch_id % 2}"))
@@ -79,7 +80,7 @@ class BalanceBatches:
             finished = spark.read.schema("finished bigint, turn int").parquet(self.marks).agg(F.max("finished")).first()[0]
         except AnalysisException:  # nothing has arrived yet
             finished = 0
-        per_second = self.changes.summed(self.changes.read(spark, finished or 0))
+        per_second = self.changes.read_summed(spark, finished or 0)
         return (per_second.groupBy("id_user")
                 .agg(F.sum("balance").cast("decimal(38,5)").alias("balance"), F.sum("operations").alias("operations"),
                      F.max(F.when(F.col("operations") > 0, F.col("dt"))).alias("last_dt"))

@@ -10,10 +10,11 @@ import pytest
 from ledgerlake.plans.balances import balance_sheet_by_day, peak_outflow_24h, running_balances
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.schemas import CURRENCY_RATES, OPERATIONS, USERS
-from ledgerlake.streaming.balances import BalanceBatches
+from ledgerlake.streaming.balances import BalanceBatches, counted_changes
 from ledgerlake.streaming.levels import MergedSums
 
 from .conftest import normalise
+from .test_plans import plan_text
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -119,3 +120,9 @@ def test_running_balances_of_busy_and_other_accounts(spark, busy_from):
         want.append((number, user, at, change.quantize(D("0.00001")), sums[user].quantize(D("0.00001"))))
     got = running_balances(spark.createDataFrame(rows, OPERATIONS), busy_from).collect()
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_copies_of_a_micro_batch_are_compared_in_one_shuffle(spark):
+    received = spark.createDataFrame(received_operations(1), OPERATIONS)
+    changes = counted_changes(received, received.limit(0))
+    assert plan_text(changes).count("Exchange") == 1
