@@ -94,7 +94,7 @@ def commission_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def debit_credit_split(ledger: Ledger) -> DataFrame:
     """Each operation's base value routed to ``debit`` (move -1) or ``credit`` (move 1)."""
-    df = attach_accounts(spread(ledger.operations), ledger, country=False, type_=False)
+    df = attach_accounts(spread(ledger.operations), with_hashed_accounts(ledger), country=False, type_=False)
     gross = base_amount("amount_oper", "base_rate").cast(MEASURE_TYPE)
     debit, credit = split_by_move(gross)
     return df.select("id_operation", "move", gross.alias("base_gross"),
