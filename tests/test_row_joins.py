@@ -10,7 +10,7 @@ from .test_plans import plan_text
 
 
 @pytest.mark.parametrize("job", [ledger_rows.enrich_operations_job, ledger_rows.commission_split_job,
-                                 ledger_rows.debit_credit_split_job])
+                                 ledger_rows.debit_credit_split_job, ledger_rows.operations_in_base_currency_job])
 def test_operations_are_not_sorted_for_their_account(spark, monkeypatch, job):
     source = str(data_root() / "sf0.001")
     want = normalise(job(spark, source).collect())
