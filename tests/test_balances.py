@@ -7,14 +7,15 @@ from decimal import Decimal as D
 
 import pytest
 
-from ledgerlake.plans.balances import balance_sheet_by_day, peak_outflow_24h, running_balances
+from ledgerlake.plans.balances import (balance_sheet_by_day, balance_sheet_by_day_job, peak_outflow_24h,
+                                       running_balances)
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.schemas import CURRENCY_RATES, OPERATIONS, USERS
 from ledgerlake.streaming.balances import BalanceBatches, counted_changes
 from ledgerlake.streaming.levels import MergedSums
 
-from .conftest import normalise
-from .test_plans import plan_text
+from .conftest import data_root, normalise
+from .test_plans import ancestors_up_to, plan_text
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -126,3 +127,10 @@ def test_copies_of_a_micro_batch_are_compared_in_one_shuffle(spark):
     received = spark.createDataFrame(received_operations(1), OPERATIONS)
     changes = counted_changes(received, received.limit(0))
     assert plan_text(changes).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [balance_sheet_by_day_job])
+def test_scans_do_not_hold_operations_to_combine_copies(spark, job):
+    lines = plan_text(job(spark, str(data_root() / "sf0.001"))).split("\n")
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "id_operation" in line]
+    assert scans and not any("Aggregate" in node for i in scans for node in ancestors_up_to(lines, i, "Exchange"))
