@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledgerlake.plans.balances import (balance_sheet_by_day, balance_sheet_by_day_job, peak_outflow_24h,
-                                       running_balances)
+                                       peak_outflow_24h_job, running_balances)
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources.schemas import CURRENCY_RATES, OPERATIONS, USERS
 from ledgerlake.streaming.balances import BalanceBatches, counted_changes
@@ -129,7 +129,7 @@ def test_copies_of_a_micro_batch_are_compared_in_one_shuffle(spark):
     assert plan_text(changes).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("job", [balance_sheet_by_day_job])
+@pytest.mark.parametrize("job", [balance_sheet_by_day_job, peak_outflow_24h_job])
 def test_scans_do_not_hold_operations_to_combine_copies(spark, job):
     lines = plan_text(job(spark, str(data_root() / "sf0.001"))).split("\n")
     scans = [i for i, line in enumerate(lines) if "FileScan" in line and "id_operation" in line]
