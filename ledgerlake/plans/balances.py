@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import signed_amount, to_base
 from ledgerlake.functions.periods import date_lit
 from ledgerlake.operators.dedup import deduplicate_operations
 from ledgerlake.operators.rates import with_day_rate
+from ledgerlake.session import spread
 from ledgerlake.sources.tables import read_table
 
 # Accounts with fewer operations are added up in one go, each within one task.
@@ -90,27 +91,26 @@ def peak_outflow_24h(operations: DataFrame) -> DataFrame:
     """The most that each account paid out within 24 hours, and when that window ended (the earliest, if several).
 
     A window ends with a payment and leaves out one made exactly 24 hours before.  Every payment adds its
-    amount at its time and takes it back 24 hours later, so the running sum is the window's.  As in
-    :func:`running_balances`, only sums per account and day run over an account's whole life.
+    amount at its time and takes it back 24 hours later, so a day starts with what it takes back in all, and
+    the running sum from there is the window's.  No sum runs over more than one day of an account.
     """
     clean, _ = deduplicate_operations(operations)
-    payments = (clean.where("move = -1 AND dt IS NOT NULL AND id_user IS NOT NULL AND amount_oper IS NOT NULL")
-                .groupBy("id_user", "dt").agg(F.sum("amount_oper").alias("amount"), F.count(F.lit(1)).alias("rows")))
-    enters = F.struct(F.col("dt").alias("at"), "amount", "rows", F.lit(True).alias("ends_window"))
-    leaves = F.struct((F.col("dt") + F.expr("INTERVAL 24 HOURS")).alias("at"), (-F.col("amount")).alias("amount"),
-                      (-F.col("rows")).alias("rows"), F.lit(False).alias("ends_window"))
-    steps = (payments.select("id_user", F.inline(F.array(enters, leaves))).groupBy("id_user", "at")
-             .agg(F.sum("amount").alias("amount"), F.sum("rows").alias("rows"), F.bool_or("ends_window").alias("ends_window"))
-             .withColumn("day", F.to_date("at")))
-    earlier = Window.partitionBy("id_user").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    opening = (steps.groupBy("id_user", "day").agg(F.sum("amount").alias("amount"), F.sum("rows").alias("rows"))
-               .select("id_user", "day", F.coalesce(F.sum("amount").over(earlier), F.lit(0)).alias("open_amount"),
-                       F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("open_rows")))
-    so_far = Window.partitionBy("id_user", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    windows = (steps.withColumns({name: F.sum(name).over(so_far) for name in ("amount", "rows")}).where("ends_window")
-               .join(opening, ["id_user", "day"])
-               .select("id_user", "at", (F.col("open_amount") + F.col("amount")).cast("decimal(38,5)").alias("outflow"),
-                       (F.col("open_rows") + F.col("rows")).alias("operations")))
+    enters = F.struct(F.col("dt").alias("at"), F.col("amount_oper").alias("amount"), F.lit(1).alias("rows"))
+    leaves = F.struct((F.col("dt") + F.expr("INTERVAL 24 HOURS")).alias("at"), (-F.col("amount_oper")).alias("amount"),
+                      F.lit(-1).alias("rows"))
+    steps = (clean.where("move = -1 AND dt IS NOT NULL AND id_user IS NOT NULL AND amount_oper IS NOT NULL")
+             .select("id_user", F.inline(F.array(enters, leaves))).withColumn("day", F.to_date("at")))
+    by_time = Window.partitionBy("id_user", "day").orderBy("at")
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    all_day = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_window(name: str) -> Column:
+        taken_back = F.sum(F.when(F.col("rows") < 0, F.col(name)).otherwise(0)).over(all_day)
+        return F.sum(name).over(so_far) - taken_back
+
+    windows = (spread(steps, "id_user", "day")
+               .select("id_user", "at", "rows", in_window("amount").cast("decimal(38,5)").alias("outflow"),
+                       in_window("rows").alias("operations")).where("rows > 0"))
     peak = F.min(F.struct((-F.col("outflow")).alias("order"), "at", "outflow", "operations")).alias("peak")
     return (windows.groupBy("id_user").agg(peak)
             .select("id_user", F.col("peak.at").alias("window_end"), "peak.outflow", "peak.operations"))

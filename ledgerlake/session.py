@@ -67,6 +67,15 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys`` into all of the cluster's shuffle partitions.
+
+    Otherwise partitions are joined until they reach a size as stored, and narrow rows of numbers need
+    many times that once they are sorted or grouped.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def new_run_database(spark: SparkSession, label: str) -> str:
     """Create a database stored under a fresh run folder and return its name.
 

@@ -134,3 +134,10 @@ def test_scans_do_not_hold_operations_to_combine_copies(spark, job):
     lines = plan_text(job(spark, str(data_root() / "sf0.001"))).split("\n")
     scans = [i for i, line in enumerate(lines) if "FileScan" in line and "id_operation" in line]
     assert scans and not any("Aggregate" in node for i in scans for node in ancestors_up_to(lines, i, "Exchange"))
+
+
+def test_payments_are_put_in_order_once_in_all_shuffle_partitions(spark):
+    """Few large partitions, joined by their stored size, must not be sorted or grouped in memory."""
+    plan = plan_text(peak_outflow_24h_job(spark, str(data_root() / "sf0.001")))
+    assert plan.count("FileScan") == 1 and plan.count("Window [") == 1
+    assert "REPARTITION_BY_NUM" in plan.split("Window [")[1].split("Aggregate")[0]
