@@ -9,7 +9,7 @@ from ledgerlake.functions.money import signed_amount, to_base
 from ledgerlake.functions.periods import date_lit
 from ledgerlake.operators.dedup import deduplicate_operations
 from ledgerlake.operators.rates import with_day_rate
-from ledgerlake.session import spread
+from ledgerlake.session import in_all_partitions
 from ledgerlake.sources.tables import read_table
 
 # Accounts with fewer operations are added up in one go, each within one task.
@@ -55,10 +55,11 @@ def balance_sheet_by_day(operations: DataFrame, users: DataFrame, rates: DataFra
     while no rate is known.
     """
     clean, _ = deduplicate_operations(operations)
-    daily = (clean.where("dt IS NOT NULL AND id_user IS NOT NULL")
-             .groupBy("id_user", F.to_date("dt").alias("day")).agg(F.sum(signed_amount()).alias("change")))
+    moves = (clean.where("dt IS NOT NULL AND id_user IS NOT NULL")
+             .select("id_user", F.to_date("dt").alias("day"), signed_amount().alias("change")))
+    daily = in_all_partitions(moves, "id_user", "day").groupBy("id_user", "day").agg(F.sum("change").alias("change"))
     so_far = Window.partitionBy("id_user").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    moved = (daily.withColumn("after", F.sum("change").over(so_far).cast("decimal(38,5)"))
+    moved = (in_all_partitions(daily, "id_user").withColumn("after", F.sum("change").over(so_far).cast("decimal(38,5)"))
              .withColumn("before", (F.col("after") - F.col("change")).cast("decimal(38,5)"))
              .join(users.select("id_user", "id_currency"), "id_user"))
     zero = F.lit(0).cast("decimal(38,5)")
@@ -77,8 +78,10 @@ def balance_sheet_by_day(operations: DataFrame, users: DataFrame, rates: DataFra
              .where("start <= end")
              .select(F.explode(F.sequence("start", "end")).alias("report_date"), "id_currency", "accounts", "owed", "overdrawn"))
     net = to_base((F.col("owed") - F.col("overdrawn")).cast("decimal(38,5)"), "day_rate")
-    return with_day_rate(sheet, rates).select("report_date", "id_currency", "accounts", "owed", "overdrawn", "day_rate",
-                                              F.when(F.col("day_rate").isNotNull(), net).alias("base_net"))
+    calendar = rates.select("id_currency").distinct().withColumn("report_date", F.explode(F.sequence(first, last)))
+    return sheet.join(with_day_rate(calendar, rates), ["id_currency", "report_date"], "left").select(
+        "report_date", "id_currency", "accounts", "owed", "overdrawn", "day_rate",
+        F.when(F.col("day_rate").isNotNull(), net).alias("base_net"))
 
 
 def balance_sheet_by_day_job(spark: SparkSession, tables_dir: str, first_day="2026-10-01",
@@ -108,7 +111,7 @@ def peak_outflow_24h(operations: DataFrame) -> DataFrame:
         taken_back = F.sum(F.when(F.col("rows") < 0, F.col(name)).otherwise(0)).over(all_day)
         return F.sum(name).over(so_far) - taken_back
 
-    windows = (spread(steps, "id_user", "day")
+    windows = (in_all_partitions(steps, "id_user", "day")
                .select("id_user", "at", "rows", in_window("amount").cast("decimal(38,5)").alias("outflow"),
                        in_window("rows").alias("operations")).where("rows > 0"))
     peak = F.min(F.struct((-F.col("outflow")).alias("order"), "at", "outflow", "operations")).alias("peak")

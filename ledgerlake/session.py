@@ -67,7 +67,7 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def in_all_partitions(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` shuffled by ``keys`` into all of the cluster's shuffle partitions.
 
     Otherwise partitions are joined until they reach a size as stored, and narrow rows of numbers need

@@ -141,3 +141,10 @@ def test_payments_are_put_in_order_once_in_all_shuffle_partitions(spark):
     plan = plan_text(peak_outflow_24h_job(spark, str(data_root() / "sf0.001")))
     assert plan.count("FileScan") == 1 and plan.count("Window [") == 1
     assert "REPARTITION_BY_NUM" in plan.split("Window [")[1].split("Aggregate")[0]
+
+
+def test_balance_sheet_adds_operations_up_once(spark):
+    """The rates are looked up for the days, so that the operations behind the sheet are not read for them again."""
+    plan = plan_text(balance_sheet_by_day_job(spark, str(data_root() / "sf0.001")))
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "id_operation" in line]
+    assert len(scans) == 1 and plan.count("REPARTITION_BY_NUM") == 2
